@@ -90,7 +90,7 @@ def id_text(c: Column | str) -> Column:
 def date_text(c: Column | str) -> Column:
     """A trimmed ISO date that exists on the calendar, else NULL."""
     t = trimmed(c)
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def date_or_today(c: Column | str, today: dt.date) -> Column:

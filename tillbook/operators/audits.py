@@ -12,6 +12,7 @@ from tillbook.functions.text import normalized_form
 from tillbook.operators.common import money
 from tillbook.operators.sequence import with_previous
 from tillbook.schema import MAX_LENGTH, MOVEMENT_TYPES, NULLABLE, STORED_TABLES
+from tillbook.session import ensure_importable
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -53,6 +54,7 @@ def product_name_duplicates(products: DataFrame) -> DataFrame:
 
     Normalisation runs once per distinct raw name, not once per product.
     """
+    ensure_importable(products.sparkSession)
     names = products.select("name").distinct().withColumn("normalized_name", normalized_form("name"))
     tagged = products.select("id", "name").join(names, "name", "inner")
     return (tagged.groupBy("normalized_name")
@@ -64,6 +66,7 @@ def product_name_duplicates(products: DataFrame) -> DataFrame:
 
 def expense_label_variants(expenses: DataFrame) -> DataFrame:
     """Normalised descriptions covering two or more distinct raw descriptions."""
+    ensure_importable(expenses.sparkSession)
     by_label = expenses.groupBy("description").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     tagged = by_label.withColumn("normalized_label", normalized_form("description"))
     return (tagged.groupBy("normalized_label")

@@ -12,6 +12,8 @@ would gather each period's names into one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,27 @@ WITH u AS (SELECT CAST(date_trunc('month', t.date) AS DATE) AS month_start, p.na
      r AS (SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY units DESC, name) AS rn FROM u)
 SELECT month_start, name, CAST(units AS BIGINT) AS units FROM r WHERE rn = 1
 """
+
+
+def dormant_products(products: DataFrame, takings: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Products with no taking dated in the ``days`` days up to ``as_of``, with their last sale on or before it.
+
+    Takings are reduced to one row per product (latest date on or before
+    ``as_of``, and whether any falls in the window) before the catalogue join.
+    """
+    window_start = as_of - dt.timedelta(days=days - 1)
+    past = takings.where(F.col("product_id").isNotNull() & (F.col("date") <= F.lit(as_of)))
+    last = past.groupBy("product_id").agg(
+        F.max("date").alias("last_sale_date"),
+        F.max(F.col("date") >= F.lit(window_start)).alias("recent"))
+    joined = products.select(F.col("id").alias("product_id"), "name").join(last, "product_id", "left")
+    return (joined.where(~F.coalesce("recent", F.lit(False)))
+                  .select(F.col("product_id").alias("id"), "name", "last_sale_date"))
+
+
+DORMANT_PRODUCTS_SQL = """
+SELECT p.id, p.name, (SELECT max(t.date) FROM takings t WHERE t.product_id = p.id AND t.date <= DATE '$as_of') AS last_sale_date
+FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM takings t WHERE t.product_id = p.id
+                  AND t.date >= DATE '$as_of' - INTERVAL ($days - 1) DAY AND t.date <= DATE '$as_of')
+"""

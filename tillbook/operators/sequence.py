@@ -53,11 +53,17 @@ def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "
                   .drop("_within", "_carry", _BUCKET))
 
 
-def with_row_numbers(df: DataFrame, order_col: str, alias: str = "row_number", start: int = 1,
+def with_row_numbers(df: DataFrame, order_cols: str | list[str], alias: str = "row_number", start: int = 1,
                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``alias``: consecutive numbers from ``start`` in ``order_col`` order (unique key)."""
-    b = with_order_buckets(df, order_col, rows_per_bucket)
-    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col)))
+    """Add ``alias``: consecutive numbers from ``start`` in the order of ``order_cols``.
+
+    The order must be total (the columns together unique).  Buckets are cut on
+    the first column only, which must be integral; ties in it share a bucket,
+    so ordering inside buckets by all columns gives the global order.
+    """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    b = with_order_buckets(df, cols[0], rows_per_bucket)
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols)))
     counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import LABEL_FORMAT, Period, in_range, period_label, period_start, trend_periods
+from tillbook.functions.periods import Period, in_range, period_label, period_start, trend_periods
 from tillbook.operators.common import money
 
 _STEP = {"daily": "INTERVAL 1 DAY", "monthly": "INTERVAL 1 MONTH", "yearly": "INTERVAL 1 YEAR"}
@@ -28,7 +28,7 @@ def calendar(spark: SparkSession, period: Period, points: int = 7) -> DataFrame:
                  .withColumn("label", period_label("period_start", period.grain)))
 
 
-def _period_totals(takings: DataFrame, expenses: DataFrame, period: Period, points: int) -> DataFrame:
+def period_totals(takings: DataFrame, expenses: DataFrame, period: Period, points: int) -> DataFrame:
     periods = trend_periods(period, points)
     lo, hi = periods[0].start, periods[-1].end
     spark = takings.sparkSession
@@ -45,7 +45,7 @@ def _period_totals(takings: DataFrame, expenses: DataFrame, period: Period, poin
 
 def trend(takings: DataFrame, expenses: DataFrame, period: Period, points: int = 7) -> DataFrame:
     """``label, revenue, expenses`` for the ``points`` periods ending with ``period``, ascending."""
-    totals = _period_totals(takings, expenses, period, points)
+    totals = period_totals(takings, expenses, period, points)
     return (totals.orderBy("period_start")
                   .select("label", money("revenue").alias("revenue"), money("expenses").alias("expenses")))
 
@@ -56,7 +56,7 @@ def trend_fanout(takings: DataFrame, expenses: DataFrame, period: Period, points
     revenue is R x n when the period has n > 0 expense rows, else R; expenses
     is E x m when it has m > 0 takings, else E.
     """
-    totals = _period_totals(takings, expenses, period, points)
+    totals = period_totals(takings, expenses, period, points)
     revenue = money("revenue") * F.coalesce(F.nullif(F.col("expense_rows"), F.lit(0)), F.lit(1))
     spent = money("expenses") * F.coalesce(F.nullif(F.col("takings_rows"), F.lit(0)), F.lit(1))
     return (totals.orderBy("period_start")
@@ -64,9 +64,8 @@ def trend_fanout(takings: DataFrame, expenses: DataFrame, period: Period, points
                           spent.cast("decimal(38,2)").alias("expenses")))
 
 
-#: DuckDB strftime patterns matching :data:`LABEL_FORMAT`.
+#: DuckDB strftime patterns printing the same labels as LABEL_FORMAT.
 DUCKDB_LABEL_FORMAT = {"daily": "%Y-%m-%d", "monthly": "%Y-%m", "yearly": "%Y"}
-assert set(DUCKDB_LABEL_FORMAT) == set(LABEL_FORMAT)
 
 #: True totals per trend period; ``$unit`` is day, month or year and ``$fmt`` its label pattern.
 TREND_SQL = """

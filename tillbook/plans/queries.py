@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import resolve_period
-from tillbook.operators import audits, expenses as expense_ops, feeds, finance, rankings, statements, stock, trend
+from tillbook.operators import approx, audits, classify, feeds, finance, forecast, guard, maintain, rankings
+from tillbook.operators import expenses as expense_ops
+from tillbook.operators import statements, stock, trend
+from tillbook.operators.ingest import clean_product_changes, distinct_requests
+from tillbook.plans import dashboard, intake
+from tillbook.session import new_run_dir
+from tillbook.sources.sinks import write_csv, write_json, write_table
 from tillbook.sources.tables import read_table
 
 #: Default reporting period of the single-period jobs.
@@ -303,15 +309,170 @@ def intake_replay_report(spark: SparkSession, folder: str) -> DataFrame:
 def sales_statement_th(spark: SparkSession, folder: str) -> DataFrame:
     """The whole takings log as a printable Thai statement."""
     takings, products = _tables(spark, folder, "takings", "products")
-    return statements.sales_statement(takings, products)
+    return _write_statement(spark, statements.sales_statement(takings, products), "sales_statement_th")
 
 
 def expense_statement_th(spark: SparkSession, folder: str) -> DataFrame:
     """The whole expense log as a printable Thai statement."""
-    return statements.expense_statement(read_table(spark, folder, "expenses"))
+    return _write_statement(spark, statements.expense_statement(read_table(spark, folder, "expenses")),
+                            "expense_statement_th")
 
 
 def movement_statement_th(spark: SparkSession, folder: str) -> DataFrame:
     """The whole movement log as a printable Thai statement."""
     inventory, products = _tables(spark, folder, "inventory", "products")
-    return statements.movement_statement(inventory, products)
+    return _write_statement(spark, statements.movement_statement(inventory, products), "movement_statement_th")
+
+
+def _write_statement(spark: SparkSession, statement: DataFrame, job: str) -> DataFrame:
+    write_csv(statement, f"{new_run_dir(spark, job)}/statement.csv")
+    return statement
+
+
+# --- reports ---------------------------------------------------------------
+
+def dashboard_report(spark: SparkSession, folder: str, grain: str = DEFAULT_GRAIN, key: str = DEFAULT_MONTH,
+                     out: str | None = None) -> DataFrame:
+    """The dashboard of one period as one nested row, also written as one JSON document.
+
+    The period is resolved (and a bad grain or key rejected) before any job runs.
+    """
+    period = resolve_period(grain, key)
+    products, inventory, takings, expenses = _tables(spark, folder, "products", "inventory", "takings", "expenses")
+    report = dashboard.dashboard_report(products, inventory, takings, expenses, period)
+    write_json(report, out or f"{new_run_dir(spark, 'dashboard_report')}/report.json", single_file=True)
+    return report
+
+
+def dashboard_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard figures of every month, with the full expense breakdown."""
+    products, takings, expenses = _tables(spark, folder, "products", "takings", "expenses")
+    return dashboard.dashboard_by_month(products, takings, expenses)
+
+
+def dormant_products(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Products without a taking in the ``days`` days up to ``as_of``."""
+    products, takings = _tables(spark, folder, "products", "takings")
+    return rankings.dormant_products(products, takings, _date(as_of), days)
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, horizon_days: int = 14) -> DataFrame:
+    """Daily units per product forecast for the ``horizon_days`` after ``as_of``, with projected stock."""
+    takings, inventory, products = _tables(spark, folder, "takings", "inventory", "products")
+    return forecast.demand_forecast(takings, inventory, products, _date(as_of), horizon_days)
+
+
+# --- approximate summaries and sampling -------------------------------------
+
+def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products sold per month."""
+    return approx.approx_distinct_products_by_month(read_table(spark, folder, "takings"))
+
+
+def approx_ticket_quantiles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of takings totals per month."""
+    return approx.approx_ticket_quantiles_by_month(read_table(spark, folder, "takings"))
+
+
+def approx_top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten best-selling products by units over the whole history."""
+    return approx.top_products_by_units(read_table(spark, folder, "takings"), k)
+
+
+def takings_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 2026) -> DataFrame:
+    """A reproducible Bernoulli sample of the takings for audit."""
+    return approx.bernoulli_sample(read_table(spark, folder, "takings"), fraction, seed)
+
+
+# --- learning ----------------------------------------------------------------
+
+def expense_category_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Train the description-to-category model, save it with its held-out accuracy, and categorise every expense."""
+    requests, expenses = _tables(spark, folder, "expense_requests", "expenses")
+    examples = classify.labelled_examples(requests)
+    train_rows, holdout = classify.split_holdout(examples)
+    model = classify.train(train_rows)
+    labels = classify.model_labels(model)
+    held_out_accuracy = classify.accuracy(model, holdout, labels)
+    target = model_dir or new_run_dir(spark, "expense_category_model")
+    model.write().overwrite().save(f"{target}/model")
+    metrics = spark.range(1).select(F.lit(held_out_accuracy).alias("holdout_accuracy"),
+                                    F.lit(holdout.count()).alias("holdout_rows"))
+    write_json(metrics, f"{target}/metrics.json", single_file=True)
+    return classify.categorise_expenses(model, expenses, labels)
+
+
+# --- the guard and the intakes ----------------------------------------------
+
+def ledger_guard_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Replay the movement ledger under the no-overdraw rule; list refused OUTs, write closing balances."""
+    replayed = guard.replay_ledger(read_table(spark, folder, "inventory"))
+    target = out or new_run_dir(spark, "ledger_guard_audit")
+    write_table(guard.closing_balances(replayed), f"{target}/closing_balances")
+    return guard.refused_withdrawals(replayed)
+
+
+def ingest_movements(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF,
+                     state_dir: str | None = None) -> DataFrame:
+    """Apply the movement intake: clean, validate, guard in arrival order, append or quarantine."""
+    return intake.ingest_movements(spark, folder, _date(today), state_dir)
+
+
+def ingest_sales(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Record the takings intake: validate, fill defaults, append or quarantine."""
+    return intake.ingest_sales(spark, folder, _date(today), state_dir)
+
+
+def ingest_expenses(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF,
+                    state_dir: str | None = None) -> DataFrame:
+    """Record the expense intake: derive descriptions, validate, append or quarantine."""
+    return intake.ingest_expenses(spark, folder, _date(today), state_dir)
+
+
+# --- catalogue and deletions -------------------------------------------------
+
+def upsert_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply catalogue edits; write the new catalogue, unknown ids and invalid edits to a new location."""
+    changes, products = _tables(spark, folder, "product_changes", "products")
+    catalogue, not_found, invalid = maintain.apply_product_changes(products, clean_product_changes(distinct_requests(changes)))
+    target = out or new_run_dir(spark, "upsert_products")
+    write_table(not_found, f"{target}/not_found")
+    write_table(invalid, f"{target}/quarantine")
+    write_table(catalogue, f"{target}/products")
+    return spark.read.parquet(f"{target}/products")
+
+
+def delete_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Delete requested products with their movements and takings; write the three new tables."""
+    deletions, products, inventory, takings = _tables(spark, folder, "product_deletions", "products", "inventory",
+                                                      "takings")
+    report, new_products, new_inventory, new_takings = maintain.delete_products(products, inventory, takings, deletions)
+    target = out or new_run_dir(spark, "delete_products")
+    write_table(new_products, f"{target}/products")
+    write_table(new_inventory, f"{target}/inventory")
+    write_table(new_takings, f"{target}/takings")
+    write_table(report, f"{target}/report")
+    return spark.read.parquet(f"{target}/report")
+
+
+def delete_expenses(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Delete requested expenses by id; write the new expenses table."""
+    deletions, expenses = _tables(spark, folder, "expense_deletions", "expenses")
+    report, remaining = maintain.delete_expenses(expenses, deletions)
+    target = out or new_run_dir(spark, "delete_expenses")
+    write_table(remaining, f"{target}/expenses")
+    write_table(report, f"{target}/report")
+    return spark.read.parquet(f"{target}/report")
+
+
+def post_sales_to_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """One OUT movement per taking that names a product (see :func:`append_posted_movements`)."""
+    return maintain.sales_to_movements(read_table(spark, folder, "takings"))
+
+
+def append_posted_movements(spark: SparkSession, folder: str, target: str) -> str:
+    """The separate, opt-in step: append the posted movements to the inventory at ``target`` with new ids."""
+    takings, inventory = _tables(spark, folder, "takings", "inventory")
+    rows = maintain.movements_for_ledger(maintain.sales_to_movements(takings), inventory)
+    rows.write.mode("append").parquet(target)
+    return target

@@ -66,3 +66,31 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` below :func:`work_root`."""
     return f"{work_root(spark)}/tillbook/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per application, as ``--py-files`` would.
+
+    Only the few operators that run Python on executors (the stock guard, its
+    streaming form and the Unicode normaliser) need it.  The zip is built from
+    the installed package on the driver and served to executors by Spark.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tillbook-pyfiles-"), "tillbook.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
