@@ -95,12 +95,13 @@ def decide_movements(cleaned: DataFrame, inventory: DataFrame) -> DataFrame:
     opening = current_stock(inventory).withColumnRenamed("current_stock", "balance")
     decided = guard_withdrawals(passing, opening, order="seq").select("seq", "accepted", "available", "balance_after")
     joined = cleaned.join(decided, "seq", "left")
-    refused = F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True))
-    reason = F.when(refused, F.lit("insufficient stock")).otherwise(F.col("reason"))
-    return (joined.withColumn("reason", reason)
-                  .withColumn("status", _status())
-                  .withColumn("available", F.when(refused, F.col("available")))
-                  .withColumn("balance_after", F.when(F.col("status") == F.lit(ACCEPTED), F.col("balance_after"))))
+    refused = joined.withColumn("_refused", F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)))
+    return (refused.withColumn("reason", F.when(F.col("_refused"), F.lit("insufficient stock"))
+                                          .otherwise(F.col("reason")))
+                   .withColumn("status", _status())
+                   .withColumn("available", F.when(F.col("_refused"), F.col("available")))
+                   .withColumn("balance_after", F.when(F.col("status") == F.lit(ACCEPTED), F.col("balance_after")))
+                   .drop("_refused", "accepted"))
 
 
 def clean_sales(requests: DataFrame, products: DataFrame, today: dt.date) -> DataFrame:
