@@ -183,3 +183,152 @@ def with_new_ids(decided: DataFrame, existing_ids: DataFrame, order: str = "seq"
     ids = assign_ids(accepted, existing_ids, order)
     return decided.join(ids, order, "left")
 
+
+
+# --- reference SQL (DuckDB) for the intake decisions -------------------------
+# Snippets mirroring the parsers above.  The statements are ``string.Template`` texts:
+# ``$today`` is the date blank request dates take, and ``$$`` stands for a literal dollar sign.
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$$', '', 'g')"
+
+
+def _blank_sql(x: str) -> str:
+    return f"coalesce({_trim_sql(x)} = '', true)"
+
+
+def _decimal_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN round(TRY_CAST({t} AS DECIMAL(38,10)), 2) END)")
+
+
+def _truncated_int_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,10))) AS INTEGER) END)")
+
+
+def _id_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+
+
+def _date_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return (f"(CASE WHEN {_blank_sql(x)} THEN DATE '$today' "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END)")
+
+
+def _money_reasons_sql(x: str, d: str) -> str:
+    return (f"CASE WHEN {_blank_sql(x)} THEN 'amount is missing' END, "
+            f"CASE WHEN NOT {_blank_sql(x)} AND {d} IS NULL THEN 'amount is not a plain decimal number' END, "
+            f"CASE WHEN {d} IS NOT NULL AND abs({d}) >= 100000000 THEN 'amount is out of range' END, "
+            f"CASE WHEN {d} = 0 THEN 'amount is zero' END")
+
+
+INGEST_SALES_SQL = f"""
+WITH r AS (SELECT * FROM sale_requests QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+p AS (SELECT r.*, {_decimal_sql('amount')} AS d, {_id_sql('product_id')} AS pid,
+             CASE WHEN quantity IS NULL THEN 1
+                  WHEN regexp_full_match({_trim_sql('quantity')}, '[+-]?[0-9]+') THEN TRY_CAST({_trim_sql('quantity')} AS INTEGER) END AS qty,
+             {_date_sql('date')} AS day
+      FROM r),
+c AS (SELECT seq, pid AS product_id, qty AS quantity,
+             CASE WHEN d IS NOT NULL AND abs(d) < 100000000 THEN CAST(d AS DECIMAL(10,2)) END AS total_price,
+             coalesce(payment_type, 'เงินสด') AS payment_type, coalesce(sale_type, 'ทั่วไป') AS sale_type, day AS date,
+             nullif(concat_ws('; ', {_money_reasons_sql('amount', 'd')},
+                    CASE WHEN p.product_id IS NOT NULL AND pid IS NULL THEN 'product_id is not a number' END,
+                    CASE WHEN p.product_id IS NOT NULL AND pid IS NOT NULL AND pid NOT IN (SELECT id FROM products) THEN 'unknown product' END,
+                    CASE WHEN qty IS NULL THEN 'quantity is not a whole number' END,
+                    CASE WHEN day IS NULL THEN 'date is not a valid yyyy-MM-dd date' END), '') AS reason
+      FROM p)
+SELECT seq, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(id) FROM takings)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS new_id,
+       product_id, quantity, total_price, payment_type, sale_type, date
+FROM c
+"""
+
+INGEST_EXPENSES_SQL = f"""
+WITH r AS (SELECT * FROM expense_requests QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+p AS (SELECT r.*, {_decimal_sql('amount')} AS d,
+             coalesce(nullif({_trim_sql('description')}, ''), CASE WHEN NOT {_blank_sql('category')} THEN category END) AS text,
+             {_date_sql('date')} AS day
+      FROM r),
+c AS (SELECT seq, text AS description,
+             CASE WHEN d IS NOT NULL AND abs(d) < 100000000 THEN CAST(d AS DECIMAL(10,2)) END AS amount, day AS date,
+             nullif(concat_ws('; ', CASE WHEN text IS NULL THEN 'no description or category' END,
+                    {_money_reasons_sql('amount', 'd')},
+                    CASE WHEN day IS NULL THEN 'date is not a valid yyyy-MM-dd date' END), '') AS reason
+      FROM p)
+SELECT seq, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(id) FROM expenses)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS new_id,
+       description, amount, date
+FROM c
+"""
+
+#: Cleaning, then a recursive per-product replay in seq order from each product's stored balance.
+INGEST_MOVEMENTS_SQL = f"""
+WITH RECURSIVE r AS (SELECT * FROM movement_requests QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+p AS (SELECT r.*, {_id_sql('product_id')} AS pid, {_truncated_int_sql('quantity')} AS qty, {_date_sql('date')} AS day,
+             coalesce(type IN ('IN', 'OUT'), false) AS type_ok
+      FROM r),
+c AS (SELECT seq, pid AS product_id, CASE WHEN type_ok THEN type END AS type, qty AS quantity,
+             CASE WHEN note IS NULL THEN '' ELSE {_trim_sql('note')} END AS note, day AS date,
+             nullif(concat_ws('; ',
+                    CASE WHEN pid IS NULL THEN 'product_id is not a number' END,
+                    CASE WHEN pid IS NOT NULL AND pid NOT IN (SELECT id FROM products) THEN 'unknown product' END,
+                    CASE WHEN NOT type_ok THEN 'type is not IN or OUT' END,
+                    CASE WHEN qty IS NULL THEN 'quantity is not a number' END,
+                    CASE WHEN qty < 1 THEN 'quantity is below 1' END,
+                    CASE WHEN day IS NULL THEN 'date is not a valid yyyy-MM-dd date' END), '') AS reason
+      FROM p),
+ok AS (SELECT seq, product_id, type, quantity, row_number() OVER (PARTITION BY product_id ORDER BY seq) AS n
+       FROM c WHERE reason IS NULL),
+opening AS (SELECT product_id, sum(CASE WHEN type = 'IN' THEN quantity WHEN type = 'OUT' THEN -quantity ELSE 0 END) AS balance
+            FROM inventory GROUP BY 1),
+g(product_id, n, balance, seq, refused, available) AS (
+  SELECT DISTINCT ok.product_id, CAST(0 AS BIGINT), CAST(coalesce(opening.balance, 0) AS BIGINT), CAST(NULL AS BIGINT),
+         false, CAST(NULL AS BIGINT)
+  FROM ok LEFT JOIN opening ON opening.product_id = ok.product_id
+  UNION ALL
+  SELECT g.product_id, g.n + 1,
+         CASE WHEN ok.type = 'IN' THEN g.balance + ok.quantity
+              WHEN ok.quantity <= g.balance THEN g.balance - ok.quantity ELSE g.balance END,
+         ok.seq, ok.type = 'OUT' AND ok.quantity > g.balance, g.balance
+  FROM g JOIN ok ON ok.product_id = g.product_id AND ok.n = g.n + 1),
+d AS (SELECT c.*, coalesce(c.reason, CASE WHEN g.refused THEN 'insufficient stock' END) AS why,
+             CASE WHEN g.refused THEN g.available END AS avail
+      FROM c LEFT JOIN g ON g.seq = c.seq)
+SELECT seq, CASE WHEN why IS NULL THEN 'accepted' ELSE 'rejected' END AS status, why AS reason,
+       CASE WHEN why IS NULL THEN (SELECT max(id) FROM inventory)
+            + row_number() OVER (PARTITION BY why IS NULL ORDER BY seq) END AS new_id,
+       product_id, type, quantity, note, date, avail AS available
+FROM d
+"""
+
+UPSERT_PRODUCTS_SQL = f"""
+WITH r AS (SELECT * FROM product_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+c AS (SELECT seq, id AS id_text, CASE WHEN NOT {_blank_sql('id')} THEN {_id_sql('id')} END AS target,
+             nullif({_trim_sql('name')}, '') AS name, coalesce(category, 'เบเกอรี่') AS category,
+             coalesce(TRY_CAST({_decimal_sql('cost_price')} AS DECIMAL(10,2)), 0) AS cost_price,
+             coalesce(TRY_CAST({_decimal_sql('selling_price')} AS DECIMAL(10,2)), 0) AS selling_price,
+             coalesce({_truncated_int_sql('low_stock_threshold')}, 10) AS low_stock_threshold
+      FROM r WHERE NOT {_blank_sql('name')}),
+w AS (SELECT * FROM c WHERE NOT {_blank_sql('id_text')} AND target IN (SELECT id FROM products)
+      QUALIFY row_number() OVER (PARTITION BY target ORDER BY seq DESC) = 1),
+a AS (SELECT * FROM c WHERE {_blank_sql('id_text')})
+SELECT p.id,
+       CASE WHEN w.target IS NULL THEN p.name ELSE w.name END AS name,
+       CASE WHEN w.target IS NULL THEN p.category ELSE w.category END AS category,
+       CASE WHEN w.target IS NULL THEN p.cost_price ELSE w.cost_price END AS cost_price,
+       CASE WHEN w.target IS NULL THEN p.selling_price ELSE w.selling_price END AS selling_price,
+       CASE WHEN w.target IS NULL THEN p.low_stock_threshold ELSE w.low_stock_threshold END AS low_stock_threshold
+FROM products p LEFT JOIN w ON w.target = p.id
+UNION ALL
+SELECT (SELECT max(id) FROM products) + row_number() OVER (ORDER BY seq), name, category, cost_price, selling_price,
+       low_stock_threshold
+FROM a
+"""

@@ -69,6 +69,13 @@ SELECT coalesce(b.name, '-') AS name, CAST(coalesce(b.units, 0) AS BIGINT) AS un
 FROM (SELECT 1) one LEFT JOIN b ON true
 """
 
+BEST_SELLER_BY_DAY_SQL = """
+WITH u AS (SELECT t.date AS day, p.name, sum(t.quantity) AS units
+           FROM takings t JOIN products p ON t.product_id = p.id GROUP BY 1, 2)
+SELECT day, name, CAST(units AS BIGINT) AS units FROM u
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY units DESC, name) = 1
+"""
+
 BEST_SELLER_BY_MONTH_SQL = """
 WITH u AS (SELECT CAST(date_trunc('month', t.date) AS DATE) AS month_start, p.name, sum(t.quantity) AS units
            FROM takings t JOIN products p ON t.product_id = p.id GROUP BY 1, 2),
