@@ -199,23 +199,17 @@ def intake_result(spark: SparkSession, paths: StreamPaths, columns: list[str]) -
 
 GUARD_OUTPUT = ("seq long, status string, reason string, product_id long, type string, quantity int, note string, "
                 "date date, available long, balance_after long")
-GUARD_STATE = "balance long, last_seq long"
+GUARD_STATE = "balance long"
 
 
 def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one product's requests of a micro-batch in seq order, carrying its balance in ``state``.
 
-    Seqs at or below the last decided one are replays and are skipped.  The
-    opening balance (from the stored ledger) is used the first time a product
-    is seen.  Requests that failed cleaning pass through as rejected.
+    The opening balance (from the stored ledger) is used the first time a
+    product is seen.  Requests that failed cleaning pass through as rejected.
     """
-    if state.exists:
-        balance, last_seq = state.get
-    else:
-        balance, last_seq = None, -1
+    balance = state.get[0] if state.exists else None
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    rows = rows.drop_duplicates("seq")
-    rows = rows[rows["seq"] > last_seq]
     out = []
     for r in rows.itertuples(index=False):
         if balance is None:
@@ -232,8 +226,7 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         else:
             status, reason, available = ingest.REJECTED, "insufficient stock", balance
         out.append((r.seq, status, reason, r.product_id, r.type, r.quantity, r.note, r.date, available, after))
-        last_seq = int(r.seq)
-    state.update((int(balance or 0), int(last_seq)))
+    state.update((int(balance or 0),))
     frame = pd.DataFrame(out, columns=["seq", "status", "reason", "product_id", "type", "quantity", "note", "date",
                                        "available", "balance_after"])
     for c in ("product_id", "available", "balance_after"):
@@ -243,9 +236,14 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 
 
 def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, today: dt.date) -> DataFrame:
-    """Cleaned movement requests decided by the no-overdraw rule, balances carried across micro-batches."""
+    """Cleaned movement requests decided by the no-overdraw rule, balances carried across micro-batches.
+
+    Replayed copies are dropped across batches first (state keyed by seq), so
+    every distinct request is decided exactly once, in arrival order: by
+    micro-batch, then by seq within a batch.
+    """
     ensure_importable(requests.sparkSession)
-    cleaned = ingest.clean_movements(requests, products, today)
+    cleaned = ingest.clean_movements(requests.dropDuplicates(["seq"]), products, today)
     opening = (inventory.groupBy("product_id").agg(F.sum(signed_quantity()).cast("bigint").alias("opening")))
     with_opening = cleaned.join(opening, "product_id", "left")
     return with_opening.groupBy("product_id").applyInPandasWithState(
