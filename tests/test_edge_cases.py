@@ -308,3 +308,25 @@ def test_dashboard_of_empty_tables(spark):
     assert row["today"]["revenue"] == Decimal("0.00") and tuple(row["today"]["best_seller"]) == ("-", 0)
     assert row["low_stock"] == [] and row["expense_breakdown"] == []
     assert len(row["weekly_chart"]) == 7 and all(pt["revenue"] == Decimal("0.00") for pt in row["weekly_chart"])
+
+
+def test_bulk_load_fills_omitted_columns_only(spark, tmp_path):
+    from tillbook.sources.load import bulk_load
+
+    existing = R.takings(spark, [(5, None, 1, 10, "cash", "general", D(2026, 1, 1))])
+    rows = spark.createDataFrame([(1, 100.0, None), (2, 50.0, "เงินโอน")], "n int, total_price double, payment_type string")
+    target = str(tmp_path / "takings")
+    bulk_load(rows, "takings", target, D(2026, 6, 30), existing, order="n")
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert got == [(6, None, 1, Decimal("100.00"), None, "ทั่วไป", D(2026, 6, 30)),
+                   (7, None, 1, Decimal("50.00"), "เงินโอน", "ทั่วไป", D(2026, 6, 30))]
+
+
+def test_references_split_into_ok_and_orphans(spark):
+    p = R.products(spark, [(1, "bun", "bakery", 1, 2, 10)])
+    inv = R.inventory(spark, [(1, 1, "IN", 5, "", D(2026, 1, 1)), (2, 9, "IN", 5, "", D(2026, 1, 1))])
+    ok, orphans = ingest.check_references(inv, p)
+    assert [r["id"] for r in ok.collect()] == [1] and [r["id"] for r in orphans.collect()] == [2]
+    t = R.takings(spark, [(1, None, 1, 10, None, None, D(2026, 1, 1)), (2, 9, 1, 10, None, None, D(2026, 1, 1))])
+    ok, orphans = ingest.check_references(t, p, nullable=True)
+    assert [r["id"] for r in ok.collect()] == [1] and [r["id"] for r in orphans.collect()] == [2]

@@ -332,3 +332,23 @@ SELECT (SELECT max(id) FROM products) + row_number() OVER (ORDER BY seq), name,
        low_stock_threshold
 FROM a
 """
+
+
+def check_references(rows: DataFrame, products: DataFrame, nullable: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those naming an existing product and orphans.
+
+    A NULL ``product_id`` is an orphan unless ``nullable`` (amount-only takings).
+    Distinct referenced ids are matched first, so the catalogue join sees one
+    row per product, and the rows are then split by a semi and an anti join.
+    """
+    referenced = rows.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    known = referenced.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    named = rows.where(F.col("product_id").isNotNull())
+    ok = named.join(known, "product_id", "left_semi")
+    orphans = named.join(known, "product_id", "left_anti")
+    unnamed = rows.where(F.col("product_id").isNull())
+    if nullable:
+        ok = ok.unionByName(unnamed)
+    else:
+        orphans = orphans.unionByName(unnamed)
+    return ok, orphans
