@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: White space removed by trimming: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
-_OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 #: A plain signed decimal number: no exponent, currency sign or group separator.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -35,8 +35,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed(c: Column | str) -> Column:
-    """The text without outer white space (NULL stays NULL)."""
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    """The text without outer white space (NULL stays NULL); a character-set trim, no regex."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def squeezed(c: Column | str) -> Column:

@@ -10,7 +10,8 @@ while the rule refuses only the first.
 Plan: opening balances are unioned in as a first pseudo-request per product,
 the union is hash-partitioned by product and sorted within partitions by
 (product, order), and one ``mapInPandas`` pass folds each partition's Arrow
-batches, carrying the running balance across batch boundaries.  Memory per
+batches, carrying the running balance across batch boundaries.  Every column
+of a request passes through the fold, so no join back is needed.  Memory per
 task is one batch, however many requests a product has; products spread over
 all tasks.  A single product's requests are inherently sequential and run in
 one task.
@@ -18,94 +19,104 @@ one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.session import ensure_importable
 
-#: Output of :func:`guard_withdrawals` besides the carried columns.
-DECISION_SCHEMA = "product_id bigint, order_key bigint, accepted boolean, available bigint, balance_after bigint"
+_OPEN = "_opening"
+_ELIGIBLE = "_eligible"
+DECISIONS = T.StructType([
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("available", T.LongType()),
+    T.StructField("balance_after", T.LongType()),
+])
+_INTEGRAL = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}
 
-_OPEN = "OPEN"
 
+def fold_decisions(batches: Iterator[pd.DataFrame], out_schema: T.StructType) -> Iterator[pd.DataFrame]:
+    """Fold sorted request batches into decisions, passing every other column through.
 
-def fold_decisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted ``product_id, order_key, type, quantity`` batches into decisions.
-
-    Rows must arrive grouped by product and ordered within each product, with
-    the product's optional OPEN row (its opening balance) first.
+    Rows arrive grouped by ``product_id`` and ordered within a product, each
+    product's optional opening row (``_opening`` set) first.  Rows with
+    ``_eligible`` false pass through undecided and leave the balance alone.
     """
     current = None
     balance = 0
+    carried = [f.name for f in out_schema.fields if f.name not in DECISIONS.fieldNames()]
     for pdf in batches:
         products = pdf["product_id"].tolist()
-        orders = pdf["order_key"].tolist()
-        types = pdf["type"].tolist()
+        kinds = pdf["type"].tolist()
         quantities = pdf["quantity"].tolist()
-        out_product, out_order, out_accepted, out_available, out_after = [], [], [], [], []
-        for product, order, kind, qty in zip(products, orders, types, quantities):
+        eligible = pdf[_ELIGIBLE].tolist()
+        opens = pdf[_OPEN].tolist()
+        keep, accepted, available, after = [], [], [], []
+        for i, (product, kind, qty, ok, opening) in enumerate(zip(products, kinds, quantities, eligible, opens)):
+            if opening is not None and not pd.isna(opening):
+                current, balance = product, int(opening)
+                continue
+            keep.append(i)
+            if not ok:
+                accepted.append(None), available.append(None), after.append(None)
+                continue
             if product != current:
                 current, balance = product, 0
-            if kind == _OPEN:
-                balance = int(qty)
-                continue
             qty = int(qty)
             if kind == "IN":
                 balance += qty
-                accepted, available = True, None
+                accepted.append(True), available.append(None), after.append(balance)
             elif kind == "OUT" and qty <= balance:
                 balance -= qty
-                accepted, available = True, None
-            elif kind == "OUT":
-                accepted, available = False, balance
+                accepted.append(True), available.append(None), after.append(balance)
             else:
-                accepted, available = False, balance
-            out_product.append(product)
-            out_order.append(order)
-            out_accepted.append(accepted)
-            out_available.append(available)
-            out_after.append(balance if accepted else None)
-        yield pd.DataFrame({
-            "product_id": pd.Series(out_product, dtype="int64"),
-            "order_key": pd.Series(out_order, dtype="int64"),
-            "accepted": pd.Series(out_accepted, dtype="bool"),
-            "available": pd.Series(out_available, dtype="Int64"),
-            "balance_after": pd.Series(out_after, dtype="Int64"),
-        })
-
-
-def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, order: str = "seq") -> DataFrame:
-    """Decide ``requests`` (``product_id, <order>, type, quantity``) under the no-overdraw rule.
-
-    ``opening`` holds ``product_id, balance`` (missing products start at 0).
-    Returns ``product_id, <order>, accepted, available, balance_after``:
-    ``available`` is the balance a refused request saw; ``balance_after`` the
-    balance after an accepted one.  Types other than IN and OUT are refused.
+                accepted.append(False), available.append(balance), after.append(None)
+        out = pdf.iloc[keep][carried].reset_index(drop=True)
+        for field in out_schema.fields:
+            dtype = _INTEGRAL.get(type(field.dataType))
+            if dtype and field.name in carried:
+                out[field.name] = out[field.name].astype(dtype)
+        out["accepted"] = pd.array(accepted, dtype="boolean")
+        out["available"] = pd.array(available, dtype="Int64")
+        out["balance_after"] = pd.array(after, dtype="Int64")
+        yield out
+
+
+def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, order: str = "seq",
+                      eligible: Column | None = None, spread: int = 1024) -> DataFrame:
+    """Decide ``requests`` (``product_id, <order>, type, quantity, ...``) under the no-overdraw rule.
+
+    Returns every request with all its columns plus ``accepted``,
+    ``available`` (the balance a refused request saw) and ``balance_after``
+    (after an accepted one).  ``opening`` holds ``product_id, balance``;
+    products without one start at 0.  Requests where ``eligible`` is false,
+    or without product or quantity, pass through with NULL decisions; those
+    without a product are spread over ``spread`` partitions instead of one.
+    Types other than IN and OUT are refused.
     """
-    asks = (requests.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-                    .select("product_id", F.col(order).cast("bigint").alias("order_key"), "type",
-                            F.col("quantity").cast("bigint").alias("quantity")))
-    if opening is not None:
-        opens = opening.select("product_id", F.lit(None).cast("bigint").alias("order_key"),
-                               F.lit(_OPEN).alias("type"),
-                               F.coalesce(F.col("balance"), F.lit(0)).cast("bigint").alias("quantity"))
-        # Only products with requests need their opening balance.
-        opens = opens.join(asks.select("product_id").distinct(), "product_id", "left_semi")
-        asks = asks.unionByName(opens)
     ensure_importable(requests.sparkSession)
-    arranged = asks.repartition("product_id").sortWithinPartitions(
-        "product_id", F.col("order_key").asc_nulls_first())
-    decided = arranged.mapInPandas(fold_decisions, DECISION_SCHEMA)
-    return decided.withColumnRenamed("order_key", order)
+    ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    if eligible is not None:
+        ok = ok & F.coalesce(eligible, F.lit(False))
+    rows = requests.withColumn(_ELIGIBLE, ok).withColumn(_OPEN, F.lit(None).cast("bigint"))
+    if opening is not None:
+        opens = opening.select("product_id", F.lit(False).alias(_ELIGIBLE),
+                               F.coalesce(F.col("balance"), F.lit(0)).cast("bigint").alias(_OPEN))
+        rows = rows.unionByName(opens, allowMissingColumns=True)
+    spread_key = F.coalesce(F.col("product_id"), -F.pmod(F.xxhash64(F.col(order)), F.lit(spread)) - F.lit(1))
+    arranged = rows.repartition(spread_key).sortWithinPartitions(
+        "product_id", F.col(_OPEN).isNull(), F.col(order))
+    out_schema = T.StructType(list(requests.schema.fields) + list(DECISIONS.fields))
+    return arranged.mapInPandas(functools.partial(fold_decisions, out_schema=out_schema), out_schema)
 
 
 def replay_ledger(inventory: DataFrame) -> DataFrame:
-    """Replay every stored movement from zero stock in id order: ``id, product_id, type, quantity, accepted, available, balance_after``."""
-    decided = guard_withdrawals(inventory.select("id", "product_id", "type", "quantity"), None, order="id")
-    return inventory.select("id", "type", "quantity").join(decided, "id", "inner")
+    """Replay every stored movement from zero stock in id order, with the decision of each."""
+    return guard_withdrawals(inventory.select("id", "product_id", "type", "quantity"), None, order="id")
 
 
 def refused_withdrawals(replayed: DataFrame) -> DataFrame:

@@ -90,12 +90,11 @@ def decide_movements(cleaned: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Each product starts from its balance over all stored movements.  Adds
     ``status``, ``available`` (balance a refused OUT saw) and ``balance_after``.
+    Requests that failed cleaning pass through the same single pass undecided.
     """
-    passing = cleaned.where(F.col("reason").isNull())
     opening = current_stock(inventory).withColumnRenamed("current_stock", "balance")
-    decided = guard_withdrawals(passing, opening, order="seq").select("seq", "accepted", "available", "balance_after")
-    joined = cleaned.join(decided, "seq", "left")
-    refused = joined.withColumn("_refused", F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)))
+    decided = guard_withdrawals(cleaned, opening, order="seq", eligible=F.col("reason").isNull())
+    refused = decided.withColumn("_refused", F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)))
     return (refused.withColumn("reason", F.when(F.col("_refused"), F.lit("insufficient stock"))
                                           .otherwise(F.col("reason")))
                    .withColumn("status", _status())
@@ -190,7 +189,7 @@ def with_new_ids(decided: DataFrame, existing_ids: DataFrame, order: str = "seq"
 # ``$today`` is the date blank request dates take, and ``$$`` stands for a literal dollar sign.
 
 def _trim_sql(x: str) -> str:
-    return f"regexp_replace({x}, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$$', '', 'g')"
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def _blank_sql(x: str) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import ingest
 from tillbook.schema import EXPENSES, INVENTORY, TAKINGS
-from tillbook.session import new_run_dir
+from tillbook.session import new_run_dir, work_root
 from tillbook.sources.tables import read_table
 
 
@@ -77,7 +77,11 @@ def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema,
     logged = read_if_present(spark, f"{state_dir}/decisions")
     if logged is not None:
         requests = requests.join(logged.select("seq"), "seq", "left_anti")
-    decided = ingest.with_new_ids(decide(requests, current), current.select("id"))
+    # Decisions feed a numbering pass, a join and the log write: compute them once and
+    # cut the lineage with a reliable checkpoint in the shared folder.
+    work_root(spark)
+    decided = decide(requests, current).checkpoint()
+    decided = ingest.with_new_ids(decided, current.select("id"))
     decided.select(*columns).write.mode("append").parquet(f"{state_dir}/decisions")
     publish(spark, state_dir, schema)
     return spark.read.parquet(f"{state_dir}/decisions").select(*columns)

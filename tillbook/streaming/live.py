@@ -208,31 +208,38 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     The opening balance (from the stored ledger) is used the first time a
     product is seen.  Requests that failed cleaning pass through as rejected.
     """
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if not rows["seq"].is_monotonic_increasing:
+        rows = rows.sort_values("seq", kind="stable")
     balance = state.get[0] if state.exists else None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        if balance is None:
-            balance = 0 if pd.isna(r.opening) else int(r.opening)
-        status, reason, available, after = ingest.ACCEPTED, r.reason, None, None
+    if balance is None:
+        first = rows["opening"].iloc[0]
+        balance = 0 if pd.isna(first) else int(first)
+    reasons = rows["reason"].tolist()
+    n = len(reasons)
+    status, available, after = [ingest.REJECTED] * n, [None] * n, [None] * n
+    for i, (reason, kind, qty) in enumerate(zip(reasons, rows["type"].tolist(), rows["quantity"].tolist())):
         if isinstance(reason, str):
-            status = ingest.REJECTED
-        elif r.type == "IN":
-            balance += int(r.quantity)
-            after = balance
-        elif int(r.quantity) <= balance:
-            balance -= int(r.quantity)
-            after = balance
+            continue
+        if kind == "IN":
+            balance += int(qty)
+        elif int(qty) <= balance:
+            balance -= int(qty)
         else:
-            status, reason, available = ingest.REJECTED, "insufficient stock", balance
-        out.append((r.seq, status, reason, r.product_id, r.type, r.quantity, r.note, r.date, available, after))
-    state.update((int(balance or 0),))
-    frame = pd.DataFrame(out, columns=["seq", "status", "reason", "product_id", "type", "quantity", "note", "date",
-                                       "available", "balance_after"])
-    for c in ("product_id", "available", "balance_after"):
-        frame[c] = frame[c].astype("Int64")
-    frame["quantity"] = frame["quantity"].astype("Int32")
-    yield frame
+            reasons[i] = "insufficient stock"
+            available[i] = balance
+            continue
+        status[i] = ingest.ACCEPTED
+        after[i] = balance
+    state.update((int(balance),))
+    yield pd.DataFrame({
+        "seq": rows["seq"].to_numpy(), "status": status, "reason": reasons,
+        "product_id": rows["product_id"].astype("Int64").to_numpy(), "type": rows["type"].tolist(),
+        "quantity": rows["quantity"].astype("Int32").to_numpy(), "note": rows["note"].tolist(),
+        "date": rows["date"].tolist(),
+        "available": pd.array(available, dtype="Int64"), "balance_after": pd.array(after, dtype="Int64"),
+    })
 
 
 def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, today: dt.date) -> DataFrame:
