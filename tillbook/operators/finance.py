@@ -42,24 +42,42 @@ def _with_net_profit(df: DataFrame) -> DataFrame:
 
 
 def profit_summary(takings: DataFrame, expenses: DataFrame, products: DataFrame, period: Period) -> DataFrame:
-    """Exactly one row: period_start, revenue, cogs, expenses, net_profit for one period."""
+    """Exactly one row: period_start, revenue, cogs, expenses, net_profit for one period.
+
+    Per-product sales and the expenses are unioned into one frame and reduced
+    by a single global aggregate, which always yields one row.
+    """
     t = takings.where(in_period("date", period))
     e = expenses.where(in_period("date", period))
-    sales = _revenue_and_cogs(t, products, []).select("revenue", "cogs")
-    spend = e.agg(F.sum("amount").alias("expenses"))
-    # Both sides are global aggregates, so each has exactly one row.
-    row = sales.crossJoin(spend)
+    sales = _revenue_and_cogs(t, products, []).select(
+        "revenue", "cogs", F.lit(None).cast("decimal(20,2)").alias("expenses"))
+    spend = e.select(F.lit(None).cast("decimal(20,2)").alias("revenue"), F.lit(None).cast("decimal(31,2)").alias("cogs"),
+                     F.col("amount").alias("expenses"))
+    row = sales.unionByName(spend).agg(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
+                                       F.sum("expenses").alias("expenses"))
     return _with_net_profit(row).select(F.lit(period.start).alias("period_start"),
                                         "revenue", "cogs", "expenses", "net_profit")
 
 
 def profit_by_period(takings: DataFrame, expenses: DataFrame, products: DataFrame, grain: str) -> DataFrame:
-    """One row per period of ``grain`` with any taking or expense: period_start and the four figures."""
+    """One row per period of ``grain`` with any taking or expense: period_start and the four figures.
+
+    Costed per-(period, product) sales and raw expense rows are unioned and
+    reduced by one aggregate on the period, so no join between the two
+    sides is needed.
+    """
     t = takings.withColumn("period_start", period_start("date", grain))
-    e = expenses.withColumn("period_start", period_start("date", grain))
-    sales = _revenue_and_cogs(t, products, ["period_start"]).drop("entries")
-    spend = e.groupBy("period_start").agg(F.sum("amount").alias("expenses"))
-    both = sales.join(spend, "period_start", "full")
+    per_product = (t.groupBy("period_start", "product_id")
+                    .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units")))
+    sales = (per_product.join(product_costs(products), "product_id", "left")
+                        .select("period_start", "revenue",
+                                (F.col("units") * F.col("cost_price")).alias("cogs"),
+                                F.lit(None).cast("decimal(10,2)").alias("expenses")))
+    spend = expenses.select(period_start("date", grain).alias("period_start"),
+                            F.lit(None).cast("decimal(20,2)").alias("revenue"),
+                            F.lit(None).cast("decimal(31,2)").alias("cogs"), F.col("amount").alias("expenses"))
+    both = sales.unionByName(spend).groupBy("period_start").agg(
+        F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"), F.sum("expenses").alias("expenses"))
     return _with_net_profit(both).select("period_start", "revenue", "cogs", "expenses", "net_profit")
 
 

@@ -167,13 +167,12 @@ def clean_product_changes(changes: DataFrame) -> DataFrame:
 
 
 def assign_ids(rows: DataFrame, existing_ids: DataFrame, order: str = "seq", alias: str = "new_id") -> DataFrame:
-    """Number ``rows`` in ``order`` from one above the largest id in ``existing_ids`` (column ``id``)."""
-    high = existing_ids.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_high"))
-    numbered = with_row_numbers(rows, order, "_n")
-    # ``high`` is a global aggregate: exactly one row.
-    return (numbered.crossJoin(F.broadcast(high))
-                    .withColumn(alias, (F.col("_high") + F.col("_n")).cast("bigint"))
-                    .drop("_high", "_n"))
+    """Number ``rows`` in ``order`` from one above the largest id in ``existing_ids`` (column ``id``).
+
+    The high-water mark is a single number read by one aggregate job.
+    """
+    high = existing_ids.agg(F.coalesce(F.max("id"), F.lit(0)).alias("high")).first()["high"]
+    return with_row_numbers(rows, order, alias, start=int(high) + 1)
 
 
 def with_new_ids(decided: DataFrame, existing_ids: DataFrame, order: str = "seq") -> DataFrame:

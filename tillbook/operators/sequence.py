@@ -45,7 +45,10 @@ def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "
     packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in cols])
     b = with_order_buckets(df, order_col, rows_per_bucket)
     within = b.withColumn("_within", F.lag(packed).over(Window.partitionBy(_BUCKET).orderBy(order_col)))
-    last = b.groupBy(_BUCKET).agg(F.max_by(packed, F.col(order_col)).alias("_last"))
+    # The last row of each bucket: a hash aggregate of the largest key, then a
+    # broadcast semi join (one row per bucket) picks those rows out of the scan.
+    last_keys = b.groupBy(_BUCKET).agg(F.max(order_col).alias(order_col))
+    last = b.join(F.broadcast(last_keys), [_BUCKET, order_col], "left_semi").select(_BUCKET, packed.alias("_last"))
     # One row per bucket; ordering them needs a single small partition.
     carry = last.select(_BUCKET, F.lag("_last").over(Window.orderBy(_BUCKET)).alias("_carry"))
     return (within.join(F.broadcast(carry), _BUCKET, "left")

@@ -30,30 +30,35 @@ def _sorted_breakdown(by_label: DataFrame, keys: list[str]) -> DataFrame:
 
 def dashboard_report(products: DataFrame, inventory: DataFrame, takings: DataFrame, expenses: DataFrame,
                      period: Period) -> DataFrame:
-    """One row: ``today``, ``low_stock``, ``weekly_chart``, ``expense_breakdown`` for ``period``."""
+    """One row: ``today``, ``low_stock``, ``weekly_chart``, ``expense_breakdown`` for ``period``.
+
+    Every part is a global aggregate of exactly one row, tagged with the
+    period start and joined to the others on it.
+    """
+    key = F.lit(period.start).alias("period_start")
     summary = finance.profit_summary(takings, expenses, products, period)
-    best = rankings.best_seller(takings, products, period)
-    today = summary.crossJoin(best).select(F.struct(
+    best = rankings.best_seller(takings, products, period).select(key, "*")
+    today = summary.join(best, "period_start").select("period_start", F.struct(
         "revenue", "expenses", "net_profit",
         F.struct(F.col("name").alias("name"), F.col("units").alias("quantity")).alias("best_seller")).alias("today"))
 
     low = stock.low_stock(products, inventory)
     low_list = low.agg(F.array_sort(F.collect_list(F.struct("id", "name", "category", "low_stock_threshold",
-                                                            "current_stock"))).alias("low_stock"))
+                                                            "current_stock"))).alias("low_stock")).select(key, "*")
 
     points = trend.period_totals(takings, expenses, period, 7)
     chart_item = F.struct("period_start", F.col("label").alias("date"), money("revenue").alias("revenue"),
                           money("expenses").alias("expenses"))
     chart = points.agg(F.array_sort(F.collect_list(chart_item)).alias("_chart")).select(
-        F.transform("_chart", lambda s: F.struct(s["date"].alias("date"), s["revenue"].alias("revenue"),
-                                                 s["expenses"].alias("expenses"))).alias("weekly_chart"))
+        key, F.transform("_chart", lambda s: F.struct(s["date"].alias("date"), s["revenue"].alias("revenue"),
+                                                      s["expenses"].alias("expenses"))).alias("weekly_chart"))
 
     by_label = expense_ops.expense_breakdown(expenses, period).select("label", "amount")
     breakdown = _sorted_breakdown(by_label, []).select(
-        F.coalesce("breakdown", F.expr(f"CAST(array() AS {BREAKDOWN_TYPE})")).alias("expense_breakdown"))
+        key, F.coalesce("breakdown", F.expr(f"CAST(array() AS {BREAKDOWN_TYPE})")).alias("expense_breakdown"))
 
-    # Every part is a global aggregate of exactly one row.
-    return today.crossJoin(low_list).crossJoin(chart).crossJoin(breakdown)
+    report = today.join(low_list, "period_start").join(chart, "period_start").join(breakdown, "period_start")
+    return report.select("today", "low_stock", "weekly_chart", "expense_breakdown")
 
 
 def dashboard_by_month(products: DataFrame, takings: DataFrame, expenses: DataFrame) -> DataFrame:
