@@ -92,10 +92,10 @@ def test_forecast_is_the_blended_weekday_mean(spark):
         assert r["forecast_units"] == pytest.approx(0.5 * same_day + 0.5 * daily, abs=1e-3)
 
 
-def test_classifier_reaches_its_accuracy_and_respects_exact_labels(spark):
+def test_classifier_reaches_its_accuracy_and_respects_exact_labels(spark, tmp_path):
     requests = read_table(spark, str(SMALL.parent / "sf0.01"), "expense_requests")
     examples = classify.labelled_examples(requests)
-    train_rows, holdout = classify.split_holdout(examples)
+    train_rows, holdout = classify.split_holdout(examples, str(tmp_path))
     assert holdout.count() == round(examples.count() * 0.2)
     latest_train = train_rows.agg(F.max("received_at")).first()[0]
     assert holdout.agg(F.min("received_at")).first()[0] >= latest_train

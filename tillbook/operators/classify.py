@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from tillbook.operators.ingest import distinct_requests
 from tillbook.operators.sequence import with_row_numbers
 
 HOLDOUT_FRACTION = 0.2
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 
 def _text(c: str) -> F.Column:
@@ -38,12 +38,18 @@ def labelled_examples(expense_requests: DataFrame) -> DataFrame:
                 .select("seq", "received_at", _text("description").alias("text"), "category"))
 
 
-def split_holdout(examples: DataFrame, fraction: float = HOLDOUT_FRACTION) -> tuple[DataFrame, DataFrame]:
-    """``(train, holdout)``: the holdout is the latest ``fraction`` of rows by (received_at, seq)."""
-    n = examples.count()
-    keep = n - int(round(n * fraction))
+def split_holdout(examples: DataFrame, work_dir: str, fraction: float = HOLDOUT_FRACTION) -> tuple[DataFrame, DataFrame]:
+    """``(train, holdout)``: the holdout is the latest ``fraction`` of rows by (received_at, seq).
+
+    The numbered examples are written once to ``work_dir`` and read back, so the
+    fitting stages, which each read the examples again, start from a table.
+    """
+    spark = examples.sparkSession
     ordered = examples.withColumn("_t", F.unix_micros("received_at"))
-    numbered = with_row_numbers(ordered, ["_t", "seq"], "_rank").drop("_t")
+    n = ordered.count()
+    keep = n - int(round(n * fraction))
+    with_row_numbers(ordered, ["_t", "seq"], "_rank").drop("_t").write.parquet(f"{work_dir}/examples")
+    numbered = spark.read.parquet(f"{work_dir}/examples")
     return (numbered.where(F.col("_rank") <= keep).drop("_rank"),
             numbered.where(F.col("_rank") > keep).drop("_rank"))
 
@@ -51,12 +57,12 @@ def split_holdout(examples: DataFrame, fraction: float = HOLDOUT_FRACTION) -> tu
 def category_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="chars", pattern=".", gaps=False, toLowercase=True)
     grams = [NGram(n=n, inputCol="chars", outputCol=f"g{n}") for n in (2, 3)]
-    hashed = [HashingTF(inputCol=c, outputCol=f"tf_{c}", numFeatures=NUM_FEATURES) for c in ("chars", "g2", "g3")]
-    assemble = VectorAssembler(inputCols=[h.getOutputCol() for h in hashed], outputCol="tf")
+    combine = SQLTransformer(statement="SELECT *, concat(chars, g2, g3) AS grams FROM __THIS__")
+    hashed = HashingTF(inputCol="grams", outputCol="tf", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     index = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
     model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial")
-    return Pipeline(stages=[tokens, *grams, *hashed, assemble, idf, index, model])
+    return Pipeline(stages=[tokens, *grams, combine, hashed, idf, index, model])
 
 
 def train(train_rows: DataFrame) -> PipelineModel:

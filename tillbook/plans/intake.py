@@ -5,7 +5,8 @@ Each job keeps its state in a folder (``state_dir``; a fresh one below
 
 * ``decisions/``  -- the write-ahead log: one row per decided ``seq``;
 * ``appended/``   -- accepted rows in the target table's schema, with new ids;
-* ``quarantine/`` -- rejected requests with their reasons.
+* ``quarantine/`` -- rejected requests with their reasons;
+* ``staged/``     -- each run's decisions before numbering, written once and read back.
 
 A run first re-publishes any logged decision missing from ``appended/`` or
 ``quarantine/`` (a stop between the two writes), then decides only the seqs
@@ -18,6 +19,7 @@ the largest id of both.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import ingest
 from tillbook.schema import EXPENSES, INVENTORY, TAKINGS
-from tillbook.session import new_run_dir, work_root
+from tillbook.session import new_run_dir
 from tillbook.sources.tables import read_table
 
 
@@ -77,11 +79,11 @@ def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema,
     logged = read_if_present(spark, f"{state_dir}/decisions")
     if logged is not None:
         requests = requests.join(logged.select("seq"), "seq", "left_anti")
-    # Decisions feed a numbering pass, a join and the log write: compute them once and
-    # cut the lineage with a reliable checkpoint in the shared folder.
-    work_root(spark)
-    decided = decide(requests, current).checkpoint()
-    decided = ingest.with_new_ids(decided, current.select("id"))
+    # Decisions feed a numbering pass, a join and the log write: compute them once into a
+    # staged table of this run in the state folder, then number the staged rows.
+    staged = f"{state_dir}/staged/{uuid.uuid4().hex}"
+    decide(requests, current).write.parquet(staged)
+    decided = ingest.with_new_ids(spark.read.parquet(staged), current.select("id"))
     decided.select(*columns).write.mode("append").parquet(f"{state_dir}/decisions")
     publish(spark, state_dir, schema)
     return spark.read.parquet(f"{state_dir}/decisions").select(*columns)

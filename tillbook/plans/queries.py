@@ -389,12 +389,12 @@ def takings_audit_sample(spark: SparkSession, folder: str, fraction: float = 0.0
 def expense_category_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Train the description-to-category model, save it with its held-out accuracy, and categorise every expense."""
     requests, expenses = _tables(spark, folder, "expense_requests", "expenses")
+    target = model_dir or new_run_dir(spark, "expense_category_model")
     examples = classify.labelled_examples(requests)
-    train_rows, holdout = classify.split_holdout(examples)
+    train_rows, holdout = classify.split_holdout(examples, target)
     model = classify.train(train_rows)
     labels = classify.model_labels(model)
     held_out_accuracy = classify.accuracy(model, holdout, labels)
-    target = model_dir or new_run_dir(spark, "expense_category_model")
     model.write().overwrite().save(f"{target}/model")
     metrics = spark.range(1).select(F.lit(held_out_accuracy).alias("holdout_accuracy"),
                                     F.lit(holdout.count()).alias("holdout_rows"))
