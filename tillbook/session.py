@@ -72,17 +72,20 @@ _SHIPPED_TO: set[str] = set()
 
 
 def ensure_importable(spark: SparkSession) -> None:
-    """Ship this package to the Python workers once per application, as ``--py-files`` would.
+    """In local mode, ship this package to the Python workers once per application.
 
     Only the few operators that run Python on executors (the stock guard, its
-    streaming form and the Unicode normaliser) need it.  The zip is built from
-    the installed package on the driver and served to executors by Spark.
+    streaming form and the Unicode normaliser) need it.  Local Python workers
+    do not see the driver's import path, so the package is zipped on the
+    machine and added with ``addPyFile``.  On a cluster the package must be
+    installed on the executors or passed with ``--py-files``; nothing is
+    shipped from the driver's disk there.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED_TO:
+    if sc.applicationId in _SHIPPED_TO or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="tillbook-pyfiles-"), "tillbook.zip")

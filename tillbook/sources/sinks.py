@@ -19,15 +19,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as UTF-8 CSV with a header row, one part file per task."""
+#: Timestamps in CSV and JSON keep microseconds and the offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str = "") -> str:
+    """Write ``df`` as UTF-8 CSV with a header row, one part file per task.
+
+    Text is kept exactly: the CSV writer's default trimming of leading and
+    trailing white space is turned off.  NULL is written as ``null_value``;
+    pass a marker such as ``\\N`` when empty strings must read back as empty.
+    """
     (df.write.mode(mode).option("header", "true").option("encoding", "UTF-8")
-       .option("emptyValue", "").csv(path))
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+       .option("nullValue", null_value).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+       .csv(path))
     return path
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
     """Write ``df`` as JSON lines; ``single_file`` for results of one row."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    (out.write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .json(path))
     return path

@@ -25,15 +25,21 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-               path: str | None = None) -> DataFrame:
+               path: str | None = None, null_value: str = "") -> DataFrame:
     """Scan one stored table or intake with its declared schema.
 
-    ``path`` overrides the conventional location.  CSV input needs a header row.
+    ``path`` overrides the conventional location.  CSV input needs a header
+    row; its text is not trimmed, timestamps may carry microseconds, and
+    ``null_value`` is the text that stands for NULL (an empty field by default).
     """
     schema = SCHEMAS[name]
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("encoding", "UTF-8")
+        reader = (reader.option("header", "true").option("encoding", "UTF-8")
+                        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                        .option("nullValue", null_value))
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
     return reader.load(path or table_path(folder, name, fmt))
 
 
