@@ -30,3 +30,30 @@ def test_run_folders_sit_below_the_checkpoint_folder(spark):
     root = work_root(spark)
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_date_partitioned_layout_prunes_periods(spark, tmp_path):
+    import contextlib
+    import io
+
+    from tillbook.functions.periods import resolve_period
+    from tillbook.operators import finance
+    from tillbook.sources.sinks import write_dated_table
+
+    takings = read_table(spark, str(SMALL), "takings")
+    expenses = read_table(spark, str(SMALL), "expenses")
+    products = read_table(spark, str(SMALL), "products")
+    # May to August 2026 holds June and its neighbours, with fewer folders to write.
+    from pyspark.sql import functions as F
+    recent = F.col("date").between("2026-05-01", "2026-08-31")
+    write_dated_table(takings.where(recent), str(tmp_path / "takings"))
+    write_dated_table(expenses.where(recent), str(tmp_path / "expenses"))
+    dated_t = read_table(spark, "", "takings", path=str(tmp_path / "takings"))
+    dated_e = read_table(spark, "", "expenses", path=str(tmp_path / "expenses"))
+    period = resolve_period("monthly", "2026-06")
+    pruned = finance.profit_summary(dated_t, dated_e, products, period)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(date" in out.getvalue()
+    assert spark_rows(pruned) == spark_rows(finance.profit_summary(takings, expenses, products, period))

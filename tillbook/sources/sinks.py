@@ -23,6 +23,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def write_dated_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a fact table (movements, takings, expenses) partitioned by its business ``date``.
+
+    Period jobs filter ``date`` with literal ranges, so on this layout Spark
+    prunes whole date folders before reading any file.  Rows are sorted by
+    date within each task so a task keeps few files open; no shuffle is added.
+    """
+    df.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(path)
+    return path
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str = "") -> str:
     """Write ``df`` as UTF-8 CSV with a header row, one part file per task.
 
