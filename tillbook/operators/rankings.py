@@ -5,9 +5,10 @@ so different products sharing a name merge while names differing in case,
 spacing or Unicode form stay apart.  Ties go to the smallest name in binary
 order.
 
-The best seller of a group is ``min(struct(-units, name))``: one hash
-aggregate with a map-side partial step, instead of a sort or a window that
-would gather each period's names into one task.
+The best seller of a group is ``min(struct(-units, name))``: one aggregate
+with a map-side partial step over rows already reduced to one per (period,
+name), instead of a window that would gather each period's names into one
+task.  (Spark runs it sort-based, because the buffer holds a string.)
 """
 
 from __future__ import annotations
