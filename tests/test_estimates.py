@@ -106,3 +106,24 @@ def test_classifier_reaches_its_accuracy_and_respects_exact_labels(spark, tmp_pa
     labelled = spark.createDataFrame([(i, label) for i, label in enumerate(labels)], "id bigint, description string")
     got = {r["id"]: r["predicted_category"] for r in classify.categorise_expenses(model, labelled, labels).collect()}
     assert got == dict(enumerate(labels))
+
+
+def test_reorder_plan_equals_a_plain_computation_over_the_forecast(spark):
+    as_of = dt.date(2026, 6, 30)
+    takings, inventory, products = (read_table(spark, str(SMALL), n) for n in ("takings", "inventory", "products"))
+    rows = forecast.demand_forecast(takings, inventory, products, as_of, horizon_days=14).collect()
+    plan = {r["product_id"]: r for r in forecast.reorder_plan(
+        forecast.demand_forecast(takings, inventory, products, as_of, horizon_days=14)).collect()}
+    by_product: dict = {}
+    for r in rows:
+        by_product.setdefault(r["product_id"], []).append(r)
+    assert plan.keys() == by_product.keys()
+    for pid, days in by_product.items():
+        days.sort(key=lambda r: r["forecast_date"])
+        total = sum(r["forecast_units"] for r in days)
+        need = max(0, math.ceil(round(total, 3) + days[0]["low_stock_threshold"] - days[0]["current_stock"]))
+        stockout = next((r["forecast_date"] for r in days if r["projected_stock"] <= 0), None)
+        got = plan[pid]
+        assert got["forecast_units"] == pytest.approx(total, abs=1e-2)
+        assert got["reorder_quantity"] == need
+        assert got["stockout_date"] == stockout

@@ -47,6 +47,7 @@ CASES = {
     "product_margin_by_month": (q.product_margin_by_month, finance.PRODUCT_MARGIN_BY_MONTH_SQL),
     "costed_sales": (q.costed_sales, finance.COSTED_SALES_SQL),
     "off_price_takings": (q.off_price_takings, finance.OFF_PRICE_TAKINGS_SQL),
+    "refunds_by_month": (q.refunds_by_month, finance.REFUNDS_BY_MONTH_SQL),
     "best_seller": (q.best_seller, _period(rankings.BEST_SELLER_SQL)),
     "best_seller_by_month": (q.best_seller_by_month, rankings.BEST_SELLER_BY_MONTH_SQL),
     "units_by_product": (q.units_by_product, _period(rankings.UNITS_BY_PRODUCT_SQL)),

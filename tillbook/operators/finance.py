@@ -163,6 +163,22 @@ def off_price_takings(takings: DataFrame, products: DataFrame) -> DataFrame:
                           (F.col("total_price") - F.col("list_total")).cast("decimal(22,2)").alias("difference")))
 
 
+def refunds_by_month(takings: DataFrame) -> DataFrame:
+    """Per month with takings: refund entries (negative totals), their amount, and gross sales before refunds."""
+    negative = F.col("total_price") < F.lit(0)
+    return (takings.groupBy(period_start("date", "monthly").alias("month_start"))
+                   .agg(F.count(F.when(negative, True)).alias("refund_entries"),
+                        money(F.sum(F.when(negative, F.col("total_price")))).alias("refund_amount"),
+                        money(F.sum(F.when(~negative, F.col("total_price")))).alias("gross_sales")))
+
+
+REFUNDS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) FILTER (WHERE total_price < 0) AS refund_entries,
+       CAST(coalesce(sum(total_price) FILTER (WHERE total_price < 0), 0) AS DECIMAL(38,2)) AS refund_amount,
+       CAST(coalesce(sum(total_price) FILTER (WHERE total_price >= 0), 0) AS DECIMAL(38,2)) AS gross_sales
+FROM takings GROUP BY 1
+"""
+
 PROFIT_SUMMARY_SQL = """
 WITH t AS (SELECT * FROM takings WHERE date >= DATE '$start' AND date < DATE '$end'),
      e AS (SELECT * FROM expenses WHERE date >= DATE '$start' AND date < DATE '$end'),

@@ -24,7 +24,7 @@ from tillbook.operators.stock import current_stock
 
 def demand_forecast(takings: DataFrame, inventory: DataFrame, products: DataFrame, as_of: dt.date,
                     horizon_days: int = 14, weeks: int = 8) -> DataFrame:
-    """``product_id, name, forecast_date, forecast_units, current_stock, projected_stock, below_threshold``."""
+    """``product_id, name, forecast_date, forecast_units, current_stock, low_stock_threshold, projected_stock, below_threshold``."""
     window_days = 7 * weeks
     start = as_of - dt.timedelta(days=window_days - 1)
     recent = takings.where(F.col("product_id").isNotNull() & (F.col("date") >= F.lit(start))
@@ -49,5 +49,24 @@ def demand_forecast(takings: DataFrame, inventory: DataFrame, products: DataFram
                  .withColumn("current_stock", F.coalesce("current_stock", F.lit(0)).cast("bigint"))
                  .withColumn("projected_stock", F.col("current_stock") - F.sum("forecast_units").over(upto)))
     return out.select("product_id", "name", "forecast_date", F.round("forecast_units", 3).alias("forecast_units"),
-                      "current_stock", F.round("projected_stock", 3).alias("projected_stock"),
+                      "current_stock", "low_stock_threshold", F.round("projected_stock", 3).alias("projected_stock"),
                       (F.col("projected_stock") <= F.col("low_stock_threshold")).alias("below_threshold"))
+
+
+def reorder_plan(forecast: DataFrame) -> DataFrame:
+    """Per product, what to reorder so the forecast horizon ends above the low-stock threshold.
+
+    From :func:`demand_forecast` rows: ``forecast_units`` is the horizon's
+    total forecast, ``reorder_quantity`` the whole units needed so that
+    current stock minus that demand stays above the threshold (0 when it
+    already does), and ``stockout_date`` the first forecast day whose
+    projected stock is at or below zero (NULL if none).  One aggregate per
+    product over ``horizon_days`` rows each.
+    """
+    threshold_gap = F.col("forecast_units") + F.col("low_stock_threshold") - F.col("current_stock")
+    per_product = forecast.groupBy("product_id", "name", "current_stock", "low_stock_threshold").agg(
+        F.round(F.sum("forecast_units"), 3).alias("forecast_units"),
+        F.min(F.when(F.col("projected_stock") <= 0, F.col("forecast_date"))).alias("stockout_date"))
+    return per_product.select(
+        "product_id", "name", "current_stock", "low_stock_threshold", "forecast_units",
+        F.greatest(F.ceil(threshold_gap), F.lit(0)).cast("bigint").alias("reorder_quantity"), "stockout_date")

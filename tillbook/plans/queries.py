@@ -364,6 +364,16 @@ def demand_forecast(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 # --- approximate summaries and sampling -------------------------------------
 
+def stock_reorder_plan(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, horizon_days: int = 14) -> DataFrame:
+    """What to reorder per product so the forecast horizon after ``as_of`` ends above its threshold."""
+    return forecast.reorder_plan(demand_forecast(spark, folder, as_of, horizon_days))
+
+
+def refunds_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund entries and amounts per month beside gross sales."""
+    return finance.refunds_by_month(read_table(spark, folder, "takings"))
+
+
 def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct products sold per month."""
     return approx.approx_distinct_products_by_month(read_table(spark, folder, "takings"))
