@@ -340,8 +340,8 @@ def dashboard_report(spark: SparkSession, folder: str, grain: str = DEFAULT_GRAI
     period = resolve_period(grain, key)
     products, inventory, takings, expenses = _tables(spark, folder, "products", "inventory", "takings", "expenses")
     report = dashboard.dashboard_report(products, inventory, takings, expenses, period)
-    write_json(report, out or f"{new_run_dir(spark, 'dashboard_report')}/report.json", single_file=True)
-    return report
+    path = write_json(report, out or f"{new_run_dir(spark, 'dashboard_report')}/report.json", single_file=True)
+    return spark.read.schema(report.schema).json(path)
 
 
 def dashboard_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,8 +416,10 @@ def expense_category_model(spark: SparkSession, folder: str, model_dir: str | No
 
 def ledger_guard_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Replay the movement ledger under the no-overdraw rule; list refused OUTs, write closing balances."""
-    replayed = guard.replay_ledger(read_table(spark, folder, "inventory"))
     target = out or new_run_dir(spark, "ledger_guard_audit")
+    # The replay is the expensive step: run it once into a table, then derive both outputs.
+    write_table(guard.replay_ledger(read_table(spark, folder, "inventory")), f"{target}/replay")
+    replayed = spark.read.parquet(f"{target}/replay")
     write_table(guard.closing_balances(replayed), f"{target}/closing_balances")
     return guard.refused_withdrawals(replayed)
 
