@@ -41,6 +41,10 @@ def test_aggregates_are_partial_before_the_shuffle(spark):
     assert "partial_sum" in text
 
 
-def test_guard_is_the_python_step_of_the_audit(spark):
-    text = plan(q.ledger_guard_audit(spark, str(SMALL)))
-    assert "MapInPandas" in text
+def test_guard_is_one_python_pass_without_a_join_back(spark):
+    from tillbook.operators import guard
+    from tillbook.sources.tables import read_table
+
+    text = plan(guard.replay_ledger(read_table(spark, str(SMALL), "inventory")))
+    assert text.count("MapInPandas") == 1 and "Join" not in text
+    assert text.count("Exchange") == 1
