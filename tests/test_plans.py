@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from conftest import SMALL
 from tillbook.plans import queries as q
@@ -46,5 +47,6 @@ def test_guard_is_one_python_pass_without_a_join_back(spark):
     from tillbook.sources.tables import read_table
 
     text = plan(guard.replay_ledger(read_table(spark, str(SMALL), "inventory")))
-    assert text.count("MapInPandas") == 1 and "Join" not in text
-    assert text.count("Exchange") == 1
+    nodes = re.findall(r"^\(\d+\) (\w+)", text, re.M)
+    assert nodes.count("MapInPandas") == 1 and nodes.count("Exchange") == 1
+    assert not any("Join" in n for n in nodes)
