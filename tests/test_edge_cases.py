@@ -330,3 +330,21 @@ def test_references_split_into_ok_and_orphans(spark):
     t = R.takings(spark, [(1, None, 1, 10, None, None, D(2026, 1, 1)), (2, 9, 1, 10, None, None, D(2026, 1, 1))])
     ok, orphans = ingest.check_references(t, p, nullable=True)
     assert [r["id"] for r in ok.collect()] == [1] and [r["id"] for r in orphans.collect()] == [2]
+
+
+def test_single_figures_agree_with_the_summary(spark):
+    p, t, e = _profit_case(spark)
+    assert _one(finance.revenue(t, JUNE))["revenue"] == Decimal("170.00")
+    assert _one(finance.expense_total(e, JUNE))["expenses"] == Decimal("20.00")
+    assert _one(finance.cogs(t, p, JUNE))["cogs"] == Decimal("30.00")
+    assert _one(finance.cogs(t, p, resolve_period("yearly", "2020")))["cogs"] == Decimal("0.00")
+
+
+def test_trend_captions_name_weekdays_months_and_years(spark):
+    t, e = R.takings(spark, []), R.expenses(spark, [])
+    days = [r["caption"] for r in trend.trend_with_captions(t, e, resolve_period("daily", "2026-06-30")).collect()]
+    assert days == ["พ.", "พฤ.", "ศ.", "ส.", "อา.", "จ.", "อ."]
+    months = [r["caption"] for r in trend.trend_with_captions(t, e, resolve_period("monthly", "2026-01")).collect()]
+    assert months == ["ก.ค.", "ส.ค.", "ก.ย.", "ต.ค.", "พ.ย.", "ธ.ค.", "ม.ค."]
+    years = [r["caption"] for r in trend.trend_with_captions(t, e, resolve_period("yearly", "2026")).collect()]
+    assert years == [str(y) for y in range(2020, 2027)]

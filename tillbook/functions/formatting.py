@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.vocabulary import BUDDHIST_ERA_OFFSET, THAI_SHORT_MONTHS
+from tillbook.vocabulary import BUDDHIST_ERA_OFFSET, THAI_SHORT_MONTHS, THAI_SHORT_WEEKDAYS
 
 #: Comma thousands groups, at most two decimals, no trailing zeros or bare point.
 BAHT_PATTERN = "#,##0.##"
@@ -37,3 +37,14 @@ def signed_quantity(type_col: Column | str, quantity: Column | str) -> Column:
     """'+' for an IN movement and '-' otherwise, then the quantity (OUT 3 -> -3)."""
     sign = F.when(_col(type_col) == F.lit("IN"), F.lit("+")).otherwise(F.lit("-"))
     return F.concat(sign, _col(quantity).cast("string"))
+
+
+def chart_label(period_start: Column | str, grain: str) -> Column:
+    """The caption of a trend point: the year, the Thai short month, or the Thai short weekday of a day."""
+    d = _col(period_start)
+    if grain == "yearly":
+        return F.date_format(d, "yyyy")
+    if grain == "monthly":
+        return F.element_at(F.array(*[F.lit(m) for m in THAI_SHORT_MONTHS]), F.month(d))
+    # dayofweek counts Sunday as 1.
+    return F.element_at(F.array(*[F.lit(w) for w in THAI_SHORT_WEEKDAYS]), F.dayofweek(d))

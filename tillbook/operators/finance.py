@@ -59,6 +59,22 @@ def profit_summary(takings: DataFrame, expenses: DataFrame, products: DataFrame,
                                         "revenue", "cogs", "expenses", "net_profit")
 
 
+def revenue(takings: DataFrame, period: Period) -> DataFrame:
+    """One row: the period's revenue, with or without product (0 when none)."""
+    return takings.where(in_period("date", period)).agg(money(F.sum("total_price")).alias("revenue"))
+
+
+def expense_total(expenses: DataFrame, period: Period) -> DataFrame:
+    """One row: the period's expenses, never including the cost of goods (0 when none)."""
+    return expenses.where(in_period("date", period)).agg(money(F.sum("amount")).alias("expenses"))
+
+
+def cogs(takings: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+    """One row: the period's cost of goods at current cost over takings of known products (0 when none)."""
+    row = _revenue_and_cogs(takings.where(in_period("date", period)), products, [])
+    return row.select(money("cogs").alias("cogs"))
+
+
 def profit_by_period(takings: DataFrame, expenses: DataFrame, products: DataFrame, grain: str) -> DataFrame:
     """One row per period of ``grain`` with any taking or expense: period_start and the four figures.
 

@@ -114,13 +114,18 @@ def first_negative_stock(inventory: DataFrame) -> DataFrame:
 
 
 def sales_vs_movements_by_month(takings: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Units sold beside units booked OUT per product and month (catalogue not required)."""
+    """Units sold beside units booked OUT per product and month (catalogue not required).
+
+    Both sides are projected to ``product_id, month_start, sold, out`` and
+    reduced by one aggregate, instead of joining two aggregates.
+    """
     month = F.trunc("date", "month").alias("month_start")
-    sold = (takings.where(F.col("product_id").isNotNull()).groupBy("product_id", month)
-                   .agg(F.sum("quantity").alias("units_sold")))
-    out = (inventory.where(F.col("type") == F.lit("OUT")).groupBy("product_id", month)
-                    .agg(F.sum("quantity").alias("units_out")))
-    both = sold.join(out, ["product_id", "month_start"], "full")
+    sold = (takings.where(F.col("product_id").isNotNull())
+                   .select("product_id", month, F.col("quantity").alias("sold"), F.lit(None).cast("int").alias("out")))
+    out = (inventory.where(F.col("type") == F.lit("OUT"))
+                    .select("product_id", month, F.lit(None).cast("int").alias("sold"), F.col("quantity").alias("out")))
+    both = sold.unionByName(out).groupBy("product_id", "month_start").agg(
+        F.sum("sold").alias("units_sold"), F.sum("out").alias("units_out"))
     units_sold = F.coalesce("units_sold", F.lit(0)).cast("bigint")
     units_out = F.coalesce("units_out", F.lit(0)).cast("bigint")
     return both.select("product_id", "month_start", units_sold.alias("units_sold"), units_out.alias("units_out"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.formatting import chart_label
 from tillbook.functions.periods import Period, in_range, period_label, period_start, trend_periods
 from tillbook.operators.common import money
 
@@ -43,6 +44,14 @@ def period_totals(takings: DataFrame, expenses: DataFrame, period: Period, point
             .join(spend, "period_start", "left"))
 
 
+def trend_with_captions(takings: DataFrame, expenses: DataFrame, period: Period, points: int = 7) -> DataFrame:
+    """:func:`trend` plus ``caption``: the point's year, Thai short month or Thai short weekday, for charts."""
+    totals = period_totals(takings, expenses, period, points)
+    return (totals.orderBy("period_start")
+                  .select("label", chart_label("period_start", period.grain).alias("caption"),
+                          money("revenue").alias("revenue"), money("expenses").alias("expenses")))
+
+
 def trend(takings: DataFrame, expenses: DataFrame, period: Period, points: int = 7) -> DataFrame:
     """``label, revenue, expenses`` for the ``points`` periods ending with ``period``, ascending."""
     totals = period_totals(takings, expenses, period, points)

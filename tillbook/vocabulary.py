@@ -30,6 +30,9 @@ THAI_SHORT_MONTHS = (
     "ก.ค.", "ส.ค.", "ก.ย.", "ต.ค.", "พ.ย.", "ธ.ค.",
 )
 
+# Thai short weekday names, Sunday to Saturday.
+THAI_SHORT_WEEKDAYS = ("อา.", "จ.", "อ.", "พ.", "พฤ.", "ศ.", "ส.")
+
 #: Offset from the Common Era to the Buddhist Era used on Thai documents.
 BUDDHIST_ERA_OFFSET = 543
 
