@@ -90,3 +90,12 @@ def test_intake_rerun_with_the_same_state_applies_nothing_twice(spark, tmp_path)
     assert appended.count() == appended.select("id").distinct().count() == sum(1 for r in first if r[1] == "accepted")
     quarantined = spark.read.parquet(f"{state}/quarantine")
     assert quarantined.count() == sum(1 for r in first if r[1] == "rejected")
+
+
+def test_bounded_replay_window_gives_the_same_intake(spark, tmp_path):
+    files = _split("expense_requests", tmp_path, 3)
+    source = tmp_path / "arriving"
+    _stage(files, source, 3)
+    got = live.live_ingest_expenses(spark, str(SMALL), source=str(source), files_per_batch=1, replay_window="3650 days")
+    batch = q.ingest_expenses(spark, str(SMALL)).select("seq", "status", "description", "amount", "date")
+    assert spark_rows(got) == spark_rows(batch)

@@ -2,7 +2,9 @@
 
 Each job streams its input table's files from ``source`` (by default the
 table's file in ``folder``), runs until every available file is processed
-(``availableNow``), and returns the current result read from its sink.  Pass
+(``availableNow``), and returns the current result read from its sink.
+Intake jobs accept ``replay_window`` to bound their replay-dedupe state (see
+``live.drop_replays``).  Pass
 the same ``state_dir`` to resume a stopped job from its checkpoint: processed
 files are not read again and no row is counted twice.
 """
@@ -80,13 +82,14 @@ def live_expense_breakdown_by_month(spark: SparkSession, folder: str, state_dir:
 
 
 def live_ingest_sales(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, state_dir: str | None = None,
-                      source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                      source: str | None = None, files_per_batch: int | None = None,
+                      replay_window: str | None = None) -> DataFrame:
     """Validate streamed takings requests; append accepted ones, quarantine the rest."""
     paths = _paths(spark, "live_ingest_sales", state_dir)
     requests = _stream(spark, folder, "sale_requests", source, files_per_batch)
     products = read_table(spark, folder, "products")
     decided = live.sales_intake_stream(requests, products, dt.date.fromisoformat(today),
-                                       _max_id(spark, folder, "takings"))
+                                       _max_id(spark, folder, "takings"), replay_window)
     accepted = [F.col("new_id").alias("id"), "product_id", "quantity", "total_price", "payment_type", "sale_type", "date"]
     live.start_intake_stream(decided, paths, accepted, SALE_COLUMNS).awaitTermination()
     return live.intake_result(spark, paths, ["seq", "status", "product_id", "quantity", "total_price", "payment_type",
@@ -94,23 +97,26 @@ def live_ingest_sales(spark: SparkSession, folder: str, today: str = DEFAULT_TOD
 
 
 def live_ingest_expenses(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, state_dir: str | None = None,
-                         source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                         source: str | None = None, files_per_batch: int | None = None,
+                         replay_window: str | None = None) -> DataFrame:
     """Validate streamed expense requests; append accepted ones, quarantine the rest."""
     paths = _paths(spark, "live_ingest_expenses", state_dir)
     requests = _stream(spark, folder, "expense_requests", source, files_per_batch)
-    decided = live.expense_intake_stream(requests, dt.date.fromisoformat(today), _max_id(spark, folder, "expenses"))
+    decided = live.expense_intake_stream(requests, dt.date.fromisoformat(today), _max_id(spark, folder, "expenses"),
+                                         replay_window)
     accepted = [F.col("new_id").alias("id"), "description", "amount", "date"]
     live.start_intake_stream(decided, paths, accepted, EXPENSE_COLUMNS).awaitTermination()
     return live.intake_result(spark, paths, ["seq", "status", "description", "amount", "date"])
 
 
 def live_guard(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, state_dir: str | None = None,
-               source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+               source: str | None = None, files_per_batch: int | None = None,
+               replay_window: str | None = None) -> DataFrame:
     """Decide streamed movement requests under the no-overdraw rule, balances carried across batches."""
     paths = _paths(spark, "live_guard", state_dir)
     requests = _stream(spark, folder, "movement_requests", source, files_per_batch)
     products, inventory = read_table(spark, folder, "products"), read_table(spark, folder, "inventory")
-    decided = live.guard_stream(requests, products, inventory, dt.date.fromisoformat(today))
+    decided = live.guard_stream(requests, products, inventory, dt.date.fromisoformat(today), replay_window)
     id_base = _max_id(spark, folder, "inventory")
     decided = decided.withColumn("new_id", F.when(F.col("status") == F.lit("accepted"), F.lit(id_base) + F.col("seq")))
     accepted = [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"]

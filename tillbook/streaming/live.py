@@ -176,16 +176,33 @@ def _with_status(cleaned: DataFrame) -> DataFrame:
                               .otherwise(F.lit(ingest.REJECTED)))
 
 
-def sales_intake_stream(requests: DataFrame, products: DataFrame, today: dt.date, id_base: int) -> DataFrame:
+def drop_replays(requests: DataFrame, replay_window: str | None = None) -> DataFrame:
+    """Drop replayed copies (rows sharing ``seq``) across micro-batches.
+
+    Without ``replay_window`` every seq seen is remembered, so state grows with
+    the number of requests.  With a window such as ``"2 days"``, state is kept
+    only that long past the latest receipt time (copies share ``received_at``),
+    bounding it; a request received longer than the window before the newest
+    one seen is then treated as late and dropped, so the window must exceed
+    any delivery delay.
+    """
+    if replay_window is None:
+        return requests.dropDuplicates(["seq"])
+    return requests.withWatermark("received_at", replay_window).dropDuplicatesWithinWatermark(["seq"])
+
+
+def sales_intake_stream(requests: DataFrame, products: DataFrame, today: dt.date, id_base: int,
+                        replay_window: str | None = None) -> DataFrame:
     """Validated takings requests; replayed copies dropped across batches; new id = id_base + seq."""
-    unique = requests.dropDuplicates(["seq"])
+    unique = drop_replays(requests, replay_window)
     return (_with_status(ingest.clean_sales(unique, products, today))
             .withColumn("new_id", F.when(F.col("reason").isNull(), F.lit(id_base) + F.col("seq"))))
 
 
-def expense_intake_stream(requests: DataFrame, today: dt.date, id_base: int) -> DataFrame:
+def expense_intake_stream(requests: DataFrame, today: dt.date, id_base: int,
+                          replay_window: str | None = None) -> DataFrame:
     """Validated expense requests; replayed copies dropped across batches; new id = id_base + seq."""
-    unique = requests.dropDuplicates(["seq"])
+    unique = drop_replays(requests, replay_window)
     return (_with_status(ingest.clean_expenses(unique, today))
             .withColumn("new_id", F.when(F.col("reason").isNull(), F.lit(id_base) + F.col("seq"))))
 
@@ -242,7 +259,8 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     })
 
 
-def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, today: dt.date) -> DataFrame:
+def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, today: dt.date,
+                 replay_window: str | None = None) -> DataFrame:
     """Cleaned movement requests decided by the no-overdraw rule, balances carried across micro-batches.
 
     Replayed copies are dropped across batches first (state keyed by seq), so
@@ -250,7 +268,7 @@ def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame,
     micro-batch, then by seq within a batch.
     """
     ensure_importable(requests.sparkSession)
-    cleaned = ingest.clean_movements(requests.dropDuplicates(["seq"]), products, today)
+    cleaned = ingest.clean_movements(drop_replays(requests, replay_window), products, today)
     opening = (inventory.groupBy("product_id").agg(F.sum(signed_quantity()).cast("bigint").alias("opening")))
     with_opening = cleaned.join(opening, "product_id", "left")
     return with_opening.groupBy("product_id").applyInPandasWithState(
