@@ -99,3 +99,15 @@ def test_bounded_replay_window_gives_the_same_intake(spark, tmp_path):
     got = live.live_ingest_expenses(spark, str(SMALL), source=str(source), files_per_batch=1, replay_window="3650 days")
     batch = q.ingest_expenses(spark, str(SMALL)).select("seq", "status", "description", "amount", "date")
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_posting_takings_to_stock_appends_new_ids_only_when_asked(spark, tmp_path):
+    target = str(tmp_path / "inventory_appends")
+    q.append_posted_movements(spark, str(SMALL), target)
+    appended = spark.read.parquet(target)
+    posted = q.post_sales_to_stock(spark, str(SMALL))
+    stored = spark.read.parquet(str(SMALL / "inventory.parquet"))
+    assert appended.count() == posted.count()
+    assert appended.select("id").distinct().count() == appended.count()
+    assert appended.agg({"id": "min"}).first()[0] == stored.agg({"id": "max"}).first()[0] + 1
+    assert set(appended.columns) == set(stored.columns)
