@@ -31,11 +31,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` as a view under its name."""
+    """A DuckDB connection with every table of ``folder`` (a file or a folder of parts) as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in sorted(folder.glob("*.parquet")):
-        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
+        source = f"{f}/*.parquet" if f.is_dir() else str(f)
+        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 

@@ -348,3 +348,38 @@ def test_trend_captions_name_weekdays_months_and_years(spark):
     assert months == ["ก.ค.", "ส.ค.", "ก.ย.", "ต.ค.", "พ.ย.", "ธ.ค.", "ม.ค."]
     years = [r["caption"] for r in trend.trend_with_captions(t, e, resolve_period("yearly", "2026")).collect()]
     assert years == [str(y) for y in range(2020, 2027)]
+
+
+def test_integrity_check_flags_each_rule(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tillbook.operators import audits
+    from tillbook.schema import EXPENSES, INVENTORY, PRODUCTS, TAKINGS
+
+    def loose(schema):
+        return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+    PRODUCTS, INVENTORY, TAKINGS, EXPENSES = (loose(x) for x in (PRODUCTS, INVENTORY, TAKINGS, EXPENSES))
+    # Made-up rows that break one declared rule each.
+    long_name = "x" * 256
+    p = spark.createDataFrame([(1, "bun", "bakery", R.money(1), R.money(2), 10),
+                               (1, "bun again", "bakery", R.money(1), R.money(2), 10),
+                               (2, long_name, "bakery", R.money(1), R.money(2), 10),
+                               (3, None, "bakery", R.money(1), R.money(2), 10)], PRODUCTS)
+    inv = spark.createDataFrame([(10, 1, "in", 5, None, D(2026, 1, 1)), (11, 99, "OUT", 1, "", D(2026, 1, 1)),
+                                 (12, 1, "IN", 1, None, D(2026, 1, 1))], INVENTORY)
+    t = spark.createDataFrame([(20, None, 1, R.money(5), "p" * 51, None, D(2026, 1, 1)),
+                               (21, 98, 1, R.money(5), None, None, D(2026, 1, 1)),
+                               (22, 1, 1, None, None, None, D(2026, 1, 1))], TAKINGS)
+    e = spark.createDataFrame([(30, "water", R.money(1), None)], EXPENSES)
+    got = {tuple(r) for r in audits.ledger_integrity_check(
+        {"products": p, "inventory": inv, "takings": t, "expenses": e}).collect()}
+    assert got == {("products", 1, "duplicate_id"), ("products", 2, "too_long"), ("products", 3, "missing_value"),
+                   ("inventory", 10, "bad_type"), ("inventory", 11, "unknown_product"),
+                   ("takings", 20, "too_long"), ("takings", 21, "unknown_product"), ("takings", 22, "missing_value"),
+                   ("expenses", 30, "missing_value")}
+    from conftest import duck
+
+    for name, df in {"products": p, "inventory": inv, "takings": t, "expenses": e}.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {tuple(r) for r in duck(tmp_path).execute(audits.LEDGER_INTEGRITY_CHECK_SQL).fetchall()} == got
