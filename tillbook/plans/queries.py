@@ -4,9 +4,9 @@ Every function takes ``(spark, folder, ...)``; the remaining parameters have
 defaults so a job can be started with the folder alone.  Reporting defaults
 name a fixed period so repeated runs are reproducible; pass ``grain``/``key``
 (or ``today``/``as_of``) for another one.  Jobs with side outputs (new table
-versions, quarantines, statements, models) write them below a fresh folder
-under ``spark.checkpoint.dir`` (see :mod:`tillbook.session`) and record where
-in the returned DataFrame's session-independent result paths.
+versions, quarantines, statements, models) write them below the folder given
+as ``out``, ``state_dir`` or ``model_dir``, or else below a fresh folder under
+``spark.checkpoint.dir`` (see :mod:`tillbook.session`).
 """
 
 from __future__ import annotations
