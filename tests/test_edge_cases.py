@@ -383,3 +383,22 @@ def test_integrity_check_flags_each_rule(spark, tmp_path):
     for name, df in {"products": p, "inventory": inv, "takings": t, "expenses": e}.items():
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert {tuple(r) for r in duck(tmp_path).execute(audits.LEDGER_INTEGRITY_CHECK_SQL).fetchall()} == got
+
+
+def test_row_validation_splits_ok_and_rejected_with_reasons(spark):
+    from pyspark.sql import types as T
+
+    from tillbook.operators import audits
+    from tillbook.schema import INVENTORY
+
+    loose = T.StructType([T.StructField(f.name, f.dataType, True) for f in INVENTORY.fields])
+    # Made-up movement rows, most of them broken on purpose.
+    rows = spark.createDataFrame([(1, 1, "IN", 5, None, D(2026, 1, 1)), (2, 1, "in", 5, None, D(2026, 1, 1)),
+                                  (3, None, "OUT", 1, "", D(2026, 1, 1)), (4, 1, "OUT", 1, "", D(2026, 1, 1)),
+                                  (4, 1, "OUT", 2, "", D(2026, 1, 1)), (5, 1, "X" * 11, 1, "", None)], loose)
+    ok, rejected = audits.validate_rows(rows, "inventory")
+    assert [r["id"] for r in ok.collect()] == [1]
+    why = sorted((r["id"], r["reason"]) for r in rejected.collect())
+    assert why == [(2, "type is not IN or OUT"), (3, "product_id is missing"), (4, "id is repeated"),
+                   (4, "id is repeated"),
+                   (5, "date is missing; type is not IN or OUT; type is longer than 10 characters")]

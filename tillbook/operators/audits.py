@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.parsing import MONEY_LIMIT, reasons
 from tillbook.functions.text import normalized_form
 from tillbook.operators.common import money
 from tillbook.operators.sequence import with_previous
@@ -186,3 +187,29 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'takings', id, 'too_long' FROM takings WHERE length(payment_type) > 50 OR length(sale_type) > 50
 ) v
 """
+
+
+def validate_rows(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows meant for a stored table into ``(ok, rejected)``; rejected rows carry ``reason``.
+
+    Checks: required columns present, movement type IN or OUT, declared string
+    lengths, money within DECIMAL(10,2), and ids not repeated within ``rows``.
+    Repeated ids are found by an aggregate, then joined back as a small set.
+    """
+    schema = STORED_TABLES[table]
+    required = [c for c in schema.fieldNames() if c not in NULLABLE[table]]
+    checks = [(F.col(c).isNull(), f"{c} is missing") for c in required]
+    if table == "inventory":
+        checks.append((~F.col("type").isin(*MOVEMENT_TYPES), "type is not IN or OUT"))
+    checks += [(F.length(c) > F.lit(limit), f"{c} is longer than {limit} characters")
+               for c, limit in MAX_LENGTH[table].items()]
+    money_columns = [f.name for f in schema.fields if f.dataType.simpleString() == "decimal(10,2)"]
+    checks += [(F.abs(F.col(c)) >= F.lit(MONEY_LIMIT), f"{c} is out of range") for c in money_columns]
+    repeated = (rows.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
+                    .select("id", F.lit(True).alias("_repeated")))
+    tagged = rows.join(repeated, "id", "left")
+    checks.append((F.coalesce(F.col("_repeated"), F.lit(False)), "id is repeated"))
+    judged = tagged.withColumn("reason", reasons(*checks)).drop("_repeated")
+    columns = rows.columns
+    return (judged.where(F.col("reason").isNull()).select(*columns),
+            judged.where(F.col("reason").isNotNull()).select(*columns, "reason"))
