@@ -57,3 +57,19 @@ def test_date_partitioned_layout_prunes_periods(spark, tmp_path):
         pruned.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(date" in out.getvalue()
     assert spark_rows(pruned) == spark_rows(finance.profit_summary(takings, expenses, products, period))
+
+
+def test_command_line_runs_a_job_with_typed_parameters(spark, tmp_path):
+    import pytest
+
+    from tillbook.__main__ import find_job, job_arguments, main
+    from tillbook.plans import queries as q
+
+    out = str(tmp_path / "summary")
+    assert main(["profit_summary", str(SMALL), "--set", "grain=daily", "--set", "key=2026-06-28", "--out", out]) == 0
+    expected = q.profit_summary(spark, str(SMALL), "daily", "2026-06-28")
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+    assert job_arguments(find_job("recent_sales"), ["n=5"]) == {"n": 5}
+    assert find_job("no_such_job") is None and find_job("read_table") is None
+    with pytest.raises(SystemExit):
+        job_arguments(find_job("recent_sales"), ["rows=5"])
