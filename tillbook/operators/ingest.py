@@ -46,16 +46,16 @@ def _status(reason: str = "reason") -> Column:
     return F.when(F.col(reason).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
 
 
-def _money_checks(raw: str, parsed: Column) -> tuple[Column, list[tuple[Column, str]]]:
+def _money_checks(raw: str, label: str) -> tuple[Column, list[tuple[Column, str]]]:
     """Parsed money (NULL when not a plain number or out of range) and its failed-check messages."""
     d = decimal_text(raw, 2)
     out_of_range = d.isNotNull() & (F.abs(d) >= F.lit(MONEY_LIMIT))
     value = F.when(~out_of_range, d.cast("decimal(10,2)"))
     checks = [
-        (F.col(raw).isNull() | is_blank(raw), f"{parsed} is missing"),
-        (~is_blank(raw) & d.isNull(), f"{parsed} is not a plain decimal number"),
-        (out_of_range, f"{parsed} is out of range"),
-        (d == F.lit(0), f"{parsed} is zero"),
+        (F.col(raw).isNull() | is_blank(raw), f"{label} is missing"),
+        (~is_blank(raw) & d.isNull(), f"{label} is not a plain decimal number"),
+        (out_of_range, f"{label} is out of range"),
+        (d == F.lit(0), f"{label} is zero"),
     ]
     return value, checks
 
