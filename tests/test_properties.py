@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -59,3 +60,30 @@ def test_bucketed_row_numbers_equal_a_global_sort(spark, keys, per_bucket):
     df = spark.createDataFrame(keys, "t bigint, seq bigint")
     got = {(r["t"], r["seq"]): r["n"] for r in with_row_numbers(df, ["t", "seq"], "n", 5, per_bucket).collect()}
     assert got == {k: 5 + i for i, k in enumerate(sorted(keys))}
+
+
+JVM_REPLAY_SQL = """
+SELECT product_id, r.id, r.available FROM (
+  SELECT product_id, explode(aggregate(
+           array_sort(collect_list(struct(id, type, CAST(quantity AS BIGINT) AS quantity))),
+           named_struct('bal', CAST(0 AS BIGINT), 'refused', CAST(array() AS ARRAY<STRUCT<id: BIGINT, available: BIGINT>>)),
+           (acc, m) -> CASE
+             WHEN m.type = 'IN' THEN named_struct('bal', acc.bal + m.quantity, 'refused', acc.refused)
+             WHEN m.type = 'OUT' AND m.quantity <= acc.bal THEN named_struct('bal', acc.bal - m.quantity, 'refused', acc.refused)
+             WHEN m.type = 'OUT' THEN named_struct('bal', acc.bal, 'refused',
+                  concat(acc.refused, array(named_struct('id', m.id, 'available', acc.bal))))
+             ELSE acc END).refused) AS r
+  FROM movements GROUP BY product_id)
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_guard_replay_equals_a_sql_fold(spark, folder):
+    from conftest import DATA_DIR
+    from tillbook.sources.tables import read_table
+
+    inventory = read_table(spark, str(DATA_DIR / folder), "inventory")
+    inventory.createOrReplaceTempView("movements")
+    expected = {(r["product_id"], r["id"], r["available"]) for r in spark.sql(JVM_REPLAY_SQL).collect()}
+    replayed = guard.refused_withdrawals(guard.replay_ledger(inventory))
+    assert {(r["product_id"], r["id"], r["available"]) for r in replayed.collect()} == expected
