@@ -378,7 +378,7 @@ def test_integrity_check_flags_each_rule(spark, tmp_path):
                    ("inventory", 10, "bad_type"), ("inventory", 11, "unknown_product"),
                    ("takings", 20, "too_long"), ("takings", 21, "unknown_product"), ("takings", 22, "missing_value"),
                    ("expenses", 30, "missing_value")}
-    from conftest import duck
+    from ledger_tables import duck
 
     for name, df in {"products": p, "inventory": inv, "takings": t, "expenses": e}.items():
         df.write.parquet(str(tmp_path / f"{name}.parquet"))

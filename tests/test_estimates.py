@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL, duck
+from ledger_tables import ODD, SMALL, duck
 from tillbook.operators import approx, classify, forecast
 from tillbook.plans import queries as q
 from tillbook.sources.tables import read_table
@@ -121,7 +121,8 @@ def test_reorder_plan_equals_a_plain_computation_over_the_forecast(spark):
     for pid, days in by_product.items():
         days.sort(key=lambda r: r["forecast_date"])
         total = sum(r["forecast_units"] for r in days)
-        need = max(0, math.ceil(round(total, 3) + days[0]["low_stock_threshold"] - days[0]["current_stock"]))
+        gap = round(total, 3) + days[0]["low_stock_threshold"] - days[0]["current_stock"]
+        need = 0 if gap < 0 else math.floor(gap) + 1
         stockout = next((r["forecast_date"] for r in days if r["projected_stock"] <= 0), None)
         got = plan[pid]
         assert got["forecast_units"] == pytest.approx(total, abs=1e-2)

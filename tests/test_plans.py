@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from conftest import SMALL
+from ledger_tables import SMALL
 from tillbook.plans import queries as q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

@@ -79,7 +79,7 @@ SELECT product_id, r.id, r.available FROM (
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_guard_replay_equals_a_sql_fold(spark, folder):
-    from conftest import DATA_DIR
+    from ledger_tables import DATA_DIR
     from tillbook.sources.tables import read_table
 
     inventory = read_table(spark, str(DATA_DIR / folder), "inventory")

@@ -6,7 +6,7 @@ from string import Template
 
 import pytest
 
-from conftest import ODD, SMALL, duck, spark_rows, sql_rows
+from ledger_tables import ODD, SMALL, duck, spark_rows, sql_rows
 from tillbook.functions.periods import resolve_period
 from tillbook.operators import audits, expenses, feeds, finance, guard, ingest, maintain, rankings, statements, stock, trend
 from tillbook.plans import dashboard

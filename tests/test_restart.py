@@ -8,7 +8,7 @@ import time
 
 import pyarrow.parquet as pq
 
-from conftest import SMALL, spark_rows
+from ledger_tables import SMALL, spark_rows
 from tillbook.plans import queries as q
 from tillbook.streaming import jobs as live
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import SMALL, spark_rows
+from ledger_tables import SMALL, spark_rows
 from tillbook.session import new_run_dir, work_root
 from tillbook.sources.sinks import write_csv, write_json
 from tillbook.sources.tables import load_ledger, read_table

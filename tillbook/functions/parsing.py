@@ -58,8 +58,9 @@ def blank_as_null(c: Column | str) -> Column:
 def decimal_text(c: Column | str, scale: int = 2) -> Column:
     """A plain signed decimal rounded half up to ``scale`` places, else NULL."""
     t = trimmed(c)
-    wide = t.try_cast(T.DecimalType(38, 10))
-    return F.when(t.rlike(PLAIN_DECIMAL), F.round(wide, scale).try_cast(T.DecimalType(38, scale)))
+    # Half-up rounding depends on one digit beyond the last that stays, so later ones are cut off.
+    cut = F.regexp_extract(t, rf"^[+-]?[0-9]*\.?[0-9]{{0,{scale + 1}}}", 0).try_cast(T.DecimalType(38, scale + 1))
+    return F.when(t.rlike(PLAIN_DECIMAL), F.round(cut, scale).try_cast(T.DecimalType(38, scale)))
 
 
 def money_text(c: Column | str) -> Column:
@@ -71,8 +72,8 @@ def money_text(c: Column | str) -> Column:
 def truncated_int_text(c: Column | str) -> Column:
     """A plain decimal truncated toward zero to an INT, else NULL."""
     t = trimmed(c)
-    wide = t.try_cast(T.DecimalType(38, 10))
-    return F.when(t.rlike(PLAIN_DECIMAL), wide.try_cast(T.IntegerType()))
+    whole = F.regexp_replace(t, r"^([+-]?)([0-9]*).*$", "$10$2")  # a 0 in front, as there may be no digit
+    return F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast(T.IntegerType()))
 
 
 def whole_number_text(c: Column | str) -> Column:

@@ -102,9 +102,7 @@ def ledger_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
             out.append(df.where(~F.col("type").isin(*MOVEMENT_TYPES))
                          .select(tag, "id", F.lit("bad_type").alias("rule")))
         if name in ("inventory", "takings"):
-            referenced = df.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-            unknown = referenced.join(known, "product_id", "left_anti")
-            out.append(df.join(unknown, "product_id", "left_semi")
+            out.append(df.where(F.col("product_id").isNotNull()).join(known, "product_id", "left_anti")
                          .select(tag, "id", F.lit("unknown_product").alias("rule")))
     return _union(out).distinct()
 

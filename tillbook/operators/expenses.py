@@ -22,23 +22,20 @@ def share_pct(amount: Column | str, total: Column | str) -> Column:
     return F.when(t <= F.lit(0), F.lit(0)).otherwise(pct).cast("int")
 
 
-def expense_share(breakdown: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each group's ``total``, ``labels`` and ``share_pct`` to a ``keys..., label, amount`` breakdown.
-
-    Totals are one row per group of ``keys``, joined back on those keys.
-    """
-    totals = breakdown.groupBy(*keys).agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("labels"))
-    joined = breakdown.join(totals, keys, "inner")
-    return joined.select(*keys, "label", money("amount").alias("amount"), money("total").alias("total"),
+def expense_share(breakdown: DataFrame) -> DataFrame:
+    """Add the overall ``total``, ``labels`` and each row's ``share_pct`` to a ``label, amount`` breakdown."""
+    totals = breakdown.agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("labels"))
+    joined = breakdown.join(F.broadcast(totals))  # one row
+    return joined.select("label", money("amount").alias("amount"), money("total").alias("total"),
                          "labels", share_pct("amount", "total").alias("share_pct"))
 
 
 def expense_breakdown(expenses: DataFrame, period: Period) -> DataFrame:
     """Per exact description of the period's expenses: amount, total, labels, share_pct."""
     by_label = (expenses.where(in_period("date", period))
-                        .groupBy(F.lit(period.start).alias("period_start"), F.col("description").alias("label"))
+                        .groupBy(F.col("description").alias("label"))
                         .agg(F.sum("amount").alias("amount")))
-    return expense_share(by_label, ["period_start"]).drop("period_start")
+    return expense_share(by_label)
 
 
 def expense_breakdown_by_period(expenses: DataFrame, grain: str, key_name: str = "month_start") -> DataFrame:

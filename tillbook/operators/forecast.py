@@ -69,4 +69,4 @@ def reorder_plan(forecast: DataFrame) -> DataFrame:
         F.min(F.when(F.col("projected_stock") <= 0, F.col("forecast_date"))).alias("stockout_date"))
     return per_product.select(
         "product_id", "name", "current_stock", "low_stock_threshold", "forecast_units",
-        F.greatest(F.ceil(threshold_gap), F.lit(0)).cast("bigint").alias("reorder_quantity"), "stockout_date")
+        F.when(threshold_gap < 0, 0).otherwise(F.floor(threshold_gap) + 1).cast("bigint").alias("reorder_quantity"), "stockout_date")

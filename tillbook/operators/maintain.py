@@ -50,15 +50,17 @@ def delete_products(products: DataFrame, inventory: DataFrame, takings: DataFram
 
     Returns ``(report, products, inventory, takings)``; the report has one row
     per distinct requested id with ``found`` and the rows removed from each
-    table.  Takings without a product are never removed.
+    table.  Ids that are not in the catalogue remove nothing, and takings
+    without a product are never removed.
     """
-    ids = deletions.select("product_id").distinct()
-    found = products.select(F.col("id").alias("product_id"), F.lit(True).alias("found"))
+    requested = deletions.select("product_id").distinct()
+    found = products.select(F.col("id").alias("product_id"), F.lit(True).alias("found")).distinct()
+    ids = requested.join(found, "product_id", "left_semi")
     moves = (inventory.join(ids, "product_id", "left_semi").groupBy("product_id")
                       .agg(F.count(F.lit(1)).alias("movements_removed")))
     sold = (takings.join(ids, "product_id", "left_semi").groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("takings_removed")))
-    report = (ids.join(found, "product_id", "left").join(moves, "product_id", "left").join(sold, "product_id", "left")
+    report = (requested.join(found, "product_id", "left").join(moves, "product_id", "left").join(sold, "product_id", "left")
                  .select("product_id", F.coalesce("found", F.lit(False)).alias("found"),
                          F.coalesce("movements_removed", F.lit(0)).cast("bigint").alias("movements_removed"),
                          F.coalesce("takings_removed", F.lit(0)).cast("bigint").alias("takings_removed")))
@@ -99,8 +101,10 @@ FROM (SELECT DISTINCT expense_id FROM expense_deletions) d
 DELETE_PRODUCTS_SQL = """
 SELECT d.product_id,
        EXISTS (SELECT 1 FROM products p WHERE p.id = d.product_id) AS found,
-       (SELECT count(*) FROM inventory i WHERE i.product_id = d.product_id) AS movements_removed,
-       (SELECT count(*) FROM takings t WHERE t.product_id = d.product_id) AS takings_removed
+       (SELECT count(*) FROM inventory i JOIN products p ON p.id = i.product_id
+        WHERE i.product_id = d.product_id) AS movements_removed,
+       (SELECT count(*) FROM takings t JOIN products p ON p.id = t.product_id
+        WHERE t.product_id = d.product_id) AS takings_removed
 FROM (SELECT DISTINCT product_id FROM product_deletions) d
 """
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +23,21 @@ _BUCKET = "_bucket"
 
 
 def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of ``order_col`` (monotone in it).
+    """Add ``_bucket``: ranges of ``order_col`` (monotone in it) with about as many rows each.
 
-    One small aggregate job reads the key's minimum, maximum and count.
+    The borders are approximate quantiles of the key, so outliers and gaps do
+    not crowd the rows into a few buckets.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
+    key = F.col(order_col).cast("double")
+    n = df.count()
+    buckets = max(math.ceil(n / rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism, 1)
+    shares = [i / buckets for i in range(1, buckets)]
+    borders = df.agg(F.percentile_approx(key, shares, 100 * buckets)).first()[0] if n and shares else []
+    splits = [-math.inf, *sorted(set(borders or [])), math.inf]
+    if len(splits) == 2:
         return df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(stats["n"] / rows_per_bucket), parallelism, 1)
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
-    return df.withColumn(_BUCKET, F.expr(f"({order_col} - {int(stats['lo'])}) div {width}"))
+    cut = Bucketizer(splits=splits, inputCol="_key", outputCol=_BUCKET, handleInvalid="keep")
+    return cut.transform(df.withColumn("_key", key)).drop("_key").withColumn(_BUCKET, F.col(_BUCKET).cast("bigint"))
 
 
 def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "prev",

@@ -325,8 +325,11 @@ def movement_statement_th(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_statement(spark: SparkSession, statement: DataFrame, job: str) -> DataFrame:
-    write_csv(statement, f"{new_run_dir(spark, job)}/statement.csv")
-    return statement
+    """Compute the statement once; the printable file and the result both come from what was written."""
+    target = new_run_dir(spark, job)
+    rows = spark.read.parquet(write_table(statement, f"{target}/rows"))
+    write_csv(rows, f"{target}/statement.csv")
+    return rows
 
 
 # --- reports ---------------------------------------------------------------

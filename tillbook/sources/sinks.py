@@ -43,7 +43,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value:
     """
     (df.write.mode(mode).option("header", "true").option("encoding", "UTF-8")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .option("nullValue", null_value).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+       .option("escape", '"').option("nullValue", null_value).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
        .csv(path))
     return path
 

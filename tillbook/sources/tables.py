@@ -36,6 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = (reader.option("header", "true").option("encoding", "UTF-8")
+                        .option("multiLine", "true").option("escape", '"')
                         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                         .option("nullValue", null_value))
     if fmt in ("csv", "json"):
@@ -43,9 +44,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.load(path or table_path(folder, name, fmt))
 
 
-def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a table from a database and cast it to its declared schema."""
-    raw = spark.read.jdbc(url, name, properties=properties or {})
+def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+              id_range: tuple[int, int] | None = None, connections: int = 1, key: str = "id") -> DataFrame:
+    """Read a table from a database and cast it to its declared schema.
+
+    With ``id_range`` (roughly the smallest and largest ``key``), the table is
+    read over ``connections`` connections, each one range of the key.
+    """
+    split = {"column": key, "lowerBound": id_range[0], "upperBound": id_range[1], "numPartitions": connections} if id_range else {}
+    raw = spark.read.jdbc(url, name, properties=properties or {}, **split)
     schema = SCHEMAS[name]
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -33,7 +33,8 @@ def _paths(spark: SparkSession, job: str, state_dir: str | None) -> live.StreamP
 def _stream(spark: SparkSession, folder: str, table: str, source: str | None, files_per_batch: int | None) -> DataFrame:
     if source:
         return live.read_stream(spark, source, table, files_per_batch)
-    return live.read_stream(spark, folder, table, files_per_batch, file_name=f"{table}.parquet")
+    # As a pattern, the path may name one file as well as a folder of part files.
+    return live.read_stream(spark, f"{folder.rstrip('/')}/{{{table}}}.parquet", table, files_per_batch)
 
 
 def _max_id(spark: SparkSession, folder: str, table: str) -> int:

@@ -16,7 +16,7 @@ the row names, not by arrival time.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -41,24 +41,31 @@ class StreamPaths:
     sink: str
 
 
-def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None,
-                file_name: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in folder ``location``.
+def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` in ``location``: a folder in which they arrive, or a pattern.
 
-    ``file_name`` restricts the stream to files with that name (a glob), for
-    folders holding several tables; ``files_per_batch`` caps a micro-batch.
+    ``files_per_batch`` caps a micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     return reader.load(location)
 
 
+def _nothing_yet(stream: DataFrame, writer: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Write an empty batch first, so results can be read even if no row ever arrives."""
+    writer(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    return writer
+
+
+def _mode(batch_id: int) -> str:
+    """A batch that runs again replaces its output; the empty one from the first start stays as it is."""
+    return "overwrite" if batch_id >= 0 else "ignore"
+
+
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode(_mode(batch_id)).parquet(f"{sink}/batch_id={batch_id}")
     return write
 
 
@@ -66,7 +73,7 @@ def start_update_stream(aggregated: DataFrame, paths: StreamPaths, available_now
     """Run an aggregating stream in update mode into the idempotent per-batch sink."""
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_batch_writer(paths.sink)))
+              .foreachBatch(_nothing_yet(aggregated, _batch_writer(paths.sink))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -153,11 +160,11 @@ def _intake_writer(sink: str, accepted_columns: list[str], decision_columns: lis
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.select(*decision_columns).write.mode("overwrite").parquet(f"{sink}/decisions/batch_id={batch_id}")
+            batch.select(*decision_columns).write.mode(_mode(batch_id)).parquet(f"{sink}/decisions/batch_id={batch_id}")
             (batch.where(F.col("status") == F.lit(ingest.ACCEPTED)).select(*accepted_columns)
-                  .write.mode("overwrite").parquet(f"{sink}/appended/batch_id={batch_id}"))
+                  .write.mode(_mode(batch_id)).parquet(f"{sink}/appended/batch_id={batch_id}"))
             (batch.where(F.col("status") == F.lit(ingest.REJECTED))
-                  .write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}"))
+                  .write.mode(_mode(batch_id)).parquet(f"{sink}/quarantine/batch_id={batch_id}"))
         finally:
             batch.unpersist()
     return write
@@ -166,7 +173,7 @@ def _intake_writer(sink: str, accepted_columns: list[str], decision_columns: lis
 def start_intake_stream(decided: DataFrame, paths: StreamPaths, accepted_columns: list[str],
                         decision_columns: list[str], available_now: bool = True) -> StreamingQuery:
     writer = (decided.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_intake_writer(paths.sink, accepted_columns, decision_columns)))
+              .foreachBatch(_nothing_yet(decided, _intake_writer(paths.sink, accepted_columns, decision_columns))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
