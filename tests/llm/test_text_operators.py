@@ -149,7 +149,7 @@ def test_token_counts_and_ids_equal_those_of_whole_texts(spark):
     from tokenizers import Tokenizer
 
     r = random.Random(3)
-    bits = [" ", "  ", "\n", "\t", "a", "Bé", ".", "1", "'s", " the", "\r", "語", " ", " ", "<|endoftext|>", "▁"]
+    bits = [" ", "  ", "\n", "\t", "a", "B\u00e9", ".", "1", "'s", " the", "\r", "\u8a9e", "\u00a0", "\u2003", "<|endoftext|>", "\u2581"]
     texts = [(i, "".join(r.choice(bits) for _ in range(r.randint(0, 40)))) for i in range(400)] + [(900, None)]
     pieces = SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
     counted = token_counts.token_counts(table(spark, texts), f"{TOKENIZERS}/piece_bpe_32k.model", limit=20).collect()

@@ -181,7 +181,7 @@ def _byte_encoder(path: str) -> tuple[Callable[[list[str]], list[list[int]]], Me
 
 
 #: First bytes of white space beyond ASCII, and what opens a special token.
-_ODD_MARKS = tuple(x.encode() for x in "\u0085   　") + (b"\xe2\x80", b"<|")
+_ODD_MARKS = tuple(x.encode() for x in "\u0085\u00a0\u1680\u2028\u2029\u202f\u205f\u3000") + (b"\xe2\x80", b"<|")
 
 
 def byte_tokens(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray]]:
