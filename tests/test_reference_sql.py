@@ -12,6 +12,7 @@ from tillbook.operators import audits, expenses, feeds, finance, guard, ingest,
 from tillbook.plans import dashboard
 from tillbook.plans import queries as q
 from tillbook.streaming import jobs as live
+from tillbook.vocabulary import PAYMENT_TYPES
 
 MONTH = "CAST(date_trunc('month', date) AS DATE)"
 
@@ -47,6 +48,8 @@ CASES = {
     "product_margin_by_month": (q.product_margin_by_month, finance.PRODUCT_MARGIN_BY_MONTH_SQL),
     "costed_sales": (q.costed_sales, finance.COSTED_SALES_SQL),
     "off_price_takings": (q.off_price_takings, finance.OFF_PRICE_TAKINGS_SQL),
+    "cash_position_by_day": (q.cash_position_by_day, Template(finance.CASH_POSITION_BY_DAY_SQL).substitute(
+        cash=PAYMENT_TYPES[0], transfer=PAYMENT_TYPES[1])),
     "refunds_by_month": (q.refunds_by_month, finance.REFUNDS_BY_MONTH_SQL),
     "best_seller": (q.best_seller, _period(rankings.BEST_SELLER_SQL)),
     "best_seller_by_month": (q.best_seller_by_month, rankings.BEST_SELLER_BY_MONTH_SQL),

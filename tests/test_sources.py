@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
+from decimal import Decimal
+from pathlib import Path
+
 from ledger_tables import SMALL, spark_rows
+
+from tillbook.schema import SCHEMAS
 from tillbook.session import new_run_dir, work_root
 from tillbook.sources.sinks import write_csv, write_json
 from tillbook.sources.tables import load_ledger, read_table
@@ -73,3 +80,12 @@ def test_command_line_runs_a_job_with_typed_parameters(spark, tmp_path):
     assert find_job("no_such_job") is None and find_job("read_table") is None
     with pytest.raises(SystemExit):
         job_arguments(find_job("recent_sales"), ["rows=5"])
+
+
+def test_csv_keeps_quotes_backslashes_and_line_breaks(spark, tmp_path):
+    texts = ['says "hi"', "back\\slash", "two\nlines, one comma", '\\"', " spaced "]
+    made = [(i, t, Decimal("1.00"), dt.date(2026, 1, 1)) for i, t in enumerate(texts)]
+    path = write_csv(spark.createDataFrame(made, SCHEMAS["expenses"]), str(tmp_path / "expenses.csv"))
+    assert sorted(tuple(r) for r in read_table(spark, str(tmp_path), "expenses", "csv").collect()) == made
+    written = [r for f in Path(path).glob("*.csv") for r in csv.reader(f.open(encoding="utf-8", newline=""))]
+    assert sorted(r[1] for r in written if r[1] != "description") == sorted(texts)

@@ -36,26 +36,37 @@ def _ranked(top: DataFrame) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("id"))).cast("int"))
 
 
+def _newest(df: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """Rows of ``df`` from the n-th highest id of ``keys`` on.
+
+    Only the key columns are read to find that id; the comparison with it
+    reaches the scan, which then skips all older row groups.
+    """
+    lowest = keys.select("id").orderBy(F.desc("id")).limit(n).agg(F.min("id")).first()[0]
+    return df.where(F.col("id") >= F.lit(lowest)) if lowest is not None else df.limit(0)
+
+
 def recent_movements(inventory: DataFrame, products: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The n highest-id movements of existing products, with name and category; rank 1 is the newest.
 
     The limit follows the join, because the join can drop rows.
     """
-    top = movement_log(inventory, products).orderBy(F.desc("id")).limit(n)
+    known = inventory.select("id", "product_id").join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    top = movement_log(_newest(inventory, known, n), products).orderBy(F.desc("id")).limit(n)
     return _ranked(top).select("rank", "id", "product_id", "type", "quantity", "note", "date",
                                "product_name", "category")
 
 
 def recent_sales(takings: DataFrame, products: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The n highest-id takings with product name or '-'; the limit runs before the lookup join."""
-    top = takings.orderBy(F.desc("id")).limit(n)
+    top = _newest(takings, takings, n).orderBy(F.desc("id")).limit(n)
     return _ranked(sales_log(top, products)).select(
         "rank", "id", "product_id", "quantity", "total_price", "payment_type", "sale_type", "date", "product_name")
 
 
 def recent_expenses(expenses: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The n highest-id expenses; rank 1 is the newest."""
-    return _ranked(expenses.orderBy(F.desc("id")).limit(n)).select("rank", "id", "description", "amount", "date")
+    return _ranked(_newest(expenses, expenses, n).orderBy(F.desc("id")).limit(n)).select("rank", "id", "description", "amount", "date")
 
 
 MOVEMENT_LOG_SQL = """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import Period, in_period, period_start
 from tillbook.operators.common import count_of, money, product_costs
+from tillbook.vocabulary import PAYMENT_TYPES
 
 
 def _revenue_and_cogs(takings: DataFrame, products: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,6 +106,47 @@ def ytd_profit_by_month(takings: DataFrame, expenses: DataFrame, products: DataF
     return monthly.withColumn("ytd_net_profit", F.sum("net_profit").over(ytd).cast("decimal(38,2)"))
 
 
+def cash_position_by_day(takings: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Takings by payment type and expenses per day, with running balances for reconciling the till.
+
+    Expenses are paid in cash.  ``cash_balance`` is cash takings minus expenses up to and including the day,
+    ``total_balance`` counts every payment type.  The running sums see one row per day, never the ledger's rows.
+    """
+    cash, transfer = PAYMENT_TYPES
+    kind, price = F.col("payment_type"), F.col("total_price")
+    none = F.lit(0).cast("decimal(10,2)")
+    other = kind.isNull() | ~kind.isin(cash, transfer)
+    paid = takings.select(F.col("date").alias("day"), F.when(kind == cash, price).otherwise(none).alias("cash_in"),
+                          F.when(kind == transfer, price).otherwise(none).alias("transfer_in"),
+                          F.when(other, price).otherwise(none).alias("other_in"), none.alias("expenses"))
+    spent = expenses.select(F.col("date").alias("day"), none.alias("cash_in"), none.alias("transfer_in"),
+                            none.alias("other_in"), F.col("amount").alias("expenses"))
+    parts = ["cash_in", "transfer_in", "other_in", "expenses"]
+    days = paid.unionByName(spent).groupBy("day").agg(*[F.sum(c).alias(c) for c in parts])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    cash_left = F.col("cash_in") - F.col("expenses")
+    return days.select("day", *[money(c).alias(c) for c in parts],
+                       F.sum(cash_left).over(so_far).cast("decimal(38,2)").alias("cash_balance"),
+                       F.sum(cash_left + F.col("transfer_in") + F.col("other_in")).over(so_far)
+                       .cast("decimal(38,2)").alias("total_balance"))
+
+
+#: ``$cash`` and ``$transfer`` are the stored payment types.
+CASH_POSITION_BY_DAY_SQL = """
+WITH moves AS (
+    SELECT date AS day, total_price * CAST(payment_type IS NOT DISTINCT FROM '$cash' AS INTEGER) AS cash_in,
+           total_price * CAST(payment_type IS NOT DISTINCT FROM '$transfer' AS INTEGER) AS transfer_in,
+           total_price AS total_in, 0 AS expenses FROM takings
+    UNION ALL SELECT date, 0, 0, 0, amount FROM expenses),
+days AS (SELECT day, sum(cash_in) AS c, sum(transfer_in) AS t, sum(total_in) AS a, sum(expenses) AS e FROM moves GROUP BY day)
+SELECT day, CAST(c AS DECIMAL(38,2)) AS cash_in, CAST(t AS DECIMAL(38,2)) AS transfer_in,
+       CAST(a - c - t AS DECIMAL(38,2)) AS other_in, CAST(e AS DECIMAL(38,2)) AS expenses,
+       CAST(sum(c - e) OVER (ORDER BY day) AS DECIMAL(38,2)) AS cash_balance,
+       CAST(sum(a - e) OVER (ORDER BY day) AS DECIMAL(38,2)) AS total_balance
+FROM days
+"""
+
+
 def revenue_by_month(takings: DataFrame) -> DataFrame:
     return (takings.groupBy(period_start("date", "monthly").alias("month_start"))
                    .agg(F.sum("total_price").alias("revenue")))

@@ -372,6 +372,11 @@ def stock_reorder_plan(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
     return forecast.reorder_plan(demand_forecast(spark, folder, as_of, horizon_days))
 
 
+def cash_position_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Running cash per day from takings by payment type minus expenses."""
+    return finance.cash_position_by_day(*_tables(spark, folder, "takings", "expenses"))
+
+
 def refunds_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Refund entries and amounts per month beside gross sales."""
     return finance.refunds_by_month(read_table(spark, folder, "takings"))
