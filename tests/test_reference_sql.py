@@ -8,8 +8,9 @@ import pytest
 
 from ledger_tables import ODD, SMALL, duck, spark_rows, sql_rows
 from tillbook.functions.periods import resolve_period
-from tillbook.operators import audits, expenses, feeds, finance, guard, ingest, maintain, rankings, statements, stock, trend
-from tillbook.plans import dashboard
+from tillbook.operators import (audits, expenses, feeds, finance, guard, history, ingest, maintain, rankings, statements, stock,
+                                trend, validate)
+from tillbook.plans import closing, dashboard
 from tillbook.plans import queries as q
 from tillbook.streaming import jobs as live
 from tillbook.vocabulary import PAYMENT_TYPES
@@ -95,6 +96,13 @@ CASES = {
     "delete_products": (q.delete_products, maintain.DELETE_PRODUCTS_SQL),
     "delete_expenses": (q.delete_expenses, maintain.DELETE_EXPENSES_SQL),
     "post_sales_to_stock": (q.post_sales_to_stock, maintain.POST_SALES_TO_STOCK_SQL),
+    "profit_at_past_cost_by_month": (q.profit_at_past_cost_by_month, history.PROFIT_AT_PAST_COST_SQL),
+    "repair_ledger": (q.repair_ledger, history.REPAIR_LEDGER_SQL),
+    "stock_on_hand_by_lot": (q.stock_on_hand_by_lot, Template(stock.STOCK_ON_HAND_BY_LOT_SQL).substitute(as_of=q.DEFAULT_AS_OF)),
+    "validate_requests": (q.validate_requests, validate.VALIDATE_REQUESTS_SQL),
+    "close_books": (q.close_books, Template(closing.CLOSE_BOOKS_SQL).substitute(today=q.DEFAULT_AS_OF)),
+    "ingest_product_changes_live": (live.ingest_product_changes_live, maintain.PRODUCT_CHANGE_DECISIONS_SQL),
+    "ingest_product_deletions_live": (live.ingest_product_deletions_live, maintain.DELETE_PRODUCTS_SQL),
     "live_stock": (live.live_stock, "SELECT id, name, low_stock_threshold, current_stock, status FROM ("
                    + stock.CATALOG_WITH_STOCK_SQL + ") s"),
     "live_profit_by_day": (live.live_profit_by_day, Template(finance.PROFIT_BY_PERIOD_SQL).substitute(period="date", key="day")),

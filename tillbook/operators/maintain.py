@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import is_blank
-from tillbook.operators.ingest import assign_ids
+from tillbook.operators.ingest import _blank_sql, _decimal_sql, _id_sql, _trim_sql, _truncated_int_sql, assign_ids
 from tillbook.schema import PRODUCTS
 
 _ATTRIBUTES = ["name", "category", "cost_price", "selling_price", "low_stock_threshold"]
 
 
-def apply_product_changes(products: DataFrame, cleaned: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def apply_product_changes(products: DataFrame, cleaned: DataFrame,
+                          used_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply parsed catalogue edits (see ``ingest.clean_product_changes``).
 
     Returns ``(catalogue, not_found, invalid)``: the new catalogue, the valid
     edits whose id names no product or is not a number (``seq, id``), and the
     invalid edits with reasons.  A valid edit with a blank id adds a product
-    with a new id above the largest existing one, increasing with ``seq``; one
-    with an id replaces all five attributes, the highest ``seq`` winning.
+    with a new id above the largest existing one (or the largest of
+    ``used_ids``), increasing with ``seq``; one with an id replaces all five
+    attributes, the highest ``seq`` winning.
     """
     invalid = cleaned.where(F.col("reason").isNotNull())
     valid = cleaned.where(F.col("reason").isNull())
@@ -34,14 +36,30 @@ def apply_product_changes(products: DataFrame, cleaned: DataFrame) -> tuple[Data
     matched = edits.join(known, "target", "left_semi")
     not_found = (edits.join(matched.select("seq"), "seq", "left_anti")
                       .select("seq", F.col("id_text").alias("id")))
-    winner = F.max_by(F.struct(*_ATTRIBUTES), F.col("seq")).alias("change")
-    latest = matched.groupBy("target").agg(winner)
+    added = assign_ids(adds, products.select("id") if used_ids is None else used_ids, "seq", "id").select("id", *_ATTRIBUTES)
+    return _as_catalogue(replace_products(products, matched).unionByName(added)), not_found, invalid
+
+
+def replace_products(products: DataFrame, edits: DataFrame) -> DataFrame:
+    """The catalogue with all attributes of edited products (``target``) replaced, the highest ``seq`` winning."""
+    latest = edits.groupBy("target").agg(F.max_by(F.struct(*_ATTRIBUTES), F.col("seq")).alias("change"))
     replaced = products.join(latest, products["id"] == latest["target"], "left")
-    kept = replaced.select("id", *[F.when(F.col("target").isNotNull(), F.col(f"change.{c}")).otherwise(F.col(c)).alias(c)
+    return replaced.select("id", *[F.when(F.col("target").isNotNull(), F.col(f"change.{c}")).otherwise(F.col(c)).alias(c)
                                    for c in _ATTRIBUTES])
-    added = assign_ids(adds, products.select("id"), "seq", "id").select("id", *_ATTRIBUTES)
-    catalogue = kept.unionByName(added).select([F.col(f.name).cast(f.dataType) for f in PRODUCTS.fields])
-    return catalogue, not_found, invalid
+
+
+def _as_catalogue(rows: DataFrame) -> DataFrame:
+    return rows.select([F.col(f.name).cast(f.dataType) for f in PRODUCTS.fields])
+
+
+def catalogue_after(products: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The catalogue after decided edits: ``status`` added (with ``new_id``) or replaced (with ``product_id``).
+
+    Repeated decisions of a ``seq`` count once, in whatever order they were made.
+    """
+    edits = decisions.where("status = 'replaced'").withColumn("target", F.col("product_id"))
+    added = decisions.where("status = 'added'").dropDuplicates(["seq"]).select(F.col("new_id").alias("id"), *_ATTRIBUTES)
+    return _as_catalogue(replace_products(products, edits).unionByName(added))
 
 
 def delete_products(products: DataFrame, inventory: DataFrame, takings: DataFrame,
@@ -111,3 +129,18 @@ FROM (SELECT DISTINCT product_id FROM product_deletions) d
 POST_SALES_TO_STOCK_SQL = """
 SELECT id AS taking_id, product_id, 'OUT' AS type, quantity, date FROM takings WHERE product_id IS NOT NULL
 """
+
+PRODUCT_CHANGE_DECISIONS_SQL = f"""
+WITH r AS (SELECT * FROM product_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+d AS (SELECT *, {_id_sql('id')} AS target,
+             CASE WHEN {_blank_sql('name')} THEN 'invalid' WHEN {_blank_sql('id')} THEN 'added'
+                  WHEN {_id_sql('id')} IN (SELECT p.id FROM products p) THEN 'replaced' ELSE 'not_found' END AS status
+      FROM r)
+SELECT seq, status, CASE WHEN status = 'replaced' THEN target END AS product_id,
+       CASE WHEN status IN ('added', 'replaced') THEN {_trim_sql('name')} END AS name,
+       CASE WHEN status IN ('added', 'replaced') THEN coalesce(category, 'เบเกอรี่') END AS category,
+       CASE WHEN status IN ('added', 'replaced') THEN coalesce(TRY_CAST({_decimal_sql('cost_price')} AS DECIMAL(10,2)), 0) END AS cost_price,
+       CASE WHEN status IN ('added', 'replaced') THEN coalesce(TRY_CAST({_decimal_sql('selling_price')} AS DECIMAL(10,2)), 0) END AS selling_price,
+       CASE WHEN status IN ('added', 'replaced') THEN coalesce({_truncated_int_sql('low_stock_threshold')}, 10) END AS low_stock_threshold
+FROM d
+"""

@@ -11,6 +11,8 @@ task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,3 +204,38 @@ SELECT coalesce(s.product_id, o.product_id) AS product_id, coalesce(s.month_star
        CAST(coalesce(units_sold, 0) - coalesce(units_out, 0) AS BIGINT) AS difference
 FROM s FULL OUTER JOIN o ON s.product_id = o.product_id AND s.month_start = o.month_start
 """
+
+
+def stock_on_hand_by_lot(inventory: DataFrame, as_of: dt.date) -> DataFrame:
+    """Receipts with units left when each product's uses take from its oldest receipts first.
+
+    A receipt is a row that raises stock, a use one that lowers it; all uses count, whatever their dates.  Running
+    totals are taken over a product's dates, then over the ids within a date, so no task sees a product's whole ledger.
+    """
+    change = signed_quantity(quantity="_units")
+    rows = inventory.withColumn("_units", F.col("quantity").cast("long")).withColumn("change", change)
+    days = rows.groupBy("product_id", "date").agg(F.sum(F.greatest("change", F.lit(0))).alias("received"),
+                                                  F.sum(F.least("change", F.lit(0))).alias("used"))
+    product = Window.partitionBy("product_id")
+    so_far = F.sum("received").over(product.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    # What the receipts up to the end of a date leave once all uses are served, and how much of it was there before.
+    left = days.select("product_id", "date", "received", (so_far + F.sum("used").over(product)).alias("left"))
+    open_days = left.where("left > 0 AND received > 0").select("product_id", "date", (F.col("left") - F.col("received")).alias("before"))
+    within = Window.partitionBy("product_id", "date").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    receipts = (rows.where("change > 0").join(open_days, ["product_id", "date"])
+                    .withColumn("remaining", F.least("change", F.col("before") + F.sum("change").over(within))))
+    return receipts.where("remaining > 0").select(
+        "id", "product_id", "date", F.col("change").alias("received"), "remaining",
+        F.date_diff(F.lit(as_of), F.col("date")).alias("age_days"))
+
+
+#: ``$as_of`` is the date that ages are counted to.
+STOCK_ON_HAND_BY_LOT_SQL = """
+WITH m AS (SELECT id, product_id, date, CASE type WHEN 'IN' THEN quantity WHEN 'OUT' THEN -quantity ELSE 0 END AS change
+           FROM inventory),
+r AS (SELECT *, sum(greatest(change, 0)) OVER (PARTITION BY product_id ORDER BY date, id)
+                + sum(least(change, 0)) OVER (PARTITION BY product_id) AS after_uses FROM m)
+SELECT id, product_id, date, CAST(change AS BIGINT) AS received, CAST(least(change, after_uses) AS BIGINT) AS remaining,
+       CAST(DATE '$as_of' - date AS INTEGER) AS age_days
+FROM r WHERE change > 0 AND after_uses > 0
+"""

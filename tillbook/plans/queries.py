@@ -12,16 +12,17 @@ as ``out``, ``state_dir`` or ``model_dir``, or else below a fresh folder under
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import resolve_period
-from tillbook.operators import approx, audits, classify, feeds, finance, forecast, guard, maintain, rankings
+from tillbook.operators import approx, audits, classify, feeds, finance, forecast, guard, history, maintain, rankings
 from tillbook.operators import expenses as expense_ops
-from tillbook.operators import statements, stock, trend
+from tillbook.operators import statements, stock, trend, validate
 from tillbook.operators.ingest import clean_product_changes, distinct_requests
-from tillbook.plans import dashboard, intake
+from tillbook.plans import closing, dashboard, intake
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_csv, write_json, write_table
 from tillbook.sources.tables import read_table
@@ -122,6 +123,36 @@ def off_price_takings(spark: SparkSession, folder: str) -> DataFrame:
     return finance.off_price_takings(takings, products)
 
 
+def profit_at_past_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly profit and loss with goods at the cost in force when they were sold, beside the restated cost."""
+    takings, expenses, products, changes = _tables(spark, folder, "takings", "expenses", "products", "product_changes")
+    return history.profit_at_past_cost(takings, expenses, products, clean_product_changes(distinct_requests(changes)))
+
+
+def repair_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Correct Buddhist-era dates, drop takings entered twice, and show what that does to each month's profit and loss.
+
+    Writes the repaired ``takings``, ``expenses`` and ``inventory``, and ``repairs``: one row per corrected date (with
+    the stored one) and per dropped taking (with all it held).
+    """
+    target = out or new_run_dir(spark, "repair_ledger")
+    products, *stored = _tables(spark, folder, "products", "takings", "expenses", "inventory")
+    marked = write_table(history.mark_repeats(history.with_common_era(stored[0])), f"{target}/marked_takings")
+    takings = spark.read.parquet(marked)
+    expenses, inventory = history.with_common_era(stored[1]), history.with_common_era(stored[2])
+    write_table(takings.where("NOT repeated").select(stored[0].columns), f"{target}/takings")
+    write_table(expenses.select(stored[1].columns), f"{target}/expenses")
+    write_table(inventory.select(stored[2].columns), f"{target}/inventory")
+    repairs = takings.where("repeated").withColumn("repair", F.lit("dropped")).withColumn("table_name", F.lit("takings")).drop("repeated")
+    for name, rows in [("takings", takings.where("NOT repeated")), ("expenses", expenses), ("inventory", inventory)]:
+        dated = rows.where("date != stored_date").select(F.lit(name).alias("table_name"), "id", F.lit("date").alias("repair"),
+                                                         "stored_date", "date")
+        repairs = repairs.unionByName(dated, allowMissingColumns=True)
+    write_table(repairs, f"{target}/repairs")
+    after = spark.read.parquet(f"{target}/takings"), spark.read.parquet(f"{target}/expenses")
+    return history.profit_before_and_after((stored[0], stored[1]), after, products)
+
+
 # --- rankings and breakdowns ----------------------------------------------
 
 def best_seller(spark: SparkSession, folder: str, grain: str = DEFAULT_GRAIN, key: str = DEFAULT_MONTH) -> DataFrame:
@@ -233,6 +264,11 @@ def sales_vs_movements_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return stock.sales_vs_movements_by_month(takings, inventory)
 
 
+def stock_on_hand_by_lot(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which receipts the stock on hand still comes from, and how old they are on ``as_of``."""
+    return stock.stock_on_hand_by_lot(read_table(spark, folder, "inventory"), _date(as_of))
+
+
 # --- logs and feeds ----------------------------------------------------------
 
 def movement_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,6 +485,28 @@ def ingest_expenses(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF
     return intake.ingest_expenses(spark, folder, _date(today), state_dir)
 
 
+def validate_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check untyped requests field by field before a bulk load, and list every fault.
+
+    Per intake, ``sound/<table>`` gets the sound requests as typed rows, ``quarantine/<table>`` the others as they came,
+    with all their problems.
+    """
+    target, faults = out or new_run_dir(spark, "validate_requests"), []
+    for table in validate.FIELDS:
+        checked = validate.with_problems(distinct_requests(read_table(spark, folder, table)), table)
+        rows = spark.read.parquet(write_table(checked, f"{target}/checked/{table}"))
+        sound = F.size("problems") == 0
+        write_table(validate.typed_requests(rows.where(sound), table), f"{target}/sound/{table}")
+        held = spark.read.parquet(write_table(rows.where(~sound), f"{target}/quarantine/{table}"))
+        faults.append(held.select(F.lit(table).alias("table_name"), "seq", F.inline("problems")))
+    return reduce(DataFrame.unionByName, faults)
+
+
+def close_books(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Apply all six intakes to the stored tables and return the monthly profit and loss of the resulting books."""
+    return closing.close_books(spark, folder, _date(today), state_dir)
+
+
 # --- catalogue and deletions -------------------------------------------------
 
 def upsert_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -12,12 +12,15 @@ files are not read again and no row is counted twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.maintain import catalogue_after
 from tillbook.plans.intake import EXPENSE_COLUMNS, SALE_COLUMNS
 from tillbook.session import new_run_dir
+from tillbook.sources.sinks import write_table
 from tillbook.sources.tables import read_table
 from tillbook.streaming import live
 
@@ -125,3 +128,50 @@ def live_guard(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, sta
                         "available", "balance_after"]
     live.start_intake_stream(decided, paths, accepted, decision_columns).awaitTermination()
     return live.intake_result(spark, paths, ["seq", "status", "product_id", "available", "balance_after"])
+
+
+def ingest_product_changes_live(spark: SparkSession, folder: str, state_dir: str | None = None, source: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Apply catalogue edits as they stream in; unknown ids and invalid edits are reported, the latter with reasons.
+
+    Once all that has arrived is decided, the catalogue that results is written to a new folder of ``catalogue`` in the
+    state folder, and the invalid edits to one of ``quarantine``.
+    """
+    base = state_dir or new_run_dir(spark, "ingest_product_changes_live")
+    paths = _paths(spark, "ingest_product_changes_live", base)
+    products = read_table(spark, folder, "products")
+    changes = _stream(spark, folder, "product_changes", source, files_per_batch)
+    decided = live.product_change_stream(changes, products, _max_id(spark, folder, "products"))
+    live.start_update_stream(decided, paths).awaitTermination()
+    decisions, run = spark.read.parquet(paths.sink).dropDuplicates(["seq"]), uuid.uuid4().hex
+    write_table(catalogue_after(products, decisions), f"{base}/catalogue/{run}")
+    write_table(decisions.where("status = 'invalid'"), f"{base}/quarantine/{run}")
+    return decisions.select("seq", "status", "product_id", "name", "category", "cost_price", "selling_price",
+                            "low_stock_threshold")
+
+
+def ingest_product_deletions_live(spark: SparkSession, folder: str, state_dir: str | None = None,
+                                  source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Delete products as requests stream in, together with their movements and takings.
+
+    A deletion is in force once its batch is written: ``sink`` then names the product, and whoever reads the tables
+    leaves out what it names.  The three tables are rewritten once, when all that has arrived is applied, to a new folder
+    of ``tables`` in the state folder.  Rows per product are counted once, not in each batch.
+    """
+    base = state_dir or new_run_dir(spark, "ingest_product_deletions_live")
+    paths = _paths(spark, "ingest_product_deletions_live", base)
+    run = f"{base}/tables/{uuid.uuid4().hex}"
+    tables = {name: read_table(spark, folder, name) for name in ("products", "inventory", "takings")}
+    rows = tables["inventory"].select("product_id", F.lit(1).alias("movements"), F.lit(0).alias("takings")).union(
+        tables["takings"].where("product_id IS NOT NULL").select("product_id", F.lit(0), F.lit(1)))
+    counted = write_table(rows.groupBy("product_id").agg(F.sum("movements").alias("movements"), F.sum("takings").alias("takings")),
+                          f"{run}/named")
+    deletions = _stream(spark, folder, "product_deletions", source, files_per_batch)
+    decided = live.product_deletion_stream(deletions, tables["products"], spark.read.parquet(counted))
+    live.start_update_stream(decided, paths).awaitTermination()
+    report = spark.read.parquet(paths.sink).drop("batch_id").dropDuplicates(["product_id"])
+    gone = report.where("found").select("product_id")
+    for name, table in tables.items():
+        key = "id" if name == "products" else "product_id"
+        write_table(table.join(gone.withColumnRenamed("product_id", key), key, "left_anti").select(table.columns), f"{run}/{name}")
+    return report

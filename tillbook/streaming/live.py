@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillbook.functions.parsing import is_blank
 from tillbook.operators import ingest
 from tillbook.operators.expenses import share_pct
 from tillbook.operators.stock import signed_quantity, stock_status
@@ -219,6 +220,40 @@ def intake_result(spark: SparkSession, paths: StreamPaths, columns: list[str]) -
     return spark.read.parquet(f"{paths.sink}/decisions").dropDuplicates(["seq"]).select(*columns)
 
 
+# --- live catalogue edits and deletions ---------------------------------------
+
+def product_change_stream(changes: DataFrame, products: DataFrame, id_base: int) -> DataFrame:
+    """Catalogue edits decided one by one against the catalogue before the stream; an added product's id is id_base + seq.
+
+    A decision depends on nothing but its own request, so a copy that arrives later decides the same again, and no
+    request number has to be remembered.
+    """
+    cleaned = ingest.clean_product_changes(changes)
+    known = products.select(F.col("id").alias("product_id"))
+    status = (F.when(F.col("reason").isNotNull(), F.lit("invalid")).when(is_blank("id_text"), F.lit("added"))
+              .when(F.col("product_id").isNotNull(), F.lit("replaced")).otherwise(F.lit("not_found")))
+    decided = cleaned.join(known, cleaned["target"] == known["product_id"], "left").withColumn("status", status)
+    applied = F.col("status").isin("added", "replaced")
+    values = ["name", "category", "cost_price", "selling_price", "low_stock_threshold"]
+    return decided.select(
+        "seq", "status", F.when(F.col("status") == "replaced", F.col("product_id")).alias("product_id"),
+        *[F.when(applied, F.col(c)).alias(c) for c in values], "reason", "id_text",
+        F.when(F.col("status") == "added", F.lit(id_base) + F.col("seq")).alias("new_id"))
+
+
+def product_deletion_stream(deletions: DataFrame, products: DataFrame, named: DataFrame) -> DataFrame:
+    """Per deletion request, whether the product was there and how many movements and takings go with it.
+
+    ``named`` counts the rows that name a product (product_id, movements, takings).
+    """
+    found = products.select(F.col("id").alias("product_id"), F.lit(True).alias("found"))
+    rows = deletions.select("product_id").join(found, "product_id", "left").join(named, "product_id", "left")
+    there = F.col("found").isNotNull()
+    removed = [F.when(there, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(f"{c}_removed")
+               for c in ("movements", "takings")]
+    return rows.select("product_id", there.alias("found"), *removed)
+
+
 # --- live guard --------------------------------------------------------------
 
 GUARD_OUTPUT = ("seq long, status string, reason string, product_id long, type string, quantity int, note string, "
