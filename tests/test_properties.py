@@ -31,17 +31,30 @@ def python_guard(requests, opening):
     return out
 
 
+@pytest.mark.parametrize("rows_per_range", [1000, 4])
 @SETTINGS
 @given(requests=REQUESTS, opening=st.dictionaries(st.integers(1, 4), st.integers(-5, 20), max_size=4))
-def test_guard_equals_a_sequential_fold(spark, requests, opening):
+def test_guard_equals_a_sequential_fold(spark, rows_per_range, requests, opening):
     df = spark.createDataFrame([(p, s, k, q) for s, (p, k, q) in enumerate(requests)],
                                "product_id bigint, seq bigint, type string, quantity int")
     open_df = spark.createDataFrame(list(opening.items()) or [(99, 0)], "product_id bigint, balance bigint")
     got = {r["seq"]: (r["accepted"], r["available"], r["balance_after"])
-           for r in guard.guard_withdrawals(df, open_df).collect()}
+           for r in guard.guard_withdrawals(df, open_df, rows_per_range=rows_per_range).collect()}
     assert got == python_guard(requests, opening)
 
 
+def test_ranges_without_a_refusal_are_single_steps_of_the_fold(spark, monkeypatch):
+    requests = [(1, "IN" if s % 2 == 0 else "OUT", 2) for s in range(400)] + [(1, "OUT", 50), (1, "IN", 1)]
+    df = spark.createDataFrame([(p, s, k, q) for s, (p, k, q) in enumerate(requests)],
+                               "product_id bigint, seq bigint, type string, quantity int")
+    folded, fold = [], guard._fold
+    monkeypatch.setattr(guard, "_fold", lambda rows, *rest: folded.append(rows) or fold(rows, *rest))
+    got = {r["seq"]: (r["accepted"], r["available"], r["balance_after"])
+           for r in guard.guard_withdrawals(df, rows_per_range=20).collect()}
+    assert got == python_guard(requests, {})
+    assert sum(rows.count() for rows in folded) < 60
+
+
 @SETTINGS
 @given(ids=st.lists(st.integers(0, 10_000), min_size=1, max_size=80, unique=True),
        per_bucket=st.integers(1, 10))

@@ -28,12 +28,12 @@ _TRUNC_UNIT = {"monthly": "month", "yearly": "year"}
 
 @dataclass(frozen=True)
 class Period:
-    """One calendar day, month or year as ``[start, end)``."""
+    """One calendar day, month or year as ``[start, end)``; the last one of the calendar has no ``end``."""
 
     grain: str
     key: str
     start: dt.date
-    end: dt.date
+    end: dt.date | None
 
 
 def utc_today() -> dt.date:
@@ -52,6 +52,13 @@ def shift(start: dt.date, grain: str, n: int) -> dt.date:
     raise ValueError(f"unknown grain {grain!r}; expected one of {', '.join(GRAINS)}")
 
 
+def _end(start: dt.date, grain: str) -> dt.date | None:
+    try:
+        return shift(start, grain, 1)
+    except (OverflowError, ValueError):
+        return None
+
+
 def period_key(day: dt.date, grain: str) -> str:
     """The key naming the period of ``grain`` that contains ``day``."""
     if grain == "daily":
@@ -82,7 +89,7 @@ def resolve_period(grain: str | None = "daily", key: str | None = None,
         start = dt.date(parts[0], parts[1], parts[2])
     except ValueError as exc:
         raise ValueError(f"key {key!r} does not name a {grain} period") from exc
-    return Period(grain, key, start, shift(start, grain, 1))
+    return Period(grain, key, start, _end(start, grain))
 
 
 def trend_periods(period: Period, points: int = 7) -> list[Period]:
@@ -90,14 +97,15 @@ def trend_periods(period: Period, points: int = 7) -> list[Period]:
     out = []
     for back in range(points - 1, -1, -1):
         start = shift(period.start, period.grain, -back)
-        out.append(Period(period.grain, period_key(start, period.grain), start,
-                          shift(start, period.grain, 1)))
+        out.append(Period(period.grain, period_key(start, period.grain), start, _end(start, period.grain)))
     return out
 
 
-def in_range(col: Column | str, start: dt.date, end: dt.date) -> Column:
-    """``start <= col < end`` as two literal comparisons (pushable to the scan)."""
+def in_range(col: Column | str, start: dt.date, end: dt.date | None) -> Column:
+    """``start <= col < end`` as two literal comparisons (pushable to the scan); without ``end``, the first only."""
     c = F.col(col) if isinstance(col, str) else col
+    if end is None:
+        return c >= F.lit(start)
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 

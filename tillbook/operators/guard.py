@@ -13,8 +13,13 @@ the union is hash-partitioned by product and sorted within partitions by
 batches, carrying the running balance across batch boundaries.  Every column
 of a request passes through the fold, so no join back is needed.  Memory per
 task is one batch, however many requests a product has; products spread over
-all tasks.  A single product's requests are inherently sequential and run in
-one task.
+all tasks.
+
+The requests of a very busy product are cut into ranges first.  A range is
+summarised by what it adds up to and by how low its balance gets, and if even
+the lowest balance it could start from sees no refusal, the fold takes it as
+one step and its requests are decided in parallel.  Only ranges that might
+hold a refusal are folded request by request, in one task per product.
 """
 
 from __future__ import annotations
@@ -23,11 +28,12 @@ import functools
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.session import ensure_importable
+from tillbook.operators.sequence import _BUCKET, ROWS_PER_BUCKET, with_order_buckets
+from tillbook.session import ensure_importable, work_root
 
 _OPEN = "_opening"
 _ELIGIBLE = "_eligible"
@@ -36,6 +42,8 @@ DECISIONS = T.StructType([
     T.StructField("available", T.LongType()),
     T.StructField("balance_after", T.LongType()),
 ])
+#: Most products whose requests are cut into ranges; any other one has less than a thousandth of all requests.
+BUSIEST = 1000
 _INTEGRAL = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}
 
 
@@ -87,7 +95,8 @@ def fold_decisions(batches: Iterator[pd.DataFrame], out_schema: T.StructType) ->
 
 
 def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, order: str = "seq",
-                      eligible: Column | None = None, spread: int = 1024) -> DataFrame:
+                      eligible: Column | None = None, spread: int = 1024,
+                      rows_per_range: int = ROWS_PER_BUCKET) -> DataFrame:
     """Decide ``requests`` (``product_id, <order>, type, quantity, ...``) under the no-overdraw rule.
 
     Returns every request with all its columns plus ``accepted``,
@@ -97,11 +106,26 @@ def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, ord
     or without product or quantity, pass through with NULL decisions; those
     without a product are spread over ``spread`` partitions instead of one.
     Types other than IN and OUT are refused.
+
+    Products with more than ``rows_per_range`` requests are cut into ranges of
+    about that size.
     """
     ensure_importable(requests.sparkSession)
     ok = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
     if eligible is not None:
         ok = ok & F.coalesce(eligible, F.lit(False))
+    busy = [r["product_id"] for r in requests.where(ok).groupBy("product_id").count()
+            .where(F.col("count") > rows_per_range).orderBy(F.desc("count")).limit(BUSIEST).collect()]
+    if not busy:
+        return _fold(requests, opening, order, ok, spread)
+    cut = ok & F.coalesce(F.col("product_id").isin(busy), F.lit(False))
+    started = opening.where(F.col("product_id").isin(busy)) if opening is not None else None
+    return _fold(requests.where(~cut), opening, order, ok, spread).unionByName(
+        _fold_ranges(requests.where(cut), started, order, spread, rows_per_range))
+
+
+def _fold(requests: DataFrame, opening: DataFrame | None, order: str, ok: Column, spread: int) -> DataFrame:
+    """Decide each product's requests one after the other."""
     rows = requests.withColumn(_ELIGIBLE, ok).withColumn(_OPEN, F.lit(None).cast("bigint"))
     if opening is not None:
         opens = opening.select("product_id", F.lit(False).alias(_ELIGIBLE),
@@ -114,6 +138,41 @@ def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, ord
     return arranged.mapInPandas(functools.partial(fold_decisions, out_schema=out_schema), out_schema)
 
 
+def _fold_ranges(requests: DataFrame, opening: DataFrame | None, order: str, spread: int, rows_per_range: int) -> DataFrame:
+    """Like ``_fold``, but ranges of requests that surely hold no refusal are single steps of it."""
+    work_root(requests.sparkSession)
+    quantity, out = F.col("quantity").cast("bigint"), F.col("type") == F.lit("OUT")
+    change = F.when(out, -quantity).when(F.col("type") == F.lit("IN"), quantity).otherwise(F.lit(0))
+    in_range = Window.partitionBy("product_id", _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = with_order_buckets(requests, order, rows_per_range).withColumn("_running", F.sum(change).over(in_range))
+    # A refused OUT changes nothing, so one with a negative quantity may fail to raise the balance.
+    ranges = running.groupBy("product_id", _BUCKET).agg(
+        F.sum(change).alias("net"), F.sum(F.when(out, F.least(change, F.lit(0))).otherwise(change)).alias("least"),
+        F.min(F.when(out, F.col("_running"))).alias("lowest"), F.min(order).alias("first"),
+        F.bool_and(F.coalesce(F.col("type").isin("IN", "OUT"), F.lit(False))).alias("plain"))
+    if opening is not None:
+        ranges = ranges.join(opening.select("product_id", "balance"), "product_id", "left")
+    else:
+        ranges = ranges.withColumn("balance", F.lit(0))
+    earlier = Window.partitionBy("product_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce("balance", F.lit(0)) + F.coalesce(F.sum("least").over(earlier), F.lit(0))
+    ranges = ranges.withColumn("safe", F.col("plain") & F.coalesce(start + F.col("lowest") >= 0, F.lit(True))).checkpoint()
+
+    one_by_one = running.join(ranges.where("NOT safe").select("product_id", _BUCKET), ["product_id", _BUCKET], "left_semi")
+    steps = one_by_one.select(requests.columns).withColumn("quantity", quantity).unionByName(
+        ranges.where("safe").select("product_id", _BUCKET, F.col("first").alias(order), F.lit("IN").alias("type"),
+                                    F.col("net").alias("quantity")), allowMissingColumns=True)
+    decided = _fold(steps, opening, order, F.lit(True), spread).checkpoint()
+    starts = decided.where(F.col(_BUCKET).isNotNull()).select(
+        "product_id", _BUCKET, (F.col("balance_after") - F.col("quantity")).alias("_start"))
+    at_once = running.join(starts, ["product_id", _BUCKET]).select(
+        *requests.columns, F.lit(True).alias("accepted"), F.lit(None).cast("bigint").alias("available"),
+        (F.col("_start") + F.col("_running")).alias("balance_after"))
+    slow = decided.where(F.col(_BUCKET).isNull()).drop(_BUCKET).withColumn(
+        "quantity", F.col("quantity").cast(requests.schema["quantity"].dataType))
+    return slow.unionByName(at_once)
+
+
 def replay_ledger(inventory: DataFrame) -> DataFrame:
     """Replay every stored movement from zero stock in id order, with the decision of each."""
     return guard_withdrawals(inventory.select("id", "product_id", "type", "quantity"), None, order="id")
