@@ -111,3 +111,35 @@ def test_posting_takings_to_stock_appends_new_ids_only_when_asked(spark, tmp_pat
     assert appended.select("id").distinct().count() == appended.count()
     assert appended.agg({"id": "min"}).first()[0] == stored.agg({"id": "max"}).first()[0] + 1
     assert set(appended.columns) == set(stored.columns)
+
+
+def test_live_catalogue_edits_in_any_order_of_batches(spark, tmp_path):
+    files = _split("product_changes", tmp_path, 4)
+    source, state = tmp_path / "arriving", str(tmp_path / "state")
+    _stage(files[::-1], source, 2)
+    live.ingest_product_changes_live(spark, str(SMALL), state_dir=state, source=str(source), files_per_batch=1)
+    _stage(files[::-1], source, 4)
+    got = live.ingest_product_changes_live(spark, str(SMALL), state_dir=state, source=str(source), files_per_batch=1)
+    assert spark_rows(got) == spark_rows(live.ingest_product_changes_live(spark, str(SMALL)))
+    values = ["name", "category", "cost_price", "selling_price", "low_stock_threshold"]
+    last = max((tmp_path / "state" / "catalogue").iterdir(), key=lambda p: p.stat().st_mtime)
+    catalogue = spark.read.parquet(str(last))
+    assert spark_rows(catalogue.select(values)) == spark_rows(q.upsert_products(spark, str(SMALL)).select(values))
+    assert catalogue.count() == catalogue.select("id").distinct().count()
+    invalid = max((tmp_path / "state" / "quarantine").iterdir(), key=lambda p: p.stat().st_mtime)
+    assert spark.read.parquet(str(invalid)).where("reason IS NOT NULL").count() == got.where("status = 'invalid'").count()
+
+
+def test_live_deletions_resume_and_count_once(spark, tmp_path):
+    files = _split("product_deletions", tmp_path, 3)
+    source, state = tmp_path / "arriving", str(tmp_path / "state")
+    _stage(files, source, 1)
+    live.ingest_product_deletions_live(spark, str(SMALL), state_dir=state, source=str(source), files_per_batch=1)
+    _stage(files, source, 3)
+    shutil.copy(files[0], source / "again.parquet")
+    got = live.ingest_product_deletions_live(spark, str(SMALL), state_dir=state, source=str(source), files_per_batch=1)
+    batch_out = str(tmp_path / "batch")
+    assert spark_rows(got) == spark_rows(q.delete_products(spark, str(SMALL), out=batch_out))
+    last = max((tmp_path / "state" / "tables").iterdir(), key=lambda p: p.stat().st_mtime)
+    for table in ("products", "inventory", "takings"):
+        assert spark_rows(spark.read.parquet(str(last / table))) == spark_rows(spark.read.parquet(f"{batch_out}/{table}"))

@@ -84,9 +84,9 @@ def delete_products(products: DataFrame, inventory: DataFrame, takings: DataFram
                          F.coalesce("takings_removed", F.lit(0)).cast("bigint").alias("takings_removed")))
     doomed = ids.withColumnRenamed("product_id", "id")
     return (report,
-            products.join(doomed, "id", "left_anti"),
-            inventory.join(ids, "product_id", "left_anti"),
-            takings.join(ids, "product_id", "left_anti"))
+            products.join(doomed, "id", "left_anti").select(products.columns),
+            inventory.join(ids, "product_id", "left_anti").select(inventory.columns),
+            takings.join(ids, "product_id", "left_anti").select(takings.columns))
 
 
 def delete_expenses(expenses: DataFrame, deletions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ parallel; only results known to be one row are written as a single file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
@@ -23,14 +24,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_dated_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_dated_table(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 5_000_000) -> str:
     """Write a fact table (movements, takings, expenses) partitioned by its business ``date``.
 
     Period jobs filter ``date`` with literal ranges, so on this layout Spark
-    prunes whole date folders before reading any file.  Rows are sorted by
-    date within each task so a task keeps few files open; no shuffle is added.
+    prunes whole date folders before reading any file.  Rows are brought
+    together by date first, so a date is a few files of about ``rows_per_file``
+    rows, not one from every task; a date with more rows is spread over several
+    tasks.
     """
-    df.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(path)
+    per_day = df.groupBy(F.col("date").alias("_day")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    # One row per date: small however many rows the table has.
+    placed = df.join(F.broadcast(per_day), F.col("date").eqNullSafe(F.col("_day")))
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    arranged = placed.withColumn("_part", part).repartition("date", "_part").sortWithinPartitions("date")
+    arranged.select(df.columns).write.mode(mode).partitionBy("date").parquet(path)
     return path
 
 
