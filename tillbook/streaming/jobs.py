@@ -117,10 +117,12 @@ def live_guard(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, sta
                source: str | None = None, files_per_batch: int | None = None,
                replay_window: str | None = None) -> DataFrame:
     """Decide streamed movement requests under the no-overdraw rule, balances carried across batches."""
-    paths = _paths(spark, "live_guard", state_dir)
+    base = state_dir or new_run_dir(spark, "live_guard")
+    paths = _paths(spark, "live_guard", base)
     requests = _stream(spark, folder, "movement_requests", source, files_per_batch)
     products, inventory = read_table(spark, folder, "products"), read_table(spark, folder, "inventory")
-    decided = live.guard_stream(requests, products, inventory, dt.date.fromisoformat(today), replay_window)
+    opening = spark.read.parquet(write_table(live.opening_balances(inventory), f"{base}/opening/{uuid.uuid4().hex}"))
+    decided = live.guard_stream(requests, products, opening, dt.date.fromisoformat(today), replay_window)
     id_base = _max_id(spark, folder, "inventory")
     decided = decided.withColumn("new_id", F.when(F.col("status") == F.lit("accepted"), F.lit(id_base) + F.col("seq")))
     accepted = [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"]

@@ -265,7 +265,8 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     """Decide one product's requests of a micro-batch in seq order, carrying its balance in ``state``.
 
     The opening balance (from the stored ledger) is used the first time a
-    product is seen.  Requests that failed cleaning pass through as rejected.
+    product is seen.  Requests that failed cleaning pass through as rejected;
+    they come in lanes of their own, which need no state.
     """
     chunks = list(batches)
     rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
@@ -291,7 +292,8 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
             continue
         status[i] = ingest.ACCEPTED
         after[i] = balance
-    state.update((int(balance),))
+    if key[1] == 0:
+        state.update((int(balance),))
     yield pd.DataFrame({
         "seq": rows["seq"].to_numpy(), "status": status, "reason": reasons,
         "product_id": rows["product_id"].astype("Int64").to_numpy(), "type": rows["type"].tolist(),
@@ -301,17 +303,27 @@ def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     })
 
 
-def guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, today: dt.date,
+#: Lanes that requests which failed cleaning are spread over, so that those without a product don't form one group.
+REJECT_LANES = 256
+
+
+def opening_balances(inventory: DataFrame) -> DataFrame:
+    """``product_id, opening`` over the stored ledger."""
+    return inventory.groupBy("product_id").agg(F.sum(signed_quantity()).cast("bigint").alias("opening"))
+
+
+def guard_stream(requests: DataFrame, products: DataFrame, opening: DataFrame, today: dt.date,
                  replay_window: str | None = None) -> DataFrame:
     """Cleaned movement requests decided by the no-overdraw rule, balances carried across micro-batches.
 
     Replayed copies are dropped across batches first (state keyed by seq), so
     every distinct request is decided exactly once, in arrival order: by
-    micro-batch, then by seq within a batch.
+    micro-batch, then by seq within a batch.  ``opening`` (see
+    ``opening_balances``) is read in every micro-batch, so pass a written table.
     """
     ensure_importable(requests.sparkSession)
     cleaned = ingest.clean_movements(drop_replays(requests, replay_window), products, today)
-    opening = (inventory.groupBy("product_id").agg(F.sum(signed_quantity()).cast("bigint").alias("opening")))
-    with_opening = cleaned.join(opening, "product_id", "left")
-    return with_opening.groupBy("product_id").applyInPandasWithState(
+    lane = F.when(F.col("reason").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("seq"), F.lit(REJECT_LANES)).cast("int") + 1)
+    with_opening = cleaned.join(opening, "product_id", "left").withColumn("lane", lane)
+    return with_opening.groupBy("product_id", "lane").applyInPandasWithState(
         guard_state_step, GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
