@@ -9,8 +9,10 @@ import time
 import pyarrow.parquet as pq
 
 from ledger_tables import SMALL, spark_rows
+from tillbook.operators.stock import current_stock
 from tillbook.plans import queries as q
 from tillbook.streaming import jobs as live
+from tillbook.streaming import live as streams
 
 
 def _split(table: str, target, parts: int) -> list:
@@ -50,6 +52,32 @@ def test_live_stock_survives_a_restart(spark, tmp_path):
     assert spark_rows(resumed) == spark_rows(batch) == spark_rows(again)
 
 
+def test_merged_sinks_give_the_same_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    files = _split("expenses", tmp_path, 5)
+    source, state = tmp_path / "arriving", str(tmp_path / "state")
+    for arrived in (3, 5):
+        _stage(files, source, arrived)
+        got = live.live_expense_breakdown_by_month(spark, str(SMALL), state_dir=state, source=str(source), files_per_batch=1)
+    assert spark_rows(got) == spark_rows(q.expense_breakdown_by_month(spark, str(SMALL)))
+    merged = spark.read.parquet(f"{state}/sink-merged")
+    assert {r[0] for r in merged.select("batch_id").distinct().collect()} == {1, 3}
+    # Batches that are merged aren't read any more.
+    shutil.rmtree(tmp_path / "state" / "sink" / "batch_id=0")
+    assert spark_rows(streams.live_breakdown_result(spark, streams.StreamPaths("", f"{state}/sink"))) == spark_rows(got)
+
+
+def test_an_intake_that_stopped_before_publishing_catches_up(spark, tmp_path):
+    state = tmp_path / "sales"
+    first = spark_rows(q.ingest_sales(spark, str(SMALL), state_dir=str(state)))
+    published = {name: spark_rows(spark.read.parquet(str(state / name))) for name in ("appended", "quarantine")}
+    shutil.rmtree(state / "quarantine")
+    for part in sorted((state / "appended" / "run=1").glob("part-*"))[1:]:
+        part.unlink()
+    assert spark_rows(q.ingest_sales(spark, str(SMALL), state_dir=str(state))) == first
+    assert {name: spark_rows(spark.read.parquet(str(state / name))) for name in published} == published
+
+
 def test_live_profit_by_day_equals_batch_over_several_batches(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "e").mkdir()
@@ -70,6 +98,12 @@ def test_live_guard_equals_the_batch_intake_however_split(spark, tmp_path):
     batch = q.ingest_movements(spark, str(SMALL)).select("seq", "status", "product_id", "available")
     assert spark_rows(streamed.drop("balance_after")) == spark_rows(batch)
     assert streamed.count() == streamed.select("seq").distinct().count()
+    appended = spark.read.parquet(f"{state}/sink/appended")
+    assert appended.count() == appended.select("id").distinct().count() == batch.where("status = 'accepted'").count()
+    stored = spark.read.parquet(str(SMALL / "inventory.parquet")).select("product_id", "type", "quantity")
+    left = current_stock(stored.union(appended.select(stored.columns)))
+    last = max((tmp_path / "state" / "sink" / "balances").iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    assert spark_rows(spark.read.parquet(str(last))) == spark_rows(left)
 
 
 def test_live_sales_intake_drops_copies_across_batches(spark, tmp_path):

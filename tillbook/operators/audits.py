@@ -53,14 +53,14 @@ def duplicate_takings(takings: DataFrame) -> DataFrame:
 def product_name_duplicates(products: DataFrame) -> DataFrame:
     """Normalised names shared by two or more products, with their ids and raw variants.
 
-    Normalisation runs once per distinct raw name, not once per product.
+    Ids are gathered by raw name first, so normalisation runs once per distinct name, not once per product.
     """
     ensure_importable(products.sparkSession)
-    names = products.select("name").distinct().withColumn("normalized_name", normalized_form("name"))
-    tagged = products.select("id", "name").join(names, "name", "inner")
+    by_name = products.where(F.col("name").isNotNull()).groupBy("name").agg(F.collect_list("id").alias("same"))
+    tagged = by_name.withColumn("normalized_name", normalized_form("name"))
     return (tagged.groupBy("normalized_name")
-                  .agg(F.count(F.lit(1)).alias("products"),
-                       F.array_sort(F.collect_list("id")).alias("ids"),
+                  .agg(F.sum(F.size("same")).alias("products"),
+                       F.array_sort(F.flatten(F.collect_list("same"))).alias("ids"),
                        F.array_sort(F.collect_set("name")).alias("variants"))
                   .where(F.col("products") >= 2))
 

@@ -88,11 +88,17 @@ def clean_movements(requests: DataFrame, products: DataFrame, today: dt.date) ->
 def decide_movements(cleaned: DataFrame, inventory: DataFrame) -> DataFrame:
     """Apply the no-overdraw rule in ``seq`` order to the requests that passed cleaning.
 
-    Each product starts from its balance over all stored movements.  Adds
-    ``status``, ``available`` (balance a refused OUT saw) and ``balance_after``.
+    Each product starts from its balance over all stored movements.
+    """
+    return decide_from_balances(cleaned, current_stock(inventory).withColumnRenamed("current_stock", "balance"))
+
+
+def decide_from_balances(cleaned: DataFrame, opening: DataFrame) -> DataFrame:
+    """Apply the no-overdraw rule from the balances in ``opening`` (``product_id, balance``; 0 for other products).
+
+    Adds ``status``, ``available`` (balance a refused OUT saw) and ``balance_after``.
     Requests that failed cleaning pass through the same single pass undecided.
     """
-    opening = current_stock(inventory).withColumnRenamed("current_stock", "balance")
     decided = guard_withdrawals(cleaned, opening, order="seq", eligible=F.col("reason").isNull())
     refused = decided.withColumn("_refused", F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)))
     return (refused.withColumn("reason", F.when(F.col("_refused"), F.lit("insufficient stock"))

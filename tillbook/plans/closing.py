@@ -36,7 +36,7 @@ def close_books(spark: SparkSession, folder: str, today: dt.date, state_dir: str
     intake.ingest_expenses(spark, folder, today, f"{state}/expenses")
 
     def appended(name: str) -> DataFrame:
-        return spark.read.parquet(f"{state}/{name}/appended")
+        return intake.appended_rows(spark, f"{state}/{name}")
 
     named = F.col("product_id").alias("id")
     used = products.select("id").union(inventory.select(named)).union(takings.select(named))

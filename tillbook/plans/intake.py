@@ -8,9 +8,10 @@ Each job keeps its state in a folder (``state_dir``; a fresh one below
 * ``quarantine/`` -- rejected requests with their reasons;
 * ``staged/``     -- each run's decisions before numbering, written once and read back.
 
-A run first re-publishes any logged decision missing from ``appended/`` or
-``quarantine/`` (a stop between the two writes), then decides only the seqs
-the log does not hold, and appends their decisions before publishing them.
+The first three hold a folder ``run=<n>`` for each run.  Only the last run can
+have stopped before all its decisions were published, so a new run first
+publishes what is missing of that one.  Then it decides only the seqs the log
+does not hold, and logs their decisions before publishing them.
 Re-running with the same ``state_dir`` therefore never applies a seq twice.
 The current table is the stored one plus ``appended/``; new ids start above
 the largest id of both.
@@ -33,11 +34,11 @@ from tillbook.sources.tables import read_table
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when nothing was written there yet."""
+    """The Parquet data at ``path``, or None when nothing was written there yet, or a first write was cut short."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -47,21 +48,22 @@ def _as_table(decisions: DataFrame, schema) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def publish(spark: SparkSession, state_dir: str, schema) -> None:
-    """Append logged decisions not yet published to ``appended/`` and ``quarantine/`` (idempotent)."""
-    decisions = read_if_present(spark, f"{state_dir}/decisions")
-    if decisions is None:
-        return
-    accepted = _as_table(decisions, schema)
-    done = read_if_present(spark, f"{state_dir}/appended")
-    if done is not None:
-        accepted = accepted.join(done.select("id"), "id", "left_anti")
-    accepted.write.mode("append").parquet(f"{state_dir}/appended")
+def publish(spark: SparkSession, state_dir: str, schema, run: int) -> None:
+    """Append a run's logged decisions not yet published to ``appended/`` and ``quarantine/`` (idempotent)."""
+    decisions = spark.read.parquet(f"{state_dir}/decisions/run={run}")
     rejected = decisions.where(F.col("status") == F.lit(ingest.REJECTED))
-    held = read_if_present(spark, f"{state_dir}/quarantine")
-    if held is not None:
-        rejected = rejected.join(held.select("seq"), "seq", "left_anti")
-    rejected.write.mode("append").parquet(f"{state_dir}/quarantine")
+    for rows, key, target in ((_as_table(decisions, schema), "id", f"{state_dir}/appended/run={run}"),
+                              (rejected, "seq", f"{state_dir}/quarantine/run={run}")):
+        done = read_if_present(spark, target)
+        if done is not None:
+            rows = rows.join(done.select(key), key, "left_anti").select(rows.columns)
+        rows.write.mode("append").parquet(target)
+
+
+def appended_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """All rows that runs with this state folder have added to the table, or None before the first run."""
+    rows = read_if_present(spark, f"{state_dir}/appended")
+    return None if rows is None else rows.drop("run")
 
 
 def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema, state_dir: str,
@@ -72,20 +74,23 @@ def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema,
     ``status``, ``reason`` and the parsed columns.  Returns the whole decision
     log, read back from storage.
     """
-    publish(spark, state_dir, schema)
-    appended = read_if_present(spark, f"{state_dir}/appended")
-    current = table if appended is None else table.unionByName(appended)
-    requests = ingest.distinct_requests(intake)
+    requests, run = ingest.distinct_requests(intake), 1
     logged = read_if_present(spark, f"{state_dir}/decisions")
     if logged is not None:
         requests = requests.join(logged.select("seq"), "seq", "left_anti")
+        last = logged.agg(F.max("run")).first()[0]
+        if last is not None:
+            publish(spark, state_dir, schema, last)
+            run = last + 1
+    appended = appended_rows(spark, state_dir)
+    current = table if appended is None else table.unionByName(appended)
     # Decisions feed a numbering pass, a join and the log write: compute them once into a
     # staged table of this run in the state folder, then number the staged rows.
     staged = f"{state_dir}/staged/{uuid.uuid4().hex}"
     decide(requests, current).write.parquet(staged)
     decided = ingest.with_new_ids(spark.read.parquet(staged), current.select("id"))
-    decided.select(*columns).write.mode("append").parquet(f"{state_dir}/decisions")
-    publish(spark, state_dir, schema)
+    decided.select(*columns).write.mode("append").parquet(f"{state_dir}/decisions/run={run}")
+    publish(spark, state_dir, schema, run)
     return spark.read.parquet(f"{state_dir}/decisions").select(*columns)
 
 

@@ -50,7 +50,7 @@ def live_stock(spark: SparkSession, folder: str, state_dir: str | None = None, s
     """Every product's stock and status, kept current as movements stream in."""
     paths = _paths(spark, "live_stock", state_dir)
     movements = _stream(spark, folder, "inventory", source, files_per_batch)
-    live.start_update_stream(live.stock_stream(movements), paths).awaitTermination()
+    live.start_update_stream(live.stock_stream(movements), paths, ["product_id"]).awaitTermination()
     return live.live_stock_result(spark, paths, read_table(spark, folder, "products"))
 
 
@@ -62,7 +62,7 @@ def live_profit_by_day(spark: SparkSession, folder: str, state_dir: str | None =
     takings = _stream(spark, folder, "takings", takings_source, files_per_batch)
     expenses = _stream(spark, folder, "expenses", expenses_source, files_per_batch)
     products = read_table(spark, folder, "products")
-    live.start_update_stream(live.daily_profit_stream(takings, expenses, products), paths).awaitTermination()
+    live.start_update_stream(live.daily_profit_stream(takings, expenses, products), paths, ["day"]).awaitTermination()
     return live.live_profit_result(spark, paths)
 
 
@@ -72,7 +72,7 @@ def live_best_seller_by_day(spark: SparkSession, folder: str, state_dir: str | N
     paths = _paths(spark, "live_best_seller_by_day", state_dir)
     takings = _stream(spark, folder, "takings", source, files_per_batch)
     products = read_table(spark, folder, "products")
-    live.start_update_stream(live.units_by_day_and_name_stream(takings, products), paths).awaitTermination()
+    live.start_update_stream(live.units_by_day_and_name_stream(takings, products), paths, ["day", "name"]).awaitTermination()
     return live.live_best_seller_result(spark, paths)
 
 
@@ -81,7 +81,7 @@ def live_expense_breakdown_by_month(spark: SparkSession, folder: str, state_dir:
     """The monthly expense breakdown by description, kept current as expenses stream in."""
     paths = _paths(spark, "live_expense_breakdown_by_month", state_dir)
     expenses = _stream(spark, folder, "expenses", source, files_per_batch)
-    live.start_update_stream(live.expense_by_month_and_label_stream(expenses), paths).awaitTermination()
+    live.start_update_stream(live.expense_by_month_and_label_stream(expenses), paths, ["month_start", "label"]).awaitTermination()
     return live.live_breakdown_result(spark, paths)
 
 
@@ -117,18 +117,11 @@ def live_guard(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, sta
                source: str | None = None, files_per_batch: int | None = None,
                replay_window: str | None = None) -> DataFrame:
     """Decide streamed movement requests under the no-overdraw rule, balances carried across batches."""
-    base = state_dir or new_run_dir(spark, "live_guard")
-    paths = _paths(spark, "live_guard", base)
+    paths = _paths(spark, "live_guard", state_dir)
     requests = _stream(spark, folder, "movement_requests", source, files_per_batch)
     products, inventory = read_table(spark, folder, "products"), read_table(spark, folder, "inventory")
-    opening = spark.read.parquet(write_table(live.opening_balances(inventory), f"{base}/opening/{uuid.uuid4().hex}"))
-    decided = live.guard_stream(requests, products, opening, dt.date.fromisoformat(today), replay_window)
-    id_base = _max_id(spark, folder, "inventory")
-    decided = decided.withColumn("new_id", F.when(F.col("status") == F.lit("accepted"), F.lit(id_base) + F.col("seq")))
-    accepted = [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"]
-    decision_columns = ["seq", "status", "reason", "new_id", "product_id", "type", "quantity", "note", "date",
-                        "available", "balance_after"]
-    live.start_intake_stream(decided, paths, accepted, decision_columns).awaitTermination()
+    live.start_guard_stream(requests, products, inventory, paths, dt.date.fromisoformat(today),
+                            _max_id(spark, folder, "inventory"), replay_window).awaitTermination()
     return live.intake_result(spark, paths, ["seq", "status", "product_id", "available", "balance_after"])
 
 

@@ -5,7 +5,8 @@ mode keeps one state row per key (product, day, month and label) in the
 checkpoint; each micro-batch's changed keys are written by ``foreachBatch``
 to ``<sink>/batch_id=<n>`` with overwrite, so a batch replayed after a
 failure replaces its own output instead of adding to it.  The current result
-is, per key, the row of the highest batch id.  No watermark is set on the
+is, per key, the row of the highest batch id; now and then these rows are
+written together, so that a result need not read every batch there ever was.  No watermark is set on the
 business date: backdated and late rows always count in their own period, and
 state stays bounded by the number of keys.
 
@@ -16,22 +17,20 @@ the row names, not by arrival time.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.functions.parsing import is_blank
 from tillbook.operators import ingest
 from tillbook.operators.expenses import share_pct
-from tillbook.operators.stock import signed_quantity, stock_status
+from tillbook.operators.stock import current_stock, signed_quantity, stock_status
 from tillbook.operators.common import money
+from tillbook.plans.intake import read_if_present
 from tillbook.schema import SCHEMAS
-from tillbook.session import ensure_importable
 
 
 @dataclass(frozen=True)
@@ -64,24 +63,42 @@ def _mode(batch_id: int) -> str:
     return "overwrite" if batch_id >= 0 else "ignore"
 
 
-def _batch_writer(sink: str):
+#: After so many micro-batches, the latest row of every key is written together, so that readers need few of them.
+MERGE_EVERY = 100
+
+
+def _batch_writer(spark: SparkSession, sink: str, keys: list[str] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode(_mode(batch_id)).parquet(f"{sink}/batch_id={batch_id}")
+        if keys and batch_id % MERGE_EVERY == MERGE_EVERY - 1 and batch_id > 0:
+            latest_rows(spark, sink, keys, batch_id).write.mode("overwrite").parquet(f"{sink}-merged/batch_id={batch_id}")
     return write
 
 
-def start_update_stream(aggregated: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Run an aggregating stream in update mode into the idempotent per-batch sink."""
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_nothing_yet(aggregated, _batch_writer(paths.sink))))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _start(writer: DataStreamWriter, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", paths.checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
 
+def start_update_stream(aggregated: DataFrame, paths: StreamPaths, keys: list[str] | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Run a stream in update mode into the idempotent per-batch sink, to be read by ``latest_rows`` with ``keys``."""
+    writer = _nothing_yet(aggregated, _batch_writer(aggregated.sparkSession, paths.sink, keys))
+    return _start(aggregated.writeStream.outputMode("update").foreachBatch(writer), paths, available_now)
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Per key, the values written by the most recent micro-batch."""
-    written = spark.read.parquet(sink)
+
+def latest_rows(spark: SparkSession, sink: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Per key, the values written by the most recent micro-batch.
+
+    Reads the last merged rows, of a batch earlier than ``before`` if given, and the batches since then.
+    """
+    written, merged = spark.read.parquet(sink), read_if_present(spark, f"{sink}-merged")
+    if merged is not None:
+        if before is not None:
+            merged = merged.where(F.col("batch_id") < before)
+        last = merged.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            written = written.where(F.col("batch_id") > last).unionByName(merged.where(F.col("batch_id") == last))
     values = [c for c in written.columns if c not in keys and c != "batch_id"]
     last = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -173,10 +190,8 @@ def _intake_writer(sink: str, accepted_columns: list[str], decision_columns: lis
 
 def start_intake_stream(decided: DataFrame, paths: StreamPaths, accepted_columns: list[str],
                         decision_columns: list[str], available_now: bool = True) -> StreamingQuery:
-    writer = (decided.writeStream.outputMode("append").option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_nothing_yet(decided, _intake_writer(paths.sink, accepted_columns, decision_columns))))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = _nothing_yet(decided, _intake_writer(paths.sink, accepted_columns, decision_columns))
+    return _start(decided.writeStream.outputMode("append").foreachBatch(writer), paths, available_now)
 
 
 def _with_status(cleaned: DataFrame) -> DataFrame:
@@ -256,74 +271,45 @@ def product_deletion_stream(deletions: DataFrame, products: DataFrame, named: Da
 
 # --- live guard --------------------------------------------------------------
 
-GUARD_OUTPUT = ("seq long, status string, reason string, product_id long, type string, quantity int, note string, "
-                "date date, available long, balance_after long")
-GUARD_STATE = "balance long"
+GUARD_DECISIONS = ("seq long, status string, reason string, new_id long, product_id long, type string, quantity int, "
+                   "note string, date date, available long, balance_after long")
 
 
-def guard_state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one product's requests of a micro-batch in seq order, carrying its balance in ``state``.
+def _guard_writer(spark: SparkSession, sink: str, inventory: DataFrame, id_base: int):
+    """Decide a micro-batch like a batch intake, from the balances that the one before it left.
 
-    The opening balance (from the stored ledger) is used the first time a
-    product is seen.  Requests that failed cleaning pass through as rejected;
-    they come in lanes of their own, which need no state.
+    Each batch writes one balance per product.  The first one starts from the stored ledger, and a batch that runs
+    again starts from the same balances as before, so its decisions are the same.  The requests are written first and
+    read back by ``spark``, where, unlike in a stream's own session, adaptive execution is on.
     """
-    chunks = list(batches)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if not rows["seq"].is_monotonic_increasing:
-        rows = rows.sort_values("seq", kind="stable")
-    balance = state.get[0] if state.exists else None
-    if balance is None:
-        first = rows["opening"].iloc[0]
-        balance = 0 if pd.isna(first) else int(first)
-    reasons = rows["reason"].tolist()
-    n = len(reasons)
-    status, available, after = [ingest.REJECTED] * n, [None] * n, [None] * n
-    for i, (reason, kind, qty) in enumerate(zip(reasons, rows["type"].tolist(), rows["quantity"].tolist())):
-        if isinstance(reason, str):
-            continue
-        if kind == "IN":
-            balance += int(qty)
-        elif int(qty) <= balance:
-            balance -= int(qty)
+    columns = [part.split()[0] for part in GUARD_DECISIONS.split(", ")]
+    publish = _intake_writer(sink, [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"], columns)
+    publish(spark.createDataFrame([], GUARD_DECISIONS), -1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        requests = f"{sink}/requests/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(requests)
+        if batch_id:
+            balances = spark.read.parquet(f"{sink}/balances/batch_id={batch_id - 1}")
         else:
-            reasons[i] = "insufficient stock"
-            available[i] = balance
-            continue
-        status[i] = ingest.ACCEPTED
-        after[i] = balance
-    if key[1] == 0:
-        state.update((int(balance),))
-    yield pd.DataFrame({
-        "seq": rows["seq"].to_numpy(), "status": status, "reason": reasons,
-        "product_id": rows["product_id"].astype("Int64").to_numpy(), "type": rows["type"].tolist(),
-        "quantity": rows["quantity"].astype("Int32").to_numpy(), "note": rows["note"].tolist(),
-        "date": rows["date"].tolist(),
-        "available": pd.array(available, dtype="Int64"), "balance_after": pd.array(after, dtype="Int64"),
-    })
-
-
-#: Lanes that requests which failed cleaning are spread over, so that those without a product don't form one group.
-REJECT_LANES = 256
-
-
-def opening_balances(inventory: DataFrame) -> DataFrame:
-    """``product_id, opening`` over the stored ledger."""
-    return inventory.groupBy("product_id").agg(F.sum(signed_quantity()).cast("bigint").alias("opening"))
-
-
-def guard_stream(requests: DataFrame, products: DataFrame, opening: DataFrame, today: dt.date,
-                 replay_window: str | None = None) -> DataFrame:
-    """Cleaned movement requests decided by the no-overdraw rule, balances carried across micro-batches.
-
-    Replayed copies are dropped across batches first (state keyed by seq), so
-    every distinct request is decided exactly once, in arrival order: by
-    micro-batch, then by seq within a batch.  ``opening`` (see
-    ``opening_balances``) is read in every micro-batch, so pass a written table.
+            balances = current_stock(inventory).withColumnRenamed("current_stock", "balance")
+        decided = ingest.decide_from_balances(spark.read.parquet(requests), balances)
+        new_id = F.when(F.col("status") == F.lit(ingest.ACCEPTED), F.lit(id_base) + F.col("seq"))
+        publish(decided.withColumn("new_id", new_id), batch_id)
+        changes = spark.read.parquet(f"{sink}/appended/batch_id={batch_id}").select(
+            "product_id", signed_quantity().cast("bigint").alias("balance"))
+        after = balances.unionByName(changes).groupBy("product_id").agg(F.sum("balance").alias("balance"))
+        after.write.mode("overwrite").parquet(f"{sink}/balances/batch_id={batch_id}")
+    return write
+
+
+def start_guard_stream(requests: DataFrame, products: DataFrame, inventory: DataFrame, paths: StreamPaths, today: dt.date,
+                       id_base: int, replay_window: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Decide cleaned movement requests by the no-overdraw rule, balances carried across micro-batches.
+
+    Replayed copies are dropped across batches first (state keyed by seq), so every distinct request is decided exactly
+    once, in arrival order: by micro-batch, then by seq within a batch.
     """
-    ensure_importable(requests.sparkSession)
     cleaned = ingest.clean_movements(drop_replays(requests, replay_window), products, today)
-    lane = F.when(F.col("reason").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("seq"), F.lit(REJECT_LANES)).cast("int") + 1)
-    with_opening = cleaned.join(opening, "product_id", "left").withColumn("lane", lane)
-    return with_opening.groupBy("product_id", "lane").applyInPandasWithState(
-        guard_state_step, GUARD_OUTPUT, GUARD_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = _guard_writer(requests.sparkSession, paths.sink, inventory, id_base)
+    return _start(cleaned.writeStream.outputMode("append").foreachBatch(writer), paths, available_now)
