@@ -108,3 +108,13 @@ def test_the_last_periods_of_the_calendar(spark):
     days = spark.createDataFrame([(D(9999, 12, 31),), (D(9998, 12, 31),)], "date date")
     for grain, key in (("yearly", "9999"), ("monthly", "9999-12"), ("daily", "9999-12-31")):
         assert days.where(in_period("date", resolve_period(grain, key))).count() == 1
+
+
+def test_bulk_loaded_rows_are_complete_and_numbered_on(spark, tmp_path):
+    q.load_requests(spark, str(SMALL), today="2026-06-30", out=str(tmp_path))
+    for table in ("inventory", "takings", "expenses"):
+        stored, loaded = spark.read.parquet(str(SMALL / f"{table}.parquet")), spark.read.parquet(str(tmp_path / "loaded" / table))
+        last = stored.agg({"id": "max"}).first()[0]
+        ids = sorted(r["id"] for r in loaded.select("id").collect())
+        assert ids == list(range(last + 1, last + 1 + len(ids))) and ids
+        assert loaded.columns == stored.columns and loaded.where("date IS NULL").count() == 0

@@ -10,7 +10,7 @@ from ledger_tables import ODD, SMALL, duck, spark_rows, sql_rows
 from tillbook.functions.periods import resolve_period
 from tillbook.operators import (audits, expenses, feeds, finance, guard, history, ingest, maintain, rankings, statements, stock,
                                 trend, validate)
-from tillbook.plans import closing, dashboard
+from tillbook.plans import closing, dashboard, loading
 from tillbook.plans import queries as q
 from tillbook.streaming import jobs as live
 from tillbook.vocabulary import PAYMENT_TYPES
@@ -100,6 +100,7 @@ CASES = {
     "repair_ledger": (q.repair_ledger, history.REPAIR_LEDGER_SQL),
     "stock_on_hand_by_lot": (q.stock_on_hand_by_lot, Template(stock.STOCK_ON_HAND_BY_LOT_SQL).substitute(as_of=q.DEFAULT_AS_OF)),
     "validate_requests": (q.validate_requests, validate.VALIDATE_REQUESTS_SQL),
+    "load_requests": (q.load_requests, loading.LOAD_REQUESTS_SQL),
     "close_books": (q.close_books, Template(closing.CLOSE_BOOKS_SQL).substitute(today=q.DEFAULT_AS_OF)),
     "ingest_product_changes_live": (live.ingest_product_changes_live, maintain.PRODUCT_CHANGE_DECISIONS_SQL),
     "ingest_product_deletions_live": (live.ingest_product_deletions_live, maintain.DELETE_PRODUCTS_SQL),

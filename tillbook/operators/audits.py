@@ -81,11 +81,11 @@ def ledger_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, id, rule) violated by the stored tables.
 
     Rules: duplicate_id, missing_value, bad_type, unknown_product, too_long.
-    Unknown products are found by reducing each fact table to its distinct
-    product ids first, so the anti join sees one row per product.
+    Rows of unknown products are found by an anti join with the catalogue, the
+    small side, so they need no shuffle while it can be broadcast.
     """
     products = tables["products"]
-    known = products.select(F.col("id").alias("product_id")).distinct()
+    known = products.select(F.col("id").alias("product_id"))
     out = []
     for name, df in tables.items():
         tag = F.lit(name).alias("table_name")

@@ -342,11 +342,9 @@ def check_references(rows: DataFrame, products: DataFrame, nullable: bool = Fals
     """Split rows into those naming an existing product and orphans.
 
     A NULL ``product_id`` is an orphan unless ``nullable`` (amount-only takings).
-    Distinct referenced ids are matched first, so the catalogue join sees one
-    row per product, and the rows are then split by a semi and an anti join.
+    The catalogue is the small side of both joins, so rows need no shuffle while it can be broadcast.
     """
-    referenced = rows.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    known = referenced.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    known = products.select(F.col("id").alias("product_id"))
     named = rows.where(F.col("product_id").isNotNull())
     ok = named.join(known, "product_id", "left_semi")
     orphans = named.join(known, "product_id", "left_anti")

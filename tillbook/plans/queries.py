@@ -22,7 +22,7 @@ from tillbook.operators import approx, audits, classify, feeds, finance, forecas
 from tillbook.operators import expenses as expense_ops
 from tillbook.operators import statements, stock, trend, validate
 from tillbook.operators.ingest import clean_product_changes, distinct_requests
-from tillbook.plans import closing, dashboard, intake
+from tillbook.plans import closing, dashboard, intake, loading
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_csv, write_json, write_table
 from tillbook.sources.tables import read_table
@@ -502,6 +502,11 @@ def validate_requests(spark: SparkSession, folder: str, out: str | None = None)
     return reduce(DataFrame.unionByName, faults)
 
 
+def load_requests(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Load sound movement, sales and expense requests in bulk, without the stock guard, and count the others by fault."""
+    return loading.load_requests(spark, folder, _date(today), out or new_run_dir(spark, "load_requests"))
+
+
 def close_books(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
     """Apply all six intakes to the stored tables and return the monthly profit and loss of the resulting books."""
     return closing.close_books(spark, folder, _date(today), state_dir)
