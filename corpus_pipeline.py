@@ -39,15 +39,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that is the same to 80 %."""
+    """Keep one document of each group that is the same to 80 %, the one with the smallest doc_id.
+
+    Rows that share this doc_id stay together, and rows without an id stay.
+    """
     kept = near_duplicate_groups(docs).where("kept").select("doc_id").where("doc_id is not null").distinct()
     return docs.where("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = contained_items(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item.
+
+    Texts decide, not ids: a document without an id goes like any other, and one that shares its id with a leak stays.
+    """
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    leaks = contained_items(texts, read(spark, folder, "benchmark"), key="text_key").select("text_key").distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

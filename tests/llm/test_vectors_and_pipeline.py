@@ -37,3 +37,14 @@ def test_pipeline_packs_what_is_left(spark):
     kept = placed.select("doc_id").distinct()
     assert 0.7 * documents.count() < kept.count() < documents.count()
     assert kept.join(documents.where("text is null"), "doc_id").count() == 0
+
+
+def test_leaks_go_whatever_their_ids_are(spark, tmp_path):
+    item = "which of these nine made up words ends the only question of this small test"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    filler = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, f"{filler} {item} {filler}", "a"), (1, filler, "b"), (None, f"{item} {filler}", "c"),
+                                  (None, None, "d"), (2, "", "e")], "doc_id long, text string, text_key string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(r["text_key"] for r in left.collect()) == ["b", "d", "e"]
