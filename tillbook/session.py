@@ -74,8 +74,8 @@ _SHIPPED_TO: set[str] = set()
 def ensure_importable(spark: SparkSession) -> None:
     """In local mode, ship this package to the Python workers once per application.
 
-    Only the few operators that run Python on executors (the stock guard, its
-    streaming form and the Unicode normaliser) need it.  Local Python workers
+    Only the operators that run Python on executors, such as the stock guard and
+    the Unicode normaliser, need it.  Local Python workers
     do not see the driver's import path, so the package is zipped on the
     machine and added with ``addPyFile``.  On a cluster the package must be
     installed on the executors or passed with ``--py-files``; nothing is
