@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -106,30 +107,63 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontamination.contained_items(table(spark, docs), bench.limit(0)).count() == 0
 
 
-def test_lm_scores_count_every_token_and_sum_to_one(spark):
+def backoff_model(texts):
+    """log10 probability of a word after a history, over plain dictionaries with every n-gram seen twice or more."""
+    counts = [Counter() for _ in range(4)]
+    for t in texts:
+        w = [*tokens(t), None]
+        for n in (1, 2, 3):
+            counts[n].update(tuple(w[i:i + n]) for i in range(len(w) - n + 1))
+    total = sum(counts[1].values()) + len(counts[1]) + 1
+    after = {}
+    for n in (2, 3):
+        for g, c in counts[n].items():
+            if c >= 2:
+                after.setdefault(g[:-1], {})[g[-1]] = (c - 0.5) / counts[n - 1][g[:-1]]
+
+    @functools.cache
+    def backoff(history):
+        seen = after[history]
+        return max(1 - sum(seen.values()), 1e-12) / max(1 - sum(probability(history[1:], w) for w in seen), 1e-12)
+
+    def probability(history, word):
+        if not history:
+            return (counts[1][word,] + 1) / total
+        if word in after.get(history, ()):
+            return after[history][word]
+        return (backoff(history) if history in after else 1) * probability(history[1:], word)
+
+    return counts, total, after, probability
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.01, 2.0])  # all words, some or none have numbers
+def test_lm_scores_equal_a_plain_backoff_model(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "WORD_SHARE", share)
     texts = made_texts()
-    docs = table(spark, texts)
-    got = lm_scoring.lm_scores(docs, F.col("doc_id") % 3 != 0).collect()
-    counts = Counter(w for i, t in texts if i is not None and i % 3 for w in [*tokens(t), None])
-    n, v = sum(counts.values()), len(counts)
-    want = sorted((len(tokens(t)) + 1, round(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*tokens(t), None]), 6))
-                  for _, t in texts)
-    assert sorted((r["n_tokens"], round(r["base_score"], 6)) for r in got) == want
-    assert {r["train_tokens"] for r in got} == {n}
+    got = lm_scoring.lm_scores(table(spark, texts), F.col("doc_id") % 3 != 0).collect()
+    counts, total, after, probability = backoff_model([t for i, t in texts if i is not None and i % 3])
+    want = []
+    for i, t in texts:
+        w = [*tokens(t), None]
+        want.append((str(i), len(w), sum((x,) in counts[1] for x in w), sum(math.log10((counts[1][x,] + 1) / total) for x in w),
+                     sum(math.log10(probability(tuple(w[max(0, k - 2):k]), x)) for k, x in enumerate(w))))
+    got_rows = sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in got)
+    assert len(got_rows) == len(want)
+    for one, other in zip(got_rows, sorted(want)):
+        assert one[:3] == other[:3] and one[3:] == pytest.approx(other[3:], abs=1e-6)
+    assert {r["train_tokens"] for r in got} == {sum(counts[1].values())}
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
-    learned = docs.where("doc_id % 3 <> 0")
-    model = lm_scoring.learn(learned, lm_scoring.word_counts(learned))
-    model.prepare()
-    unseen = 10 ** -math.log10(model.total)
-    for state in [0, *list(model.failures)[:5]]:
-        # Put the automaton into the state, and sum over all next words and the unseen one.
-        def weight(word, state=state):
-            model._start.append((0.0, state))
-            out = model.traverse([len(model._start) - 1, word])
-            model._start.pop()
-            return 10 ** out
-        total = sum(weight(k) for k in range(1, len(model.vocabulary) + 1)) + 10 ** model._unwound[state] * unseen
-        assert total == pytest.approx(1, abs=1e-6)
+    for history in [(), *list(after)[:5], *list(after)[-5:]]:
+        rest = probability(history, "never seen")
+        assert sum(probability(history, w) for w, in counts[1]) + rest == pytest.approx(1, abs=1e-6)
+
+
+def test_lm_keeps_rare_ngrams_in_a_large_corpus(spark):
+    """Two copies of a phrase count among a million and a half other tokens."""
+    filler = [(i, " ".join(["common words"] * 5000)) for i in range(150)]
+    docs = table(spark, [*filler, (1000, "quaint little phrase"), (1001, "quaint little phrase"), (1002, "phrase little quaint")])
+    got = {r["doc_id"]: r["score"] for r in lm_scoring.lm_scores(docs, F.col("doc_id") != 1002).where("doc_id >= 1000").collect()}
+    assert got[1000] == got[1001] and got[1000] > got[1002] + 5
 
 
 def test_languages_are_told_on_held_out_documents(spark):

@@ -1,11 +1,10 @@
 """Log-probability of whole texts under a word n-gram model that is learned from the corpus.
 
-All words are counted, however rare.  Words that make up a fixed share of the tokens get a place in a backoff
-automaton, with the longer n-grams over them that are frequent, too: a state for each history, an arc for each word
-seen after it and a failure arc, weighted with the backoff factor, to the next shorter history.  Because the shares
-are fixed, the automaton is bounded whatever the corpus holds.  One pass from left to right through each text carries
-the state and adds up the weights.  A rare word leads back to the start state, and its count, from the full table,
-is joined to the texts that hold it.
+All words are counted, and all n-grams of two and three words that occur twice or more are kept, however large the
+corpus is.  They form a backoff automaton: a state for each history, an arc for each word seen after it and a failure
+arc, weighted with the backoff factor, to the next shorter history.  The automaton is never in one place.  Each n-gram
+has one weight instead: what its arc adds to the failure path that it spares.  The log-probability of a text is then
+the sum of the weights of all n-grams in it, and each task adds up those of its own histories.
 
 A text is its words (``[^\\x20\\x09-\\x0D]+``, with A-Z lower-cased) and one end token; null counts as empty.
 """
@@ -19,20 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.groups import saved
+from tillbook.llm.groups import by_cell
 from tillbook.llm.textkeys import mix, words
-from tillbook.session import ensure_importable
+from tillbook.session import ensure_importable, new_run_dir
 
-#: Share of the tokens that a word of the automaton needs: at most a million words.
+#: Share of the tokens from which on a word has a short number, which every task knows: at most a million words.
 WORD_SHARE = 1e-6
-#: Share that an n-gram of the automaton needs: at most half a million of each length.
-GRAM_SHARE = 2e-6
-LONGEST = 3
+#: Fewest occurrences of an n-gram with an arc of its own.
+LEAST = 2
 #: What is taken off each count of an n-gram for the words not seen after its history.
 DISCOUNT = 0.5
 END = mix(np.array([1], np.uint64))[0]
-_BITS = 20
-_MASK = (1 << _BITS) - 1
+#: Tokens whose histories share a cell, and the fewest cells.
+CELL_TOKENS, CELLS = 1 << 21, 64
+_LEAST_LEFT = 1e-12
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,155 +39,210 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.insert(keys, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _counted(parts: list[np.ndarray], name: str) -> pa.RecordBatch:
-    values, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.int64), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64, copy=False)), pa.array(counts)], names=[name, "n"])
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) for each distinct token of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _counted([keys.view(np.int64) for _, keys, _ in _tokens(batch["text"])], "word")
+            parts = [keys.view(np.int64) for _, keys, _ in _tokens(batch["text"])]
+            values, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Automaton:
-    """States are histories: 0 for none, else the numbers of the words, 20 bits each."""
-
-    def __init__(self, vocabulary: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> None:
-        self.vocabulary, self.tokens = vocabulary, tokens
-        self.total = tokens + distinct + 1
-        #: For each length from 2 on: sorted n-grams, their counts, log10 weights of their arcs.
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        #: log10 of the backoff factor by state.
-        self.failures: dict[int, float] = {}
-        self.counts = np.concatenate([[0], counts])
-        self.unigrams = np.log10((self.counts + 1) / self.total)
-        self._arcs = None
-
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each word, 0 for those without a place."""
-        if not len(self.vocabulary):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.vocabulary, keys), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == keys, at + 1, 0)
-
-    def grams(self, numbers: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-        """All n-grams of the given length whose shorter parts have a place."""
-        ends = np.repeat(bounds[1:], np.diff(bounds))
-        at = np.flatnonzero((numbers > 0) & (np.arange(len(numbers)) + length <= ends))
-        grams = numbers[at]
-        for k in range(1, length):
-            following = numbers[at + k]
-            grams = (grams << _BITS) | following
-            kept = following > 0
-            if 1 < k + 1 < length:
-                kept &= self._has(k + 1, grams)
-            elif length > 2 and k + 1 == length:
-                kept &= self._has(length - 1, grams & ((1 << _BITS * (length - 1)) - 1))
-            at, grams = at[kept], grams[kept]
-        return grams
-
-    def _has(self, length: int, grams: np.ndarray) -> np.ndarray:
-        known = self.levels[length - 2][0]
-        if not len(known):
-            return np.zeros(len(grams), bool)
-        return known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
-
-    def _weight(self, length: int, grams: np.ndarray) -> np.ndarray:
-        """Probability of the last word after the ones before it, where that n-gram has a place."""
-        if length == 1:
-            return 10 ** self.unigrams[grams]
-        known, _, weights = self.levels[length - 2]
-        return 10 ** weights[np.searchsorted(known, grams)]
-
-    def add_level(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Take up the n-grams of the next length, with absolute discounting and backoff factors that sum to one."""
-        length = len(self.levels) + 2
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        histories, first = grams >> _BITS, np.zeros(0, np.int64)
-        if len(grams):
-            first = np.flatnonzero(np.concatenate([[True], histories[1:] != histories[:-1]]))
-            if length == 2:
-                totals = self.counts[histories]
-            else:
-                known, seen, _ = self.levels[-1]
-                totals = seen[np.searchsorted(known, histories)]
-            shares = (counts - DISCOUNT) / totals
-            shorter = self._weight(length - 1, grams & ((1 << _BITS * (length - 1)) - 1))
-            left = np.maximum(1 - np.add.reduceat(shares, first), 1e-12)
-            free = np.maximum(1 - np.add.reduceat(shorter, first), 1e-12)
-            self.failures.update(zip(histories[first].tolist(), np.log10(left / free).tolist()))
-            self.levels.append((grams, counts, np.log10(shares)))
-        else:
-            self.levels.append((grams, counts, np.zeros(0)))
-
-    def _state(self, words: int) -> int:
-        """The longest end of the history that has arcs."""
-        while words and words not in self.failures:
-            length = (words.bit_length() - 1) // _BITS
-            words &= (1 << _BITS * length) - 1
-        return words
-
-    def prepare(self) -> None:
-        """Build the arcs, once in each worker."""
-        if self._arcs is not None:
-            return
-        self._start = [(w, self._state(k)) for k, w in enumerate(self.unigrams.tolist())]
-        self._arcs = {g: (w, self._state(g)) for grams, _, weights in self.levels
-                      for g, w in zip(grams.tolist(), weights.tolist())}
-        self._falls, self._unwound = {}, {0: 0.0}
-        for state in sorted(self.failures):
-            shorter = self._state(state & ((1 << _BITS * ((state.bit_length() - 1) // _BITS)) - 1))
-            self._falls[state] = self.failures[state], shorter
-            self._unwound[state] = self.failures[state] + self._unwound[shorter]
-
-    def traverse(self, numbers: list[int]) -> float:
-        """log10 weight of the path that spells the words; for rare ones only that of the way back to the start."""
-        arcs, start, falls, unwound = self._arcs, self._start, self._falls, self._unwound
-        total, state = 0.0, 0
-        for word in numbers:
-            if not word:
-                total += unwound[state]
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state << _BITS | word)
-                if arc is not None:
-                    break
-                weight, state = falls[state]
-                total += weight
-            else:
-                arc = start[word]
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def learn(texts: DataFrame, counts: DataFrame) -> Automaton:
-    """Build the automaton from texts and their word counts."""
-    spark = texts.sparkSession
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") >= max(1.0, tokens * WORD_SHARE)).toArrow()
-    keys = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model = Automaton(keys[order], frequent["n"].to_numpy()[order], tokens, distinct)
-    for length in range(2, LONGEST + 1):
-        shared = spark.sparkContext.broadcast(model)
+class Numbers:
+    """Numbers from 1 on for frequent words, the most frequent first; others are named by their keys, below 0."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        ranks = np.empty(len(keys), np.int64)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(1, len(keys) + 1)
+        order = np.argsort(keys)
+        self.keys, self.ranks = keys[order], ranks[order]
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        rare = (keys | np.uint64(1 << 63)).view(np.int64)
+        if not len(self.keys):
+            return rare
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], rare)
+
+
+def _cell(u: np.ndarray, v: np.ndarray, cells: int) -> np.ndarray:
+    return (mix(mix(u.view(np.uint64)) + v.view(np.uint64)) % np.uint64(cells)).astype(np.int64)
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of 64-bit numbers, byte by byte of equal rank, so that small and sorted ones take little room."""
+    raw = np.stack(columns).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(parts: list[bytes], width: int) -> np.ndarray:
+    out = [np.zeros((width, 0), np.int64)]
+    for part in parts:
+        n = int.from_bytes(part[:8], "little")
+        raw = pa.decompress(part[8:], decompressed_size=n * width * 8, codec="zstd", asbytes=True)
+        out.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, 8, n).transpose(0, 2, 1))
+                   .view(np.int64).reshape(width, n))
+    return np.concatenate(out, axis=1)
+
+
+def _triples(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each pair of neighbours in a text starts, its two words and the word after it, 0 after the end token."""
+    at = np.delete(np.arange(len(numbers)), bounds[1:] - 1)
+    after = np.append(numbers, 0)
+    after[bounds] = 0
+    return at, numbers[at], numbers[at + 1], after[at + 2]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination begins in sorted columns."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(fresh)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, length=length) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _counted([shared.value.grams(shared.value.numbers(keys), bounds, length)
-                                for _, keys, bounds in _tokens(batch["text"])], "gram")
 
-        grams = (texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= max(2.0, tokens * GRAM_SHARE)).toArrow())
-        model.add_level(grams["gram"].to_numpy(), grams["n"].to_numpy())
-    return model
+def _by_cell(cells: int, columns: list[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    cell = _cell(columns[0], columns[1], cells)
+    order = np.lexsort((columns[2], columns[1], columns[0], cell))
+    cell, columns = cell[order], [c[order] for c in columns]
+    cuts = [*_starts(cell).tolist(), len(cell)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield int(cell[a]), [c[a:b] for c in columns]
+
+
+def count_ngrams(texts: DataFrame, numbers, cells: int) -> DataFrame:
+    """(u, v, w, n, share) for each pair (w = 0) and triple of words that occurs ``LEAST`` times or more.
+
+    The share of a triple is its discounted part of what follows its pair, that of a pair what its triples leave.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, keys, bounds in _tokens(batch["text"]):
+                _, *columns = _triples(numbers.value.of(keys), bounds)
+                found = []
+                for cell, own in _by_cell(cells, columns) if len(columns[0]) else ():
+                    first = _starts(*own)
+                    found.append((cell, _packed([*(c[first] for c in own), np.diff(np.append(first, len(own[0])))])))
+                yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()),
+                                                  pa.array([x for _, x in found], pa.binary())], names=["cell", "grams"])
+
+    def count(cell: pa.Table) -> pa.Table:
+        u, v, w, n = _unpacked(cell["grams"].to_pylist(), 4)
+        order = np.lexsort((w, v, u))
+        u, v, w, n = u[order], v[order], w[order], n[order]
+        first = _starts(u, v, w)
+        u, v, w, n = u[first], v[first], w[first], np.add.reduceat(n, first)
+        first = _starts(u, v)
+        pairs = np.add.reduceat(n, first)
+        kept = (n >= LEAST) & (w != 0)
+        share = np.where(kept, (n - DISCOUNT) / np.repeat(pairs, np.diff(np.append(first, len(u)))), 0.0)
+        left, often = 1 - np.add.reduceat(share, first), pairs >= LEAST
+        first = first[often]
+        return pa.table({"u": np.append(u[first], u[kept]), "v": np.append(v[first], v[kept]),
+                         "w": np.append(np.zeros(len(first), np.int64), w[kept]), "n": np.append(pairs[often], n[kept]),
+                         "share": np.append(left[often], share[kept])})
+
+    return by_cell(texts.select("text").mapInArrow(run, "cell long, grams binary"), count,
+                   "u long, v long, w long, n long, share double")
+
+
+def _sent(cells: int, columns: list[np.ndarray], kind: int) -> pa.RecordBatch:
+    found = [(cell, _packed(own)) for cell, own in _by_cell(cells, columns)] if len(columns[0]) else []
+    return _messages([c for c, _ in found], kind, [x for _, x in found])
+
+
+def _messages(cells: list[int], kind: int, grams: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array([kind] * len(cells), pa.int64()),
+                                       pa.array(grams, pa.binary())], names=["cell", "kind", "grams"])
+
+
+def weigh(grams: DataFrame, counts: DataFrame, total: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Words (u, base, failure), and n-grams (u, v, w, x, y) with what the tasks need to weigh them.
+
+    For a pair, x is the weight of its arc and y what its triples leave; for a triple, x is its share and y the
+    probability of its last word after the middle one.
+    """
+    def log_left(column: str) -> Column:
+        return F.log10(F.greatest(1 - F.sum(column), F.lit(_LEAST_LEFT)))
+
+    probability = (F.col("n") + 1) / F.lit(float(total))
+    first = counts.select("u", F.col("n").alias("n_u"))
+    second = counts.select(F.col("u").alias("v"), probability.alias("shorter"))
+    pairs = _stored(grams.where("w = 0").withColumnRenamed("share", "left").join(first, "u").join(second, "v").select(
+        "u", "v", "left", ((F.col("n") - DISCOUNT) / F.col("n_u")).alias("share"), "shorter"), f"{folder}/pairs")
+    failures = pairs.groupBy("u").agg((log_left("share") - log_left("shorter")).alias("failure"))
+    single = _stored(counts.join(failures, "u", "left").select(
+        "u", F.log10(probability).alias("base"), F.coalesce("failure", F.lit(0.0)).alias("failure")), f"{folder}/words")
+    arcs = pairs.join(single, "u").select(
+        "u", "v", F.lit(0).cast("long").alias("w"),
+        (F.log10("share") - F.log10("shorter") - F.col("failure")).alias("x"), F.col("left").alias("y"))
+    longer = grams.where("w <> 0").select("u", "v", "w", F.col("share").alias("x")).join(
+        pairs.select(F.col("u").alias("v"), F.col("v").alias("w"), F.col("share").alias("y")), ["v", "w"])
+    return single, arcs.unionByName(longer)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _keys(*columns: np.ndarray) -> np.ndarray:
+    keys = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        keys = mix(keys * np.uint64(3) + column.view(np.uint64) + np.uint64(1))
+    return keys
+
+
+def _found(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for those that aren't known."""
+    if not len(known):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, values[at], 0.0)
+
+
+_MODEL, _TEXT, _WHOLE = range(3)
+_SUMS = "row long, doc_id long, n_tokens long, n_known long, base double, score double"
+
+
+def _add_up(cell: pa.Table) -> pa.Table | None:
+    """Sums by row of the weights of a cell's n-grams, or what is known of whole rows without a cell."""
+    kinds, grams = cell["kind"].to_numpy(), cell["grams"].to_pylist()
+    parts = [[g for g, k in zip(grams, kinds.tolist()) if k == kind] for kind in range(3)]
+    if parts[_WHOLE]:
+        row, doc_id, named, sizes, known, base, score = _unpacked(parts[_WHOLE], 7)
+        return pa.table({"row": row, "doc_id": pa.array(doc_id, mask=named == 0), "n_tokens": sizes, "n_known": known,
+                         "base": base.view(np.float64), "score": score.view(np.float64)})
+    if not parts[_MODEL] or not parts[_TEXT]:
+        return None
+    u, v, w, x, y = _unpacked(parts[_MODEL], 5)
+    x, y = x.view(np.float64), y.view(np.float64)
+    keys, longer = _keys(u, v), w != 0
+    order = np.flatnonzero(~longer)
+    order = order[np.argsort(keys[order])]
+    pairs, weights, single = keys[order], x[order], v[order] == 0
+    at = np.searchsorted(pairs, keys[longer])
+    taken = np.bincount(at, weights=y[longer], minlength=len(pairs))
+    failures = np.where(single, 0.0, np.log10(np.maximum(np.where(single, 1.0, y[order]), _LEAST_LEFT))
+                        - np.log10(np.maximum(1 - taken, _LEAST_LEFT)))
+    triples = _keys(u[longer], v[longer], w[longer])
+    arcs = np.log10(x[longer]) - np.log10(y[longer]) - failures[at]
+    by_key = np.argsort(triples)
+    bases = np.where(single, y[order], 0.0)
+    del u, v, w, x, y, keys
+
+    u, v, w, row = _unpacked(parts[_TEXT], 4)
+    wanted = _keys(u, v)
+    score = _found(pairs, weights + failures, wanted) + _found(triples[by_key], arcs[by_key], _keys(u, v, w))
+    rare = np.flatnonzero(v == 0)
+    rows, at = np.unique(row, return_inverse=True)
+    add = lambda values, at: np.bincount(at, weights=values, minlength=len(rows)).astype(np.float64)
+    return pa.table({"row": rows, "doc_id": pa.nulls(len(rows), pa.int64()), "n_tokens": np.zeros(len(rows), np.int64),
+                     "n_known": add(_found(pairs, single.astype(float), wanted[rare]), at[rare]).astype(np.int64),
+                     "base": add(_found(pairs, bases, wanted[rare]), at[rare]), "score": add(score, at)})
 
 
 def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -199,41 +253,57 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_importable(spark)
+    folder, share = new_run_dir(spark, "ngrams"), spark.sparkContext.broadcast
     texts = documents.where(learn_from)
-    counts = saved(word_counts(texts))
-    model = learn(texts, counts)
-    shared = spark.sparkContext.broadcast(model)
+    counts = _stored(word_counts(texts), f"{folder}/counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total, cells = tokens + distinct + 1, max(CELLS, tokens // CELL_TOKENS)
+    frequent = counts.where(F.col("n") >= max(1.0, tokens * WORD_SHARE)).toArrow()
+    numbers = share(Numbers(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        model.prepare()
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, paths, known, frequent, rare = [], [], [], [], []
-            for _, keys, bounds in _tokens(batch["text"]):
-                numbers = model.numbers(keys)
-                frequent.append(np.add.reduceat(np.where(numbers > 0, model.unigrams[numbers], 0.0), bounds[:-1]))
-                listed = numbers.tolist()
-                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                    unknown = keys[a:b][numbers[a:b] == 0]
-                    sizes.append(b - a)
-                    known.append(b - a - len(unknown))
-                    paths.append(model.traverse(listed[a:b]))
-                    rare.append(unknown.view(np.int64))
-            lengths = np.concatenate([[0], np.cumsum([len(x) for x in rare])])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(paths, pa.float64()),
-                 pa.array(np.concatenate(frequent) if frequent else [], pa.float64()),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(rare) if rare else [], pa.int64()))],
-                names=["doc_id", "n_tokens", "known", "path", "frequent", "rare"])
-
-    rows = documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, known long, path double, frequent double, rare array<long>")
-    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
-    total = F.lit(float(model.total))
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    seen, logs = F.coalesce("seen", F.lit(0)), F.coalesce("logs", F.lit(0.0)) - F.size("rare") * F.log10(total)
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + seen).alias("n_known"),
-        F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
-        (F.col("frequent") + logs).alias("base_score"), (F.col("path") + logs).alias("score"))
+                [pa.array(numbers.value.of(batch["word"].to_numpy().view(np.uint64))), batch["n"]], names=["u", "n"])
+
+    grams = _stored(count_ngrams(texts, numbers, cells), f"{folder}/grams")
+    single, longer = weigh(grams, counts.mapInArrow(numbered, "u long, n long"), total, folder)
+    known = single.where("u > 0").toArrow().sort_by("u")
+    known = share(tuple(np.append(0.0, known[c].to_numpy()) for c in ("base", "failure")))
+    unseen = -float(np.log10(total))
+    rare = single.where("u < 0").select("u", *(F.lit(0).cast("long").alias(c) for c in "vw"),
+                                        (F.col("base") + F.col("failure") - unseen).alias("x"),
+                                        (F.col("base") - unseen).alias("y"))
+
+    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _sent(cells, [batch[c].to_numpy().view(np.int64) for c in "uvwxy"], _MODEL)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bases, failures = known.value
+        for batch in batches:
+            rows, named = batch["row"].to_numpy(), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            for first, keys, bounds in _tokens(batch["text"]):
+                own = numbers.value.of(keys)
+                at, u, v, w = _triples(own, bounds)
+                sizes = np.diff(bounds)
+                here, row = slice(first, first + len(sizes)), np.repeat(rows[first:first + len(sizes)], sizes)
+                seldom = own < 0
+                none = np.zeros(seldom.sum(), np.int64)
+                yield _sent(cells, [np.append(u, own[seldom]), np.append(v, none), np.append(w, none),
+                                    np.append(row[at], row[seldom])], _TEXT)
+                places = np.where(seldom, 0, own)
+                base = np.where(seldom, unseen, bases[places])
+                add = lambda values: np.add.reduceat(values, bounds[:-1])
+                yield _messages([-1 - int(rows[first])], _WHOLE, [_packed(
+                    [rows[here], ids[here], named[here], sizes, add((~seldom).astype(np.int64)),
+                     add(base).view(np.int64), add(base + failures[places]).view(np.int64)])])
+
+    schema = "cell long, kind long, grams binary"
+    sent = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).mapInArrow(read, schema)
+    sums = by_cell(sent.unionByName(rare.unionByName(longer).mapInArrow(model, schema)), _add_up, _SUMS)
+    added = (F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score"))
+    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *added).select(
+        "doc_id", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")
