@@ -39,12 +39,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that is the same to 80 %, the one with the smallest doc_id.
+    """Keep one row of each group that is the same to 80 %, the one with the smallest doc_id.
 
-    Rows that share this doc_id stay together, and rows without an id stay.
+    Rows are told apart by numbers in a written table, so copies go whether they share an id or have none.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").where("doc_id is not null").distinct()
-    return docs.where("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi"))
+    path = f"{new_run_dir(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_leaks_go_whatever_their_ids_are(spark, tmp_path):
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert sorted(r["text_key"] for r in left.collect()) == ["b", "d", "e"]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids_are(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")  # made-up texts
+    rows = [(None, one, "a"), (None, one, "a"), (7, two, "b"), (7, two, "b"), (5, f"{two} more", "B"), (5, three, "c"),
+            (9, f"{three} more", "C"), (None, f"{three} else", "C"), (None, None, "d"), (None, None, "d"), (5, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r["name"] for r in left.collect()) == ["B", "a", "c", "d", "d", "e"]
