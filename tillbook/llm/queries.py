@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import contained_items
+from tillbook.llm.filter_audit import audit_filters
 from tillbook.llm.language_id import identify_languages
 from tillbook.llm.license_scan import find_licenses
 from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.lm_scoring import lm_scores
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.packing import packed_documents
+from tillbook.llm.parity_join import linked_documents
 from tillbook.llm.token_counts import token_counts
 from tillbook.llm.vector_search import nearest_vectors
+from tillbook.llm.whitening import whiten
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +85,18 @@ def languages_identified(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_counted(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Subword tokens of each document, and whether they are more than 4096."""
     return token_counts(read(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model", tokenizers))
+
+
+def documents_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by five-word shingles that are the same to 80 %, by the smallest id of each linked group."""
+    return linked_documents(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def embeddings_whitened(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 32 principal axes, scaled to unit variance."""
+    return whiten(read(spark, folder, "embeddings"))
+
+
+def filter_orders_audited(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of each order in which they can be applied."""
+    return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
