@@ -38,7 +38,7 @@ def most_apart(sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarra
 
 def spare_segments(size: int, percent: int) -> int:
     """Segments that a set gives beyond those it needs; never falls as sets grow."""
-    return int(most_apart(size, size * 100 // percent, percent)) // 8 + 2
+    return int(most_apart(size, size * 100 // percent, percent)) // 3 + 2
 
 
 def segment_count(size: int, percent: int) -> int:
@@ -47,8 +47,8 @@ def segment_count(size: int, percent: int) -> int:
 
 
 def sketch(runs: np.ndarray) -> bytes:
-    """Parities of a set, in four to eight bits for each run."""
-    bits = max(64, 4 << len(runs).bit_length())
+    """Parities of a set, in one to two bits for each run."""
+    bits = max(64, 1 << len(runs).bit_length())
     flips = np.bincount((runs & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(bool), bitorder="little").tobytes()
 
@@ -243,9 +243,9 @@ def linked_documents(documents: DataFrame, percent: int = 80, width: int = 5) ->
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), _least("doc_id", "text_key").alias("least"))
         .select("set_key", "n_shingles", "sketch", "least.doc_id", "least.text_key"))
     groups = saved(shared_segments(documents, width, percent))
-    proposed = _dealt(groups.join(sets.select("set_key", "n_shingles"), "set_key"), "group")
+    proposed = _dealt(groups.join(sets.select("set_key", "n_shingles"), "set_key"), "group").drop("n_shingles")
     candidates = connected_components(by_cell(
-        proposed.drop("n_shingles").join(sets.select("set_key", "n_shingles", "sketch"), "set_key"), _alike(percent), "a long, b long"))
+        proposed.join(sets.select("set_key", "n_shingles", "sketch"), "set_key"), _alike(percent), "a long, b long"))
     members = sets.drop("sketch").join(candidates.withColumnRenamed("node", "set_key"), "set_key")
     found = connected_components(by_cell(_with_runs(documents, _dealt(members, "component"), width), _same(percent), "a long, b long"))
     named = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key")
