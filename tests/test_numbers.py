@@ -9,7 +9,7 @@ import rows
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import decimal_text, truncated_int_text
-from tillbook.operators import forecast, maintain
+from tillbook.operators import forecast, maintain, sequence
 from tillbook.operators.sequence import with_order_buckets, with_row_numbers
 
 
@@ -48,3 +48,15 @@ def test_an_outlier_does_not_crowd_the_other_rows(spark):
     assert len(sizes) > 1 and max(sizes) < 2 * 10_001 / len(sizes)
     numbered = with_row_numbers(df, "id", "n").where(F.col("n") != F.least("id", F.lit(10_000)) + 1)
     assert numbered.count() == 0
+
+
+def test_ranges_too_large_for_one_sample_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "SAMPLED_KEYS", 600)
+    ids = [*range(5000), *(10**12 + 3 * i for i in range(5000)), 10**17]
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(7)
+    sizes = [r["count"] for r in with_order_buckets(df, "id", 100).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 70 and max(sizes) <= 300
+    numbered = {r["id"]: r["n"] for r in with_row_numbers(df, "id", "n", rows_per_bucket=100).collect()}
+    assert numbered == {i: n for n, i in enumerate(sorted(ids), 1)}
+    same = spark.createDataFrame([(7, i) for i in range(3000)], "day long, id long")
+    assert with_order_buckets(same, "day", 100).select("_bucket").distinct().count() == 1

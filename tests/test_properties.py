@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,23 @@ def test_ranges_without_a_refusal_are_single_steps_of_the_fold(spark, monkeypatc
     assert sum(rows.count() for rows in folded) < 60
 
 
+def test_busy_products_with_many_refusals_settle_in_few_rounds(spark, monkeypatch):
+    r = random.Random(3)
+    requests = [(r.choice([1, 1, 1, 2]), r.choice(["IN", "OUT", "OUT"]), r.randint(1, 6)) for _ in range(6000)]
+    df = spark.createDataFrame([(p, s, k, q) for s, (p, k, q) in enumerate(requests)],
+                               "product_id bigint, seq bigint, type string, quantity int")
+    replayed, fold = [], guard._fold
+    monkeypatch.setattr(guard, "_fold", lambda rows, *rest: replayed.append((rows, rest)) or fold(rows, *rest))
+    got = {x["seq"]: (x["accepted"], x["available"], x["balance_after"])
+           for x in guard.guard_withdrawals(df, rows_per_range=400).collect()}
+    assert got == python_guard(requests, {})
+    assert sum(not accepted for accepted, _, _ in got.values()) > 500
+    in_ranges = [rows for rows, rest in replayed if len(rest) > 4]
+    # One for each round, and one for the decisions: where requests are refused, a wrong guess is soon forgotten.
+    assert len(in_ranges) <= 5
+    assert max(rows.groupBy("product_id", "_bucket").count().agg({"count": "max"}).first()[0] for rows in in_ranges) < 800
+
+
 @SETTINGS
 @given(ids=st.lists(st.integers(0, 10_000), min_size=1, max_size=80, unique=True),
        per_bucket=st.integers(1, 10))

@@ -15,17 +15,17 @@ of a request passes through the fold, so no join back is needed.  Memory per
 task is one batch, however many requests a product has; products spread over
 all tasks.
 
-The requests of a very busy product are cut into ranges first.  A range is
-summarised by what it adds up to and by how low its balance gets, and if even
-the lowest balance it could start from sees no refusal, the fold takes it as
-one step and its requests are decided in parallel.  Only ranges that might
-hold a refusal are folded request by request, in one task per product.
+The requests of a very busy product are cut into ranges, which are replayed all
+at once from guessed balances.  A replay also tells how far its guess may be off
+without changing a decision.  A walk over these summaries, one row per range,
+finds the ranges that started from a balance too far from the true one, and only
+those run again.  So no task replays a whole busy product, refusals or not.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -47,18 +47,19 @@ BUSIEST = 1000
 _INTEGRAL = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}
 
 
-def fold_decisions(batches: Iterator[pd.DataFrame], out_schema: T.StructType) -> Iterator[pd.DataFrame]:
+def fold_decisions(batches: Iterator[pd.DataFrame], out_schema: T.StructType,
+                   keys: Sequence[str] = ("product_id",)) -> Iterator[pd.DataFrame]:
     """Fold sorted request batches into decisions, passing every other column through.
 
-    Rows arrive grouped by ``product_id`` and ordered within a product, each
-    product's optional opening row (``_opening`` set) first.  Rows with
+    Rows arrive grouped by ``keys`` (a product, or one range of it) and ordered within them, each
+    group's optional opening row (``_opening`` set) first.  Rows with
     ``_eligible`` false pass through undecided and leave the balance alone.
     """
     current = None
     balance = 0
     carried = [f.name for f in out_schema.fields if f.name not in DECISIONS.fieldNames()]
     for pdf in batches:
-        products = pdf["product_id"].tolist()
+        products = list(zip(*(pdf[k].tolist() for k in keys)))
         kinds = pdf["type"].tolist()
         quantities = pdf["quantity"].tolist()
         eligible = pdf[_ELIGIBLE].tolist()
@@ -124,53 +125,93 @@ def guard_withdrawals(requests: DataFrame, opening: DataFrame | None = None, ord
         _fold_ranges(requests.where(cut), started, order, spread, rows_per_range))
 
 
-def _fold(requests: DataFrame, opening: DataFrame | None, order: str, ok: Column, spread: int) -> DataFrame:
-    """Decide each product's requests one after the other."""
+def _fold(requests: DataFrame, opening: DataFrame | None, order: str, ok: Column, spread: int,
+          keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Decide the requests of each product, or of each combination of ``keys``, one after the other."""
     rows = requests.withColumn(_ELIGIBLE, ok).withColumn(_OPEN, F.lit(None).cast("bigint"))
     if opening is not None:
-        opens = opening.select("product_id", F.lit(False).alias(_ELIGIBLE),
+        opens = opening.select(*keys, F.lit(False).alias(_ELIGIBLE),
                                F.coalesce(F.col("balance"), F.lit(0)).cast("bigint").alias(_OPEN))
         rows = rows.unionByName(opens, allowMissingColumns=True)
     spread_key = F.coalesce(F.col("product_id"), -F.pmod(F.xxhash64(F.col(order)), F.lit(spread)) - F.lit(1))
-    arranged = rows.repartition(spread_key).sortWithinPartitions(
-        "product_id", F.col(_OPEN).isNull(), F.col(order))
+    arranged = rows.repartition(spread_key, *keys[1:]).sortWithinPartitions(*keys, F.col(_OPEN).isNull(), F.col(order))
     out_schema = T.StructType(list(requests.schema.fields) + list(DECISIONS.fields))
-    return arranged.mapInPandas(functools.partial(fold_decisions, out_schema=out_schema), out_schema)
+    return arranged.mapInPandas(functools.partial(fold_decisions, out_schema=out_schema, keys=keys), out_schema)
+
+
+def chain_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk each product's ranges in order: the balance each one starts from, and whether it was replayed from a wrong one.
+
+    A range replayed from ``start`` changed the balance by ``net``.  From a balance up to ``below`` lower or ``above``
+    higher it decides the same, so its end just shifts.  Beyond that, its old end is the guess for what follows.
+    """
+    current, balance = None, 0
+    for pdf in batches:
+        balances, wrong = [], []
+        for product, opening, start, net, below, above in zip(*(pdf[c].tolist() for c in (
+                "product_id", "opening", "start", "net", "below", "above"))):
+            if product != current:
+                current, balance = product, int(opening)
+            shift = balance - int(start)
+            missed = (not pd.isna(below) and -shift > below) or (not pd.isna(above) and shift > above)
+            balances.append(balance)
+            wrong.append(missed)
+            balance = int(start if missed else balance) + int(net)
+        yield pdf[["product_id", _BUCKET]].assign(balance=balances, wrong=wrong)
 
 
 def _fold_ranges(requests: DataFrame, opening: DataFrame | None, order: str, spread: int, rows_per_range: int) -> DataFrame:
-    """Like ``_fold``, but ranges of requests that surely hold no refusal are single steps of it."""
+    """Like ``_fold``, but each product's requests are decided in ranges, all at once, from guessed balances.
+
+    A range that refuses nothing is decided by running sums; only others are replayed.  Ranges whose guess turns out to
+    matter run again, until none is left.  The first of them always starts from the true balance, so each round settles
+    one range of each product at least, and mostly all.
+    """
     work_root(requests.sparkSession)
+    keys = ["product_id", _BUCKET]
     quantity, out = F.col("quantity").cast("bigint"), F.col("type") == F.lit("OUT")
     change = F.when(out, -quantity).when(F.col("type") == F.lit("IN"), quantity).otherwise(F.lit(0))
-    in_range = Window.partitionBy("product_id", _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = with_order_buckets(requests, order, rows_per_range).withColumn("_running", F.sum(change).over(in_range))
-    # A refused OUT changes nothing, so one with a negative quantity may fail to raise the balance.
-    ranges = running.groupBy("product_id", _BUCKET).agg(
-        F.sum(change).alias("net"), F.sum(F.when(out, F.least(change, F.lit(0))).otherwise(change)).alias("least"),
-        F.min(F.when(out, F.col("_running"))).alias("lowest"), F.min(order).alias("first"),
+    in_range = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = with_order_buckets(requests, order, rows_per_range).withColumn("_running", F.sum(change).over(in_range)).checkpoint()
+    ranges = rows.groupBy(*keys).agg(
+        F.sum(change).alias("net"), F.min(F.when(out, F.col("_running"))).alias("lowest"),
         F.bool_and(F.coalesce(F.col("type").isin("IN", "OUT"), F.lit(False))).alias("plain"))
-    if opening is not None:
-        ranges = ranges.join(opening.select("product_id", "balance"), "product_id", "left")
-    else:
-        ranges = ranges.withColumn("balance", F.lit(0))
-    earlier = Window.partitionBy("product_id").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce("balance", F.lit(0)) + F.coalesce(F.sum("least").over(earlier), F.lit(0))
-    ranges = ranges.withColumn("safe", F.col("plain") & F.coalesce(start + F.col("lowest") >= 0, F.lit(True))).checkpoint()
-
-    one_by_one = running.join(ranges.where("NOT safe").select("product_id", _BUCKET), ["product_id", _BUCKET], "left_semi")
-    steps = one_by_one.select(requests.columns).withColumn("quantity", quantity).unionByName(
-        ranges.where("safe").select("product_id", _BUCKET, F.col("first").alias(order), F.lit("IN").alias("type"),
-                                    F.col("net").alias("quantity")), allowMissingColumns=True)
-    decided = _fold(steps, opening, order, F.lit(True), spread).checkpoint()
-    starts = decided.where(F.col(_BUCKET).isNotNull()).select(
-        "product_id", _BUCKET, (F.col("balance_after") - F.col("quantity")).alias("_start"))
-    at_once = running.join(starts, ["product_id", _BUCKET]).select(
+    started = (opening.select("product_id", F.col("balance").cast("bigint").alias("opening")) if opening is not None
+               else ranges.select("product_id", F.lit(0).cast("bigint").alias("opening")).distinct())
+    ranges = ranges.join(started, "product_id", "left").withColumn("opening", F.coalesce("opening", F.lit(0)))
+    # The first guess: a running sum that is lifted whenever it would fall below zero.
+    along = Window.partitionBy("product_id").orderBy(_BUCKET)
+    before = F.coalesce(F.sum("net").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.withColumn("sum", F.col("opening") + before).withColumn(
+        "start", F.col("sum") - F.least(F.lit(0), F.min("sum").over(along))).checkpoint()
+
+    def refuses_nothing(start: str) -> Column:
+        return F.col("plain") & F.coalesce(F.col(start) + F.col("lowest") >= 0, F.lit(True))
+
+    known = ranges.where(refuses_nothing("start")).select(
+        *keys, "net", (F.col("start") + F.col("lowest")).alias("below"), F.lit(None).cast("bigint").alias("above"), "start")
+    replay = ranges.where(~refuses_nothing("start")).select(*keys, F.col("start").alias("balance"))
+    while True:
+        some = rows.join(replay, keys, "left_semi").select(*requests.columns, _BUCKET)
+        found = _fold(some, replay, order, F.lit(True), spread, keys).groupBy(*keys).agg(
+            F.sum(F.when(F.col("accepted"), change).otherwise(0)).alias("net"),
+            F.min(F.when(F.col("accepted") & out, F.col("balance_after"))).alias("below"),
+            F.min(F.when(~F.col("accepted") & out, quantity - F.col("available") - 1)).alias("above"))
+        known = found.join(replay.withColumnRenamed("balance", "start"), keys).unionByName(
+            known.join(replay, keys, "left_anti")).checkpoint()
+        chained = (known.join(ranges.select(*keys, "opening"), keys).repartition("product_id").sortWithinPartitions(*keys)
+                   .mapInPandas(chain_ranges, f"product_id long, {_BUCKET} long, balance long, wrong boolean").checkpoint())
+        replay = chained.where("wrong").select(*keys, "balance")
+        if replay.isEmpty():
+            break
+    settled = ranges.join(chained.select(*keys, "balance"), keys)
+    quiet = settled.where(refuses_nothing("balance")).select(*keys, "balance")
+    at_once = rows.join(quiet, keys).select(
         *requests.columns, F.lit(True).alias("accepted"), F.lit(None).cast("bigint").alias("available"),
-        (F.col("_start") + F.col("_running")).alias("balance_after"))
-    slow = decided.where(F.col(_BUCKET).isNull()).drop(_BUCKET).withColumn(
-        "quantity", F.col("quantity").cast(requests.schema["quantity"].dataType))
-    return slow.unionByName(at_once)
+        (F.col("balance") + F.col("_running")).alias("balance_after"))
+    rest = settled.where(~refuses_nothing("balance")).select(*keys, "balance")
+    some = rows.join(rest, keys, "left_semi").select(*requests.columns, _BUCKET)
+    return _fold(some, rest, order, F.lit(True), spread, keys).drop(_BUCKET).unionByName(at_once)
 
 
 def replay_ledger(inventory: DataFrame) -> DataFrame:

@@ -18,26 +18,59 @@ from pyspark.sql import functions as F
 
 #: Target rows per bucket; a bucket is one window partition.
 ROWS_PER_BUCKET = 2_000_000
+#: Keys that are sampled at a time to place borders, about, whatever the size of the table.
+SAMPLED_KEYS = 200_000
+#: Sampled keys a bucket needs for its size to be trusted.
+KEYS_PER_BUCKET = 50
 
 _BUCKET = "_bucket"
 
 
+def with_borders(df: DataFrame, order_col: str, borders: list[float]) -> DataFrame:
+    """Add ``_bucket``: how many of the rising ``borders`` are not above ``order_col``."""
+    if not borders:
+        return df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
+    cut = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_key", outputCol=_BUCKET, handleInvalid="keep")
+    keyed = df.withColumn("_key", F.col(order_col).cast("double"))
+    return cut.transform(keyed).drop("_key").withColumn(_BUCKET, F.col(_BUCKET).cast("bigint"))
+
+
+def order_borders(df: DataFrame, order_col: str, rows_per_bucket: int) -> list[float]:
+    """Keys that cut ``df`` into ranges of about ``rows_per_bucket`` rows.
+
+    They are taken from a sample of bounded size.  Where a table is so large that the sample can't place all of them,
+    ranges are counted, and those still too large are sampled and cut again.
+    """
+    rows = df.count()
+    buckets = max(math.ceil(rows / rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism, 1)
+    most, borders, large = rows / buckets, [], {0: rows}
+    while large and rows and buckets > 1:
+        share = min(1.0, SAMPLED_KEYS / sum(large.values()))
+        rest = with_borders(df.select(order_col), order_col, borders)
+        if borders:
+            rest = rest.where(F.col(_BUCKET).isin(list(large)))
+        sampled = (rest.select(_BUCKET, F.col(order_col).cast("double").alias("key")).where("key IS NOT NULL")
+                   .sample(share, seed=len(borders)).toPandas().sort_values("key"))
+        cuts, trusted = set(borders), True
+        for bucket, keys in sampled.groupby(_BUCKET)["key"]:
+            wanted = math.ceil(large[bucket] / most)
+            placed = min(wanted, max(2, len(keys) // KEYS_PER_BUCKET)) if share < 1 else wanted
+            trusted = trusted and placed == wanted
+            cuts |= {float(keys.iloc[i * len(keys) // placed]) for i in range(1, placed)}
+        if trusted or len(cuts) == len(borders):
+            return sorted(cuts)
+        borders = sorted(cuts)
+        sizes = with_borders(df.select(order_col), order_col, borders).groupBy(_BUCKET).count().where(F.col("count") > 2 * most)
+        large = {r[_BUCKET]: r["count"] for r in sizes.collect()}
+    return borders
+
+
 def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_bucket``: ranges of ``order_col`` (monotone in it) with about as many rows each.
 
-    The borders are approximate quantiles of the key, so outliers and gaps do
-    not crowd the rows into a few buckets.
+    The borders follow the keys' distribution, so outliers and gaps do not crowd the rows into a few buckets.
     """
-    key = F.col(order_col).cast("double")
-    n = df.count()
-    buckets = max(math.ceil(n / rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism, 1)
-    shares = [i / buckets for i in range(1, buckets)]
-    borders = df.agg(F.percentile_approx(key, shares, 100 * buckets)).first()[0] if n and shares else []
-    splits = [-math.inf, *sorted(set(borders or [])), math.inf]
-    if len(splits) == 2:
-        return df.withColumn(_BUCKET, F.lit(0).cast("bigint"))
-    cut = Bucketizer(splits=splits, inputCol="_key", outputCol=_BUCKET, handleInvalid="keep")
-    return cut.transform(df.withColumn("_key", key)).drop("_key").withColumn(_BUCKET, F.col(_BUCKET).cast("bigint"))
+    return with_borders(df, order_col, order_borders(df, order_col, rows_per_bucket))
 
 
 def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "prev",
