@@ -10,6 +10,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -166,6 +167,67 @@ def test_lm_keeps_rare_ngrams_in_a_large_corpus(spark):
     assert got[1000] == got[1001] and got[1000] > got[1002] + 5
 
 
+def language_words(text):
+    return re.findall(r"(?:[a-z]|[^\x00-\x7f])+", text.lower())
+
+
+def language_grams(word, length):
+    padded = f" {word} "
+    grams = [padded[i:i + length] for i in range(len(padded) - length + 1)]
+    return [g for g in grams if g != " "]
+
+
+def languages_told_plainly(learned, texts):
+    """Word-first backoff as a dictionary for each feature length."""
+    langs = sorted({lang for _, lang in learned})
+    counts = [Counter() for _ in range(6)]
+    for text, lang in learned:
+        for w in language_words(text):
+            counts[0][w, lang] += 1
+            for length in range(1, 6):
+                for g in language_grams(w, length):
+                    counts[length][g, lang] += 1
+    levels = []
+    for level in counts:
+        kept = {f for f, _ in level if sum(level[f, x] for x in langs) > 1}
+        totals = {x: 1 + sum(n for (_, y), n in level.items() if y == x) + 0.5 * len(kept) for x in langs}
+        levels.append({f: [math.log((level[f, x] + 0.5) / totals[x]) for x in langs] for f in kept})
+    out = []
+    for text in texts:
+        total = [0.0] * len(langs)
+        for w in language_words(text):
+            found = [levels[0][w]] if w in levels[0] else []
+            for length in range(5, 0, -1):
+                found = found or [levels[length][g] for g in language_grams(w, length) if g in levels[length]]
+            if found:
+                total = [t + sum(f[k] for f in found) / len(found) for k, t in enumerate(total)]
+        out.append((langs[total.index(max(total))], 1 / sum(math.exp(t - max(total)) for t in total)))
+    return out
+
+
+def test_languages_equal_a_plain_word_first_model(spark):
+    rows = spark.read.parquet(str(SMALL / "documents.parquet")).select("doc_id", "text", "lang").collect()
+    learned = [r for r in rows if r["doc_id"] % 3 and r["text"] and r["lang"]]
+    asked = [(r["doc_id"], " ".join(r["text"].split()[:k + 1])) for k, r in enumerate(x for x in rows if x["text"] and not x["doc_id"] % 3)]
+    model = language_id.learn(spark.createDataFrame([tuple(r) for r in learned], "doc_id long, text string, lang string"))
+    got = {r["doc_id"]: r for r in language_id.predict(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    want = languages_told_plainly([(r["text"], r["lang"]) for r in learned], [t for _, t in asked])
+    for (i, text), (lang, score) in zip(asked, want):
+        if language_words(text):
+            assert (got[i]["lang_pred"], got[i]["score"]) == (lang, pytest.approx(score, rel=1e-6)), text
+
+
+def test_a_small_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "FEATURES", 300)
+    r = random.Random(2)
+    large = [(i, " ".join(f"{r.choice('bcdfg')}{r.choice('aeiou')}{r.choice('klmnp')}{r.choice('aeiou')}" for _ in range(40)), "large") for i in range(400)]
+    small = [(1000 + i, " ".join(r.choice(["zyx", "wvu", "tsr", "qqq"]) for _ in range(10)), "small") for i in range(20)]
+    model = language_id.learn(spark.createDataFrame(large + small, "doc_id long, text string, lang string"))
+    found = language_id.predict(spark.createDataFrame([(1, "zyx"), (2, "Tsr wvu"), (3, "bake")], "doc_id long, text string"), model)
+    assert [x["lang_pred"] for x in found.orderBy("doc_id").collect()] == ["small", "small", "large"]
+    assert all(min(x["score"], 1) > 0.99 for x in found.where("doc_id = 2").collect())
+
+
 def test_languages_are_told_on_held_out_documents(spark):
     docs = spark.read.parquet(str(ODD / "documents.parquet"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from ledger_tables import ODD
 from pyspark.sql import functions as F
@@ -58,3 +60,40 @@ def test_one_row_of_each_group_stays_whatever_the_ids_are(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(r["name"] for r in left.collect()) == ["B", "a", "c", "d", "d", "e"]
+
+
+def made_up_documents(spark, lang):
+    """Texts in two made-up languages, one in a third, one without letters, and an empty and a missing one."""
+    r = random.Random(8)
+    syllables = {"aa": "ka ki ko ku ta ti to tu".split(), "bb": "shr zhen vlo grik plo mrun dwe".split(), "cc": "öü ßä yq xw jj qk".split()}
+    rows = [(i, "".join(r.choice(syllables[x]) + r.choice(["", "", " "]) for _ in range(120)), x if lang else None)
+            for i, x in enumerate(["aa"] * 30 + ["bb"] * 30)]
+    rows += [(100, " ".join(r.choice(["aa", "bb"]) for _ in range(5)), None), (101, "12 34 !", None), (102, "", None), (103, None, None)]
+    return spark.createDataFrame([(*x, "s", 1) for x in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_languages_that_are_not_wanted_go(spark):
+    docs = made_up_documents(spark, lang=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 100]
+    few = corpus_pipeline.keep_known_languages(spark, docs, "", wanted=["aa"]).where("doc_id < 100")
+    assert sorted(r["doc_id"] for r in few.collect()) == [*range(30)]
+    mixed = docs.where("doc_id < 60").groupBy((F.col("doc_id") % 30).alias("doc_id")).agg(
+        F.array_join(F.collect_list("text"), " ").alias("text"), F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"),
+        F.lit(1).cast("long").alias("n_chars")).withColumn("doc_id", F.col("doc_id") + 1000)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(mixed), "").where("doc_id >= 1000")
+    assert kept.count() < 15
+
+
+def test_documents_without_labels_stay(spark):
+    docs = made_up_documents(spark, lang=False)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 100]
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
+def test_pipeline_on_an_empty_table(spark, tmp_path):
+    made_up_documents(spark, lang=True).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

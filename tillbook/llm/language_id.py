@@ -12,16 +12,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.groups import saved
 from tillbook.llm.textkeys import NO_LETTERS, folded, mix, pieces, spans, sums
 from tillbook.session import ensure_importable
 
 #: Labelled documents to learn from, for each language, on average.
 SAMPLE = 4000
-#: Most words and n-grams that the model keeps, the most frequent ones.
-FEATURES = 400_000
+#: Words and n-grams that the model keeps for each language, its own most frequent ones.
+FEATURES = 100_000
 LONGEST = 5
 UNDETERMINED = "und"
 _VALUES = folded(NO_LETTERS)
@@ -75,15 +76,27 @@ def learn(documents: DataFrame, sample: int = SAMPLE) -> dict:
     shares = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(sample / sizes[lang]))])
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            for _, _, owners, codes, keys, spellings in _distinct_words(batch["text"]):
+            for _, _, owners, codes, _, spellings in _distinct_words(batch["text"]):
+                for k in np.unique(numbers[owners]).tolist():
+                    counts = np.bincount(codes[numbers[owners] == k], minlength=len(spellings))
+                    some = np.flatnonzero(counts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(some), k, np.int64)), pa.array([spellings[i] for i in some.tolist()]).cast(pa.string()),
+                         pa.array(counts[some])], names=["lang", "word", "n"])
+
+    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, times = batch["lang"].to_numpy(), batch["n"].to_numpy()
+            for _, _, owners, codes, keys, spellings in _distinct_words(batch["word"]):
                 for k in np.unique(numbers[owners]).tolist():
-                    counts = np.bincount(codes[numbers[owners] == k], minlength=len(keys))
+                    own = numbers[owners] == k
+                    counts = np.bincount(codes[own], weights=times[owners[own]], minlength=len(keys))
                     for length in range(LONGEST + 1):
-                        word, own = (np.arange(len(keys)), keys) if not length else _ngrams(spellings, length)
-                        seen, at = np.unique(own, return_inverse=True)
+                        word, grams = (np.arange(len(keys)), keys) if not length else _ngrams(spellings, length)
+                        seen, at = np.unique(grams, return_inverse=True)
                         total = np.bincount(at, weights=counts[word], minlength=len(seen)).astype(np.int64)
                         some = total > 0
                         yield pa.RecordBatch.from_arrays(
@@ -91,17 +104,26 @@ def learn(documents: DataFrame, sample: int = SAMPLE) -> dict:
                             + [pa.array(seen[some].view(np.int64)), pa.array(total[some])],
                             names=["length", "lang", "feature", "n"])
 
-    counted = chosen.mapInArrow(run, "length long, lang long, feature long, n long")
+    words = chosen.mapInArrow(count_words, "lang long, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counted = saved(words.mapInArrow(count_features, "length long, lang long, feature long, n long")
+                    .groupBy("length", "feature", "lang").agg(F.sum("n").alias("n")))
+    # A small language has its own places, so its words stay beside those of a large one.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "length", "feature"))
+    frequent = counted.withColumn("place", place).where(F.col("place") <= FEATURES).select("length", "feature").distinct()
     sums_by_lang = [F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(languages))]
-    kept = (counted.groupBy("length", "feature").agg(F.sum("n").alias("n"), *sums_by_lang).where("n > 1")
-            .orderBy(F.desc("n"), "length", "feature").limit(FEATURES).toArrow())
+    kept = (counted.join(frequent, ["length", "feature"], "left_semi").groupBy("length", "feature")
+            .agg(F.sum("n").alias("n"), *sums_by_lang).where("n > 1").toArrow())
+    # Features that aren't kept count for the totals, so a language isn't the likelier the fewer of its own are.
+    totals = np.ones((LONGEST + 1, len(languages)))
+    for row in counted.groupBy("length", "lang").agg(F.sum("n").alias("n")).collect():
+        totals[row["length"], row["lang"]] += row["n"]
     levels = {}
     for length in range(LONGEST + 1):
         own = kept.filter(pc.equal(kept["length"], length))
         counts = np.stack([own[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1) + 0.5
         keys = own["feature"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        levels[length] = keys[order], np.log(counts / counts.sum(axis=0))[order]
+        levels[length] = keys[order], np.log(counts / (totals[length] + 0.5 * len(keys)))[order]
     return {"languages": languages, "levels": levels}
 
 
@@ -130,9 +152,11 @@ def _word_scores(model: dict, keys: np.ndarray, spellings: list[bytes]) -> np.nd
 
 
 def predict(documents: DataFrame, model: dict, *keep: str) -> DataFrame:
-    """Add lang_pred and score (0 to 1: the posterior of that language) to doc_id and the columns ``keep``.
+    """Add lang_pred, score (0 to 1: the posterior of that language) and margin to doc_id and the columns ``keep``.
 
-    A text that is null or has no letter gets ``und`` with score 0, as has every text if nothing was learned.
+    The margin is how much more likely, as a logarithm for each word, that language makes the text than the next one.  It
+    is small if the text is in none of the languages, and null if only one was learned.  A text that is null or has no
+    letter gets ``und`` with score 0 and no margin, as has every text if nothing was learned.
     """
     spark = documents.sparkSession
     ensure_importable(spark)
@@ -140,9 +164,10 @@ def predict(documents: DataFrame, model: dict, *keep: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = np.zeros((len(batch), max(1, len(languages))))
+            totals, sizes = np.zeros((len(batch), max(1, len(languages)))), np.zeros(len(batch))
             if languages:
                 for first, n, owners, codes, keys, spellings in _distinct_words(batch["text"]):
+                    sizes[first:first + n] += np.bincount(owners - first, minlength=n)
                     scores = _word_scores(shared.value, keys, spellings)[codes]
                     for k in range(scores.shape[1]):
                         totals[first:first + n, k] += np.bincount(owners - first, weights=scores[:, k], minlength=n)
@@ -151,13 +176,15 @@ def predict(documents: DataFrame, model: dict, *keep: str) -> DataFrame:
             spoken = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
             spoken = spoken & bool(languages)
             names = pa.array([languages[k] if s else UNDETERMINED for k, s in zip(best.tolist(), spoken.tolist())], pa.string())
+            margin = -np.diff(np.sort(totals, axis=1)[:, :-3:-1], axis=1).sum(axis=1) / np.maximum(sizes, 1)
+            margin = pa.array(margin, mask=~spoken | (len(languages) < 2))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("doc_id", *keep)), names, pa.array(np.where(spoken, score, 0.0))],
-                names=["doc_id", *keep, "lang_pred", "score"])
+                [*(batch[c] for c in ("doc_id", *keep)), names, pa.array(np.where(spoken, score, 0.0)), margin],
+                names=["doc_id", *keep, "lang_pred", "score", "margin"])
 
     columns = documents.select("doc_id", *keep, *(["text"] if "text" not in keep else []))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.select("doc_id", *keep).schema)
-    return columns.mapInArrow(run, f"{kinds}, lang_pred string, score double")
+    return columns.mapInArrow(run, f"{kinds}, lang_pred string, score double, margin double")
 
 
 def identify_languages(documents: DataFrame, learn_from: Column, *keep: str) -> DataFrame:

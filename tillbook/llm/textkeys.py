@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 _RATIO = 0x9E3779B97F4A7C15
 _INVERSE = pow(_RATIO, -1, 1 << 64)
 
