@@ -7,27 +7,37 @@ them, and returns the documents to go on with; the last one returns the places o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import contained_items
-from tillbook.llm.language_id import UNDETERMINED, identify_languages
+from tillbook.llm.language_id import learn, predict
 from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.packing import packed_documents
 from tillbook.llm.queries import _tokenizer, read
 from tillbook.session import new_run_dir
 
-#: A predicted language is doubted below this posterior.
-LEAST_SCORE = 0.5
+#: A text's language can't be told if it is no more likely than the next one by this much a word, as a logarithm.
+LEAST_MARGIN = 0.5
+#: Shorter texts hold too few words to doubt their language.
+FEWEST_WORDS = 10
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language can't be told."""
-    found = identify_languages(docs, F.lit(True), *(c for c in docs.columns if c != "doc_id"))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Drop documents without a letter, in none or several of the known languages, or in one that isn't ``wanted``.
+
+    Languages are learned from the documents' own labels.  If none has a label, all documents with a letter stay.
+    """
+    model = learn(docs)
+    if not model["languages"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    short = F.size(F.split("text", r"[\x20\x09-\x0D]+", FEWEST_WORDS)) < FEWEST_WORDS
+    clear = short | F.coalesce(F.col("margin") >= LEAST_MARGIN, F.lit(True))
+    known = F.col("lang_pred").isin(list(model["languages"] if wanted is None else wanted))
+    return predict(docs, model, *(c for c in docs.columns if c != "doc_id")).where(known & clear).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
