@@ -93,13 +93,13 @@ def decide_movements(cleaned: DataFrame, inventory: DataFrame) -> DataFrame:
     return decide_from_balances(cleaned, current_stock(inventory).withColumnRenamed("current_stock", "balance"))
 
 
-def decide_from_balances(cleaned: DataFrame, opening: DataFrame) -> DataFrame:
+def decide_from_balances(cleaned: DataFrame, opening: DataFrame, order: str = "seq") -> DataFrame:
     """Apply the no-overdraw rule from the balances in ``opening`` (``product_id, balance``; 0 for other products).
 
     Adds ``status``, ``available`` (balance a refused OUT saw) and ``balance_after``.
     Requests that failed cleaning pass through the same single pass undecided.
     """
-    decided = guard_withdrawals(cleaned, opening, order="seq", eligible=F.col("reason").isNull())
+    decided = guard_withdrawals(cleaned, opening, order=order, eligible=F.col("reason").isNull())
     refused = decided.withColumn("_refused", F.col("reason").isNull() & ~F.coalesce(F.col("accepted"), F.lit(True)))
     return (refused.withColumn("reason", F.when(F.col("_refused"), F.lit("insufficient stock"))
                                           .otherwise(F.col("reason")))

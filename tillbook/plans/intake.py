@@ -6,7 +6,8 @@ Each job keeps its state in a folder (``state_dir``; a fresh one below
 * ``decisions/``  -- the write-ahead log: one row per decided ``seq``;
 * ``appended/``   -- accepted rows in the target table's schema, with new ids;
 * ``quarantine/`` -- rejected requests with their reasons;
-* ``staged/``     -- each run's decisions before numbering, written once and read back.
+* ``staged/``     -- each run's decisions before numbering, written once and read back;
+* ``completed/``  -- a mark for each run whose rows are all published.
 
 The first three hold a folder ``run=<n>`` for each run.  Only the last run can
 have stopped before all its decisions were published, so a new run first
@@ -48,22 +49,41 @@ def _as_table(decisions: DataFrame, schema) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def publish(spark: SparkSession, state_dir: str, schema, run: int) -> None:
-    """Append a run's logged decisions not yet published to ``appended/`` and ``quarantine/`` (idempotent)."""
-    decisions = spark.read.parquet(f"{state_dir}/decisions/run={run}")
-    rejected = decisions.where(F.col("status") == F.lit(ingest.REJECTED))
-    for rows, key, target in ((_as_table(decisions, schema), "id", f"{state_dir}/appended/run={run}"),
-                              (rejected, "seq", f"{state_dir}/quarantine/run={run}")):
+def publish_rows(spark: SparkSession, state_dir: str, run: int, outputs: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    """Append the rows of a run that are missing in each output, then mark the run as complete.
+
+    ``outputs`` gives each folder's rows and the columns that tell them apart.  Readers see nothing of a run before its mark.
+    """
+    for name, (rows, key) in outputs.items():
+        target = f"{state_dir}/{name}/run={run}"
         done = read_if_present(spark, target)
         if done is not None:
             rows = rows.join(done.select(key), key, "left_anti").select(rows.columns)
         rows.write.mode("append").parquet(target)
+    if run > completed_run(spark, state_dir):
+        spark.createDataFrame([(run,)], "completed int").coalesce(1).write.mode("append").parquet(f"{state_dir}/completed")
+
+
+def completed_run(spark: SparkSession, state_dir: str) -> int:
+    """The last run whose rows are all published; runs are published one after the other."""
+    marks = read_if_present(spark, f"{state_dir}/completed")
+    return 0 if marks is None else marks.agg(F.coalesce(F.max("completed"), F.lit(0))).first()[0]
 
 
-def appended_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """All rows that runs with this state folder have added to the table, or None before the first run."""
-    rows = read_if_present(spark, f"{state_dir}/appended")
-    return None if rows is None else rows.drop("run")
+def publish(spark: SparkSession, state_dir: str, schema, run: int) -> None:
+    """Append a run's logged decisions not yet published to ``appended/`` and ``quarantine/`` (idempotent)."""
+    decisions = spark.read.parquet(f"{state_dir}/decisions/run={run}")
+    publish_rows(spark, state_dir, run, {"appended": (_as_table(decisions, schema), ["id"]),
+                                         "quarantine": (decisions.where(F.col("status") == F.lit(ingest.REJECTED)), ["seq"])})
+
+
+def appended_rows(spark: SparkSession, state_dir: str, name: str = "appended") -> DataFrame | None:
+    """All rows that completed runs with this state folder have added to a table, or None before the first run.
+
+    A run that is being published, or was cut short, isn't seen in part.
+    """
+    rows = read_if_present(spark, f"{state_dir}/{name}")
+    return None if rows is None else rows.where(F.col("run") <= completed_run(spark, state_dir)).drop("run")
 
 
 def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema, state_dir: str,

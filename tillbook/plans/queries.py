@@ -22,7 +22,7 @@ from tillbook.operators import approx, audits, classify, feeds, finance, forecas
 from tillbook.operators import expenses as expense_ops
 from tillbook.operators import statements, stock, trend, validate
 from tillbook.operators.ingest import clean_product_changes, distinct_requests
-from tillbook.plans import closing, dashboard, intake, loading
+from tillbook.plans import closing, dashboard, intake, loading, selling
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_csv, write_json, write_table
 from tillbook.sources.tables import read_table
@@ -485,6 +485,11 @@ def ingest_expenses(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF
     return intake.ingest_expenses(spark, folder, _date(today), state_dir)
 
 
+def sell_from_stock(spark: SparkSession, folder: str, today: str = DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Record takings and movements in one order of receipt, each sale taking its units out of stock at once."""
+    return selling.sell_from_stock(spark, folder, _date(today), state_dir)
+
+
 def validate_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check untyped requests field by field before a bulk load, and list every fault.
 

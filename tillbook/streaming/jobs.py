@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.maintain import catalogue_after
 from tillbook.plans.intake import EXPENSE_COLUMNS, SALE_COLUMNS
+from tillbook.schema import EXPENSES, TAKINGS
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
 from tillbook.sources.tables import read_table
-from tillbook.streaming import live
+from tillbook.streaming import books, live
 
 #: Default date that blank request dates take.
 DEFAULT_TODAY = "2026-12-31"
@@ -113,6 +114,28 @@ def live_ingest_expenses(spark: SparkSession, folder: str, today: str = DEFAULT_
     return live.intake_result(spark, paths, ["seq", "status", "description", "amount", "date"])
 
 
+def live_books(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, state_dir: str | None = None,
+               sales_source: str | None = None, expenses_source: str | None = None,
+               files_per_batch: int | None = None) -> DataFrame:
+    """Profit and loss of every month and year, kept current as raw takings and expense requests stream into the books."""
+    base, day = state_dir or new_run_dir(spark, "live_books"), dt.date.fromisoformat(today)
+    products, takings, expenses = (read_table(spark, folder, t) for t in ("products", "takings", "expenses"))
+    sales_paths, expense_paths = (_paths(spark, "live_books", f"{base}/{t}") for t in ("takings", "expenses"))
+    sales = live.sales_intake_stream(_stream(spark, folder, "sale_requests", sales_source, files_per_batch), products, day,
+                                     _max_id(spark, folder, "takings"))
+    spent = live.expense_intake_stream(_stream(spark, folder, "expense_requests", expenses_source, files_per_batch), day,
+                                       _max_id(spark, folder, "expenses"))
+    new_id = F.col("new_id").alias("id")
+    running = [
+        books.start_books_stream(sales, sales_paths, [new_id, *TAKINGS.fieldNames()[1:]], SALE_COLUMNS, takings,
+                                 lambda rows: books.monthly_takings(rows, products)),
+        books.start_books_stream(spent, expense_paths, [new_id, *EXPENSES.fieldNames()[1:]], EXPENSE_COLUMNS, expenses,
+                                 books.monthly_expenses)]
+    for query in running:
+        query.awaitTermination()
+    return books.books_result(spark, sales_paths, expense_paths)
+
+
 def live_guard(spark: SparkSession, folder: str, today: str = DEFAULT_TODAY, state_dir: str | None = None,
                source: str | None = None, files_per_batch: int | None = None,
                replay_window: str | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ from tillbook.operators.stock import current_stock, signed_quantity, stock_statu
 from tillbook.operators.common import money
 from tillbook.plans.intake import read_if_present
 from tillbook.schema import SCHEMAS
+from tillbook.streaming.replays import drop_seen
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,7 @@ def live_breakdown_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # --- live intakes ----------------------------------------------------------
 
-def _intake_writer(sink: str, accepted_columns: list[str], decision_columns: list[str]):
+def intake_writer(sink: str, accepted_columns: list[str], decision_columns: list[str]):
     """Per micro-batch: the decision log, accepted rows (the table append) and the quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -188,9 +189,11 @@ def _intake_writer(sink: str, accepted_columns: list[str], decision_columns: lis
     return write
 
 
-def start_intake_stream(decided: DataFrame, paths: StreamPaths, accepted_columns: list[str],
-                        decision_columns: list[str], available_now: bool = True) -> StreamingQuery:
-    writer = _nothing_yet(decided, _intake_writer(paths.sink, accepted_columns, decision_columns))
+def start_intake_stream(decided: DataFrame, paths: StreamPaths, accepted_columns: list[str] | None = None,
+                        decision_columns: list[str] | None = None, available_now: bool = True,
+                        writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Run an intake into its decision log, appended rows and quarantine, or into ``writer`` if given."""
+    writer = _nothing_yet(decided, writer or intake_writer(paths.sink, accepted_columns, decision_columns))
     return _start(decided.writeStream.outputMode("append").foreachBatch(writer), paths, available_now)
 
 
@@ -202,15 +205,15 @@ def _with_status(cleaned: DataFrame) -> DataFrame:
 def drop_replays(requests: DataFrame, replay_window: str | None = None) -> DataFrame:
     """Drop replayed copies (rows sharing ``seq``) across micro-batches.
 
-    Without ``replay_window`` every seq seen is remembered, so state grows with
-    the number of requests.  With a window such as ``"2 days"``, state is kept
+    Without ``replay_window`` every seq seen is remembered, by one bit each, so
+    late originals count however late they are.  With a window such as ``"2 days"``, state is kept
     only that long past the latest receipt time (copies share ``received_at``),
     bounding it; a request received longer than the window before the newest
     one seen is then treated as late and dropped, so the window must exceed
     any delivery delay.
     """
     if replay_window is None:
-        return requests.dropDuplicates(["seq"])
+        return drop_seen(requests)
     return requests.withWatermark("received_at", replay_window).dropDuplicatesWithinWatermark(["seq"])
 
 
@@ -283,7 +286,7 @@ def _guard_writer(spark: SparkSession, sink: str, inventory: DataFrame, id_base:
     read back by ``spark``, where, unlike in a stream's own session, adaptive execution is on.
     """
     columns = [part.split()[0] for part in GUARD_DECISIONS.split(", ")]
-    publish = _intake_writer(sink, [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"], columns)
+    publish = intake_writer(sink, [F.col("new_id").alias("id"), "product_id", "type", "quantity", "note", "date"], columns)
     publish(spark.createDataFrame([], GUARD_DECISIONS), -1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
