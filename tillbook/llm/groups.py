@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import work_root
+from tillbook.session import new_run_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows, kept in the shared checkpoint folder: computed once, and whole after the loss of executors."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows, kept as a table in the shared checkpoint folder: computed once, and whole after the loss of executors."""
+    path = new_run_dir(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cells(members: DataFrame, key: str, item: str, block: int) -> DataFrame:
