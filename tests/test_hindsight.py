@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import rows as R
-from ledger_tables import SMALL, spark_rows
+from ledger_tables import ODD, SMALL, duck, spark_rows, sql_rows
 from tillbook.functions.periods import in_period, resolve_period
 from tillbook.operators import history, ingest, stock, validate
 from tillbook.plans import queries as q
@@ -118,3 +119,12 @@ def test_bulk_loaded_rows_are_complete_and_numbered_on(spark, tmp_path):
         ids = sorted(r["id"] for r in loaded.select("id").collect())
         assert ids == list(range(last + 1, last + 1 + len(ids))) and ids
         assert loaded.columns == stored.columns and loaded.where("date IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_price_history_equals_its_reference_sql(spark, folder):
+    got = q.product_price_history(spark, str(folder))
+    columns, want = sql_rows(duck(folder), history.PRICE_HISTORY_SQL)
+    assert got.columns == columns
+    assert spark_rows(got) == want
+    assert got.where("version > 1").count() > 0

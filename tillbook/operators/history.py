@@ -52,6 +52,63 @@ def profit_at_past_cost(takings: DataFrame, expenses: DataFrame, products: DataF
     return months.withColumn("net_profit", (F.col("revenue") - F.col("cogs") - F.col("expenses")).cast("decimal(38,2)"))
 
 
+def price_history(products: DataFrame, changes: DataFrame, takings: DataFrame) -> DataFrame:
+    """Each product's spans of unchanged cost and selling price, with the units and revenue of its takings in each.
+
+    ``changes`` are parsed catalogue edits (``ingest.clean_product_changes``).  Of those received up to a date (UTC) the
+    one with the highest ``seq`` sets the prices on it; before the first one the catalogue's hold.  ``valid_from`` and
+    ``valid_to`` are the span's first and last date, null where it is open.
+
+    Takings are reduced to one row per product and date before they meet the spans, as for past costs.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    known = products.select(F.col("id").alias("product_id"))
+    edits = (changes.where(F.col("reason").isNull()).withColumnRenamed("target", "product_id").join(known, "product_id", "left_semi")
+                    .groupBy("product_id", day.alias("date")).agg(F.max(F.struct("seq", "cost_price", "selling_price")).alias("prices")))
+    catalogue = products.select(F.col("id").alias("product_id"), F.lit("0001-01-01").cast("date").alias("date"),
+                                F.struct(F.lit(-2**63).cast("long").alias("seq"), "cost_price", "selling_price").alias("prices"))
+    sold = (takings.join(known, "product_id", "left_semi").groupBy("product_id", "date")
+                   .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")))
+    dates = (sold.unionByName(catalogue.unionByName(edits), allowMissingColumns=True).groupBy("product_id", "date")
+                 .agg(F.max("prices").alias("prices"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    along = Window.partitionBy("product_id").orderBy("date")
+    priced = dates.withColumn("prices", F.max("prices").over(along)).select(
+        "product_id", "date", "units", "revenue", "prices.cost_price", "prices.selling_price")
+    before = F.lag(F.struct("cost_price", "selling_price")).over(along)
+    changed = F.when(before != F.struct("cost_price", "selling_price"), 1).otherwise(0)
+    spans = (priced.withColumn("changed", changed).withColumn("version", (F.sum("changed").over(along) + 1).cast("int"))
+                   .groupBy("product_id", "version").agg(
+                       F.min("date").alias("first"), F.first("cost_price").alias("cost_price"),
+                       F.first("selling_price").alias("selling_price"),
+                       F.coalesce(F.sum("units"), F.lit(0)).alias("units"), money(F.sum("revenue")).alias("revenue")))
+    later = F.lead("first").over(Window.partitionBy("product_id").orderBy("version"))
+    return spans.select("product_id", "version", F.when(F.col("version") > 1, F.col("first")).alias("valid_from"),
+                        F.date_sub(later, 1).alias("valid_to"), "cost_price", "selling_price", "units", "revenue")
+
+
+#: Spans from the edits alone, then each taking put into the span that holds its date.
+PRICE_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM product_changes QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1),
+e AS (SELECT {_id_sql('id')} AS product_id, CAST(received_at AS DATE) AS day, seq,
+             coalesce(TRY_CAST({_decimal_sql('cost_price')} AS DECIMAL(10,2)), 0) AS cost_price,
+             coalesce(TRY_CAST({_decimal_sql('selling_price')} AS DECIMAL(10,2)), 0) AS selling_price
+      FROM r WHERE NOT {_blank_sql('name')} AND {_id_sql('id')} IN (SELECT id FROM products)
+      UNION ALL SELECT id, DATE '0001-01-01', -1, cost_price, selling_price FROM products),
+d AS (SELECT DISTINCT a.product_id, a.day, first_value(b.cost_price) OVER w AS cost_price, first_value(b.selling_price) OVER w AS selling_price
+      FROM e a JOIN e b ON b.product_id = a.product_id AND b.day <= a.day
+      WINDOW w AS (PARTITION BY a.product_id, a.day ORDER BY b.seq DESC)),
+v AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day) AS version,
+             lead(day) OVER (PARTITION BY product_id ORDER BY day) AS later
+      FROM (SELECT * FROM d QUALIFY (cost_price, selling_price) IS DISTINCT FROM
+            (lag(cost_price) OVER (PARTITION BY product_id ORDER BY day), lag(selling_price) OVER (PARTITION BY product_id ORDER BY day))) c)
+SELECT v.product_id, CAST(version AS INTEGER) AS version, CASE WHEN version > 1 THEN day END AS valid_from,
+       CAST(later - INTERVAL 1 DAY AS DATE) AS valid_to, cost_price, selling_price,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum(total_price), 0) AS DECIMAL(38,2)) AS revenue
+FROM v LEFT JOIN takings t ON t.product_id = v.product_id AND t.date >= day AND (later IS NULL OR t.date < later)
+GROUP BY v.product_id, version, day, later, cost_price, selling_price
+"""
+
+
 def common_era(date: Column | str) -> Column:
     """The date, moved back to the common era if its year was typed in the Buddhist one (29 February may become 28)."""
     d = F.col(date) if isinstance(date, str) else date

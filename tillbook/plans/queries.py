@@ -129,6 +129,12 @@ def profit_at_past_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return history.profit_at_past_cost(takings, expenses, products, clean_product_changes(distinct_requests(changes)))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's prices over time, with the units and revenue at each, to see what price changes did to sales."""
+    products, changes, takings = _tables(spark, folder, "products", "product_changes", "takings")
+    return history.price_history(products, clean_product_changes(distinct_requests(changes)), takings)
+
+
 def repair_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Correct Buddhist-era dates, drop takings entered twice, and show what that does to each month's profit and loss.
 
