@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -92,6 +93,34 @@ def test_repeated_lines_go_but_their_first_copy_stays(spark):
     assert len(got) == len(rows)
 
 
+def test_repeated_lines_go_whatever_white_space_they_have(spark):
+    lines = [f"line {i} of a passage that comes again and again" for i in range(8)]
+    rows = [(1, "\n".join(lines)), (2, "\r\n".join(["own", *lines, "end"])), (3, "\n".join(f"\t{x.replace(' ', '  ')}\t" for x in lines))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "own\r\nend", 3: ""}
+
+
+def test_repeated_lines_equal_a_search_of_all_windows(spark):
+    rng, least = random.Random(8), 7
+    docs = [(i, [rng.choice(["a", "b b", "c c c", "d d d d", "e e e e e e e e", ""]) for _ in range(rng.randrange(14))])
+            for i in range(60)]
+    first, gone = {}, {i: set() for i, _ in docs}
+    for i, lines in docs:
+        full = [k for k, line in enumerate(lines) if line]
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                window = tuple(lines[k] for k in full[a:b + 1])
+                if len(" ".join(window).split()) < least:
+                    continue
+                original = first.setdefault(window, (i, full[a], full[b]))
+                if original[:2] != (i, full[a]):
+                    start = max(full[a], original[2] + 1) if original[0] == i else full[a]
+                    gone[i] |= set(range(start, full[b] + 1))
+    want = {i: "\n".join(line for k, line in enumerate(lines) if k not in gone[i]) for i, lines in docs}
+    got = line_dedup.remove_repeated_lines(table(spark, [(i, "\n".join(lines)) for i, lines in docs]), least)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == want and sum(map(len, gone.values())) > 50
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     r = random.Random(4)
     noise = lambda n: " ".join(f"w{r.randrange(500)}" for _ in range(n))
@@ -294,6 +323,67 @@ def test_formatted_conversations_read_back_as_they_were(spark):
     assert [i for i, r in sorted(got.items()) if not r["in_order"]] == [0, 90, 91]
 
 
+NOTICES = [
+    ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0-only"}),
+    ("This work is licensed under the GNU General Public License, version 3 or later.", {"GPL-3.0-or-later"}),
+    ("This work is licensed under a Creative Commons Attribution 3.0 International License.", {"CC-BY-3.0"}),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ("Released under the BSD License.", set()),
+    ("Released under the MIT License.", {"MIT"}),
+    ("This work is not licensed under a Creative Commons Attribution 4.0 International License.", set()),
+    ("It isn't released under the MIT License.", set()),
+    ("It was never published under the MIT License.", set()),
+    ("Do not edit. Released under the MIT License.", {"MIT"}),
+    ("We compare the GNU Lesser General Public License, Version 2.1, with others.", set()),
+    ("SPDX-License-Identifier: MIT-0", {"MIT-0"}),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+     {"GPL-2.0-or-later"}),
+    ("Licensed under the MIT License. The pictures are licensed under CC BY-NC 4.0.", {"MIT", "CC-BY-NC-4.0"}),
+]
+
+
+def test_licences_are_told_from_their_relatives(spark):
+    texts = NOTICES + [(text.replace("{", "").replace("}", ""), {name}) for name, texts in license_scan.TEMPLATES.items()
+                       for text in texts]
+    found = {i: set() for i in range(len(texts))}
+    docs = [(i, f"foo bar\n{text}\nbaz") for i, (text, _) in enumerate(texts)]
+    for row in license_scan.find_licenses(table(spark, docs)).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert {texts[i][0]: names for i, names in found.items()} == {text: names for text, names in texts}
+
+
+def test_licence_coverage_is_that_of_the_longest_common_subsequence(spark):
+    template = "a b c d e f {g h} i j k l m n {o} p q r s t"
+    plain, telling = template.replace("{", "").replace("}", "").split(), {"g", "h", "o"}
+    rng, docs, expected = random.Random(5), [], {}
+    for i in range(200):
+        kept = [w for w in plain if w in telling or rng.random() > 0.15]
+        if rng.random() < 0.1:
+            kept.remove(rng.choice(sorted(telling)))
+        for k in range(rng.randrange(6)):
+            kept.insert(rng.randrange(len(kept) + 1), f"x{k}")
+        # The longest common subsequence of every stretch of the text with the template, by the usual recursion.
+        common = 0
+        for start in range(len(kept)):
+            row = [0] * (len(plain) + 1)
+            for word in kept[start:]:
+                row = [0, *itertools.accumulate(
+                    (max(row[j + 1], row[j] + (word == plain[j])) for j in range(len(plain))), max)]
+            common = max(common, row[-1])
+        whole = telling <= set(kept) and kept.index("h") == kept.index("g") + 1
+        if whole and common >= 16:
+            expected[i] = common / len(plain)
+        docs.append((i, " ".join(["y"] * 30 + kept + ["z"] * 30)))
+    got = license_scan.find_licenses(table(spark, docs), {"own": [template]})
+    assert {r["doc_id"]: r["coverage"] for r in got.collect()} == expected and 20 < len(expected) < 180
+
+
+def test_licence_templates_must_mark_telling_words(spark):
+    with pytest.raises(ValueError, match="braces"):
+        license_scan.find_licenses(table(spark, [(1, "a")]), {"own": ["no marks"]})
+
+
 def test_licences_are_found_with_small_changes(spark):
     text = license_scan.TEMPLATES["MIT"][1]
     docs = [(1, "a b c " * 50 + text.replace("free of charge", "gratis") + " d" * 99), (2, "the rights to use and the license"),
