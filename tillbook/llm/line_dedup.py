@@ -1,12 +1,13 @@
 """Removal of repeated runs of lines, however they are spread over the documents.
 
-A document is the sequence of its non-blank lines, each named by a hash.  Prefix doubling names the runs of 2, 4, 8,
-... lines from every position, and counts their words.  From these names follows, for every position, the name of
-the shortest run from there on (and, read backwards, up to there) that has ``min_words`` words.  Positions that share
-such a name are one interval of the suffix array with a common prefix of that many words.  The runs of an interval
-other than the first one are copies; together they cover exactly the later copies of all maximal repeated runs of
-``min_words`` words or more.  Sorting suffixes any deeper would not change what is removed, so the doubling stops
-there, and it needs no shuffle because a document's lines lie in one row.
+A document is the sequence of its non-blank lines, each named by a hash of its words, so white space makes no
+difference.  Prefix doubling names the runs of 2, 4, 8, ... lines from every position, and counts their words.  From
+these names follows, for every position, the name of the shortest run from there on (and, read backwards, up to
+there) that has ``min_words`` words.  Positions that share such a name are one interval of the suffix array with a
+common prefix of that many words.  The runs of an interval other than the first one are copies; together they cover
+exactly the later copies of all maximal repeated runs of ``min_words`` words or more.  Sorting suffixes any deeper
+would not change what is removed, so the doubling stops there, and it needs no shuffle because a document's lines
+lie in one row.
 
 All of it is built-in DataFrame functions.  Documents are told apart by doc_id and text, so repeated rows keep the
 same text, and a null doc_id is an id like any other.  Null and blank texts stay as they are.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.groups import saved
 
-_WORD = "[^\\\\x20\\\\x09-\\\\x0D]+"
+_SPACES = "[\\\\x20\\\\x09-\\\\x0D]+"
 
 
 def _runs(documents: DataFrame, min_words: int, backwards: bool) -> DataFrame:
@@ -60,8 +61,9 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     The first copy is the one with the smallest doc_id, then line.
     """
-    lines = F.expr(f"""filter(transform(split(text, '\\n'), (l, i) -> named_struct(
-        'line', i, 'name', xxhash64(trim(l)), 'words', cast(regexp_count(l, '{_WORD}') as bigint))), l -> l.words > 0)""")
+    words = f"transform(split(text, '\\n'), l -> filter(split(l, '{_SPACES}'), w -> w <> ''))"
+    lines = F.expr(f"""filter(transform({words}, (l, i) -> named_struct(
+        'line', i, 'name', xxhash64(l), 'words', cast(size(l) as bigint))), l -> l.words > 0)""")
     texts = (documents.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
              .withColumn("n", F.size("lines")).where("n > 0"))
     runs = saved(_runs(texts, min_words, False).union(_runs(texts, min_words, True)))
