@@ -23,11 +23,11 @@ from tillbook.llm.groups import saved
 _SPACES = "[\\\\x20\\\\x09-\\\\x0D]+"
 
 
-def _runs(documents: DataFrame, min_words: int, backwards: bool) -> DataFrame:
-    """The shortest run of ``min_words`` words from each line on: name, and its first and last line."""
+def _runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """The shortest run of ``min_words`` words from each line on, and up to it: name, and its first and last line."""
     levels = max(1, (min_words - 1).bit_length())
-    df = documents.withColumn("lines", F.expr("reverse(lines)" if backwards else "lines")).select(
-        "doc_id", "text_key", "n", F.expr("transform(lines, l -> l.line)").alias("at"),
+    df = documents.select("doc_id", "text_key", F.posexplode(F.array("lines", F.reverse("lines"))).alias("backwards", "lines")).select(
+        "doc_id", "text_key", "backwards", F.size("lines").alias("n"), F.expr("transform(lines, l -> l.line)").alias("at"),
         F.expr("transform(lines, l -> l.name)").alias("names0"), F.expr("transform(lines, l -> l.words)").alias("sizes0"))
     for k in range(1, levels):
         step = 1 << (k - 1)
@@ -35,11 +35,11 @@ def _runs(documents: DataFrame, min_words: int, backwards: bool) -> DataFrame:
         df = df.withColumn(f"names{k}", F.expr(f"zip_with({halves.format(f'names{k - 1}', step)}, (a, b) -> xxhash64(a, b))"))
         df = df.withColumn(f"sizes{k}", F.expr(f"zip_with({halves.format(f'sizes{k - 1}', step)}, (a, b) -> a + b)"))
     names, sizes = (", ".join(f"{kind}{k}" for k in range(levels)) for kind in ("names", "sizes"))
-    df = df.select("doc_id", "text_key", "n", "at", F.expr(f"array({names})").alias("names"),
+    df = df.select("doc_id", "text_key", "backwards", "n", "at", F.expr(f"array({names})").alias("names"),
                    F.expr(f"array({sizes})").alias("sizes"))
     steps = ", ".join(str(k) for k in reversed(range(levels)))
     longest_below = f"""aggregate(array({steps}),
-        named_struct('name', {int(backwards)}L, 'lines', 0, 'words', 0L),
+        named_struct('name', cast(backwards as bigint), 'lines', 0, 'words', 0L),
         (run, k) -> if(coalesce(run.words + get(get(sizes, k), i + run.lines) < {min_words}, false),
             named_struct('name', xxhash64(run.name, get(get(names, k), i + run.lines)),
                          'lines', run.lines + shiftleft(1, k),
@@ -48,12 +48,12 @@ def _runs(documents: DataFrame, min_words: int, backwards: bool) -> DataFrame:
         run -> if(i + run.lines < n, named_struct(
             'name', xxhash64(run.name, get(names[0], i + run.lines)),
             'a', get(at, i), 'b', get(at, i + run.lines)), null))"""
-    runs = df.select("doc_id", "text_key", F.explode(F.expr(f"transform(sequence(0, n - 1), i -> {longest_below})")).alias("run"))
-    runs = runs.where("run is not null").select(
+    starts = "if(n > 0, sequence(0, n - 1), cast(array() as array<int>))"
+    runs = df.select("doc_id", "text_key", "backwards", F.explode(F.expr(f"transform({starts}, i -> {longest_below})")).alias("run"))
+    # A run of one line is the same in both directions.
+    return runs.where("run is not null and (backwards = 0 or run.a <> run.b)").select(
         "doc_id", "text_key", F.col("run.name").alias("name"), F.least("run.a", "run.b").alias("first"),
         F.greatest("run.a", "run.b").alias("last"))
-    # A run of one line is the same in both directions.
-    return runs.where("first < last") if backwards else runs
 
 
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -64,9 +64,8 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     words = f"transform(split(text, '\\n'), l -> filter(split(l, '{_SPACES}'), w -> w <> ''))"
     lines = F.expr(f"""filter(transform({words}, (l, i) -> named_struct(
         'line', i, 'name', xxhash64(l), 'words', cast(size(l) as bigint))), l -> l.words > 0)""")
-    texts = (documents.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
-             .withColumn("n", F.size("lines")).where("n > 0"))
-    runs = saved(_runs(texts, min_words, False).union(_runs(texts, min_words, True)))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
+    runs = saved(_runs(texts, min_words))
     place = F.struct("doc_id", "text_key", "first", "last")
     originals = (runs.groupBy("name").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
                  .where(~F.col("original").eqNullSafe(F.col("latest"))).drop("latest"))
