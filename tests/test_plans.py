@@ -50,3 +50,14 @@ def test_guard_is_one_python_pass_without_a_join_back(spark):
     nodes = re.findall(r"^\(\d+\) (\w+)", text, re.M)
     assert nodes.count("MapInPandas") == 1 and nodes.count("Exchange") == 1
     assert not any("Join" in n for n in nodes)
+
+
+def test_dashboard_reads_takings_and_expenses_once(spark):
+    from tillbook.functions.periods import resolve_period
+    from tillbook.plans import dashboard
+    from tillbook.sources.tables import read_table
+
+    tables = [read_table(spark, str(SMALL), name) for name in ("products", "inventory", "takings", "expenses")]
+    text = plan(dashboard.dashboard_report(*tables, resolve_period("monthly", "2026-06")))
+    scans = re.findall(r"^Location: .*/(\w+)\.parquet", text, re.M)
+    assert scans.count("takings") == scans.count("expenses") == 1

@@ -1,64 +1,72 @@
 """The back-office dashboard as one nested row, for one period or for every month.
 
-The single-period report composes the profit summary, best seller, low-stock
-list, seven-period trend and expense breakdown lazily and runs as one job.
-Each part is reduced to one row (global aggregates) before the parts are
-joined, so the joins are between one-row frames.
+The single-period report holds the profit summary, best seller, low-stock
+list, seven-period trend and expense breakdown.  All figures from takings and
+expenses come from one pass over each table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import Period
-from tillbook.operators import expenses as expense_ops
+from tillbook.functions.periods import Period, in_range, period_label, period_start, trend_periods
 from tillbook.operators import finance, rankings, stock, trend
 from tillbook.operators.common import money
+from tillbook.vocabulary import NO_PRODUCT
 
+#: Periods in the chart, the reported one included.
+CHART_POINTS = 7
 BREAKDOWN_TYPE = "array<struct<label:string,amount:decimal(38,2)>>"
 
 
-def _sorted_breakdown(by_label: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group of ``keys``: the (label, amount) list by amount descending, then label ascending."""
-    item = F.struct((-F.col("amount")).alias("k"), F.col("label").alias("label"), money("amount").alias("amount"))
-    listed = by_label.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    return listed.select(*keys, F.transform("_items", lambda s: F.struct(s["label"].alias("label"),
-                                                                          s["amount"].alias("amount")))
-                         .alias("breakdown"))
+def _breakdown_item() -> Column:
+    return F.struct((-F.col("amount")).alias("k"), F.col("label").alias("label"), money("amount").alias("amount"))
+
+
+def _listed(items: Column) -> Column:
+    """The (label, amount) list by amount descending, then label ascending."""
+    return F.transform(F.array_sort(items), lambda s: F.struct(s["label"].alias("label"), s["amount"].alias("amount")))
 
 
 def dashboard_report(products: DataFrame, inventory: DataFrame, takings: DataFrame, expenses: DataFrame,
                      period: Period) -> DataFrame:
     """One row: ``today``, ``low_stock``, ``weekly_chart``, ``expense_breakdown`` for ``period``.
 
-    Every part is a global aggregate of exactly one row, tagged with the
-    period start and joined to the others on it.
+    Takings and expenses of the charted periods are each scanned once, summed
+    by period and product name or label, and reduced to one row together.
     """
-    key = F.lit(period.start).alias("period_start")
-    summary = finance.profit_summary(takings, expenses, products, period)
-    best = rankings.best_seller(takings, products, period).select(key, "*")
-    today = summary.join(best, "period_start").select("period_start", F.struct(
-        "revenue", "expenses", "net_profit",
-        F.struct(F.col("name").alias("name"), F.col("units").alias("quantity")).alias("best_seller")).alias("today"))
-
-    low = stock.low_stock(products, inventory)
-    low_list = low.agg(F.array_sort(F.collect_list(F.struct("id", "name", "category", "low_stock_threshold",
-                                                            "current_stock"))).alias("low_stock")).select(key, "*")
-
-    points = trend.period_totals(takings, expenses, period, 7)
-    chart_item = F.struct("period_start", F.col("label").alias("date"), money("revenue").alias("revenue"),
-                          money("expenses").alias("expenses"))
-    chart = points.agg(F.array_sort(F.collect_list(chart_item)).alias("_chart")).select(
-        key, F.transform("_chart", lambda s: F.struct(s["date"].alias("date"), s["revenue"].alias("revenue"),
-                                                      s["expenses"].alias("expenses"))).alias("weekly_chart"))
-
-    by_label = expense_ops.expense_breakdown(expenses, period).select("label", "amount")
-    breakdown = _sorted_breakdown(by_label, []).select(
-        key, F.coalesce("breakdown", F.expr(f"CAST(array() AS {BREAKDOWN_TYPE})")).alias("expense_breakdown"))
-
-    report = today.join(low_list, "period_start").join(chart, "period_start").join(breakdown, "period_start")
-    return report.select("today", "low_stock", "weekly_chart", "expense_breakdown")
+    periods = trend_periods(period, CHART_POINTS)
+    charted = in_range("date", periods[0].start, periods[-1].end)
+    start = period_start("date", period.grain).alias("period_start")
+    catalog = products.select(F.col("id").alias("product_id"), "name", "cost_price", F.lit(True).alias("known"))
+    sales = (takings.where(charted).groupBy(start, "product_id")
+                    .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
+                    .join(catalog, "product_id", "left").groupBy("period_start", "known", "name")
+                    .agg(F.sum("revenue").alias("revenue"), F.sum(F.col("units") * F.col("cost_price")).alias("cogs"),
+                         F.sum("units").cast("bigint").alias("units")))
+    spent = (expenses.where(charted).groupBy(start, F.col("description").alias("label"))
+                     .agg(F.sum("amount").alias("amount")).withColumn("spent", F.lit(True)))
+
+    now = F.col("period_start") == F.lit(period.start)
+    best = F.min(F.when(now & F.col("known"), F.struct((-F.col("units")).alias("neg_units"), "name")))
+    labels = F.collect_list(F.when(now & F.col("spent"), _breakdown_item()))
+    chart = [F.struct(period_label(F.lit(p.start), period.grain).alias("date"),
+                      *(money(F.sum(F.when(F.col("period_start") == F.lit(p.start), F.col(total)))).alias(name)
+                        for total, name in (("revenue", "revenue"), ("amount", "expenses")))) for p in periods]
+    figures = sales.unionByName(spent, allowMissingColumns=True).agg(
+        *(money(F.sum(F.when(now, F.col(total)))).alias(total) for total in ("revenue", "cogs", "amount")),
+        best.alias("best"), F.array(*chart).alias("weekly_chart"), _listed(labels).alias("expense_breakdown"))
+    today = F.struct(
+        "revenue", F.col("amount").alias("expenses"),
+        (F.col("revenue") - F.col("cogs") - F.col("amount")).cast("decimal(38,2)").alias("net_profit"),
+        F.struct(F.coalesce("best.name", F.lit(NO_PRODUCT)).alias("name"),
+                 F.coalesce(-F.col("best.neg_units"), F.lit(0)).cast("bigint").alias("quantity")).alias("best_seller"))
+
+    low_list = stock.low_stock(products, inventory).agg(F.array_sort(F.collect_list(F.struct(
+        "id", "name", "category", "low_stock_threshold", "current_stock"))).alias("low_stock"))
+    return (figures.join(F.broadcast(low_list))  # one row each
+                   .select(today.alias("today"), "low_stock", "weekly_chart", "expense_breakdown"))
 
 
 def dashboard_by_month(products: DataFrame, takings: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def dashboard_by_month(products: DataFrame, takings: DataFrame, expenses: DataFr
     best = rankings.best_seller_by_period(takings, products, "monthly")
     by_label = (expenses.groupBy(F.trunc("date", "month").alias("period_start"), F.col("description").alias("label"))
                         .agg(F.sum("amount").alias("amount")))
-    breakdown = _sorted_breakdown(by_label, ["period_start"])
+    breakdown = by_label.groupBy("period_start").agg(_listed(F.collect_list(_breakdown_item())).alias("breakdown"))
     joined = profit.join(best, "period_start", "left").join(breakdown, "period_start", "left")
     return joined.select(
         F.date_format("period_start", "yyyy-MM").alias("month"), "revenue", "cogs", "expenses", "net_profit",
