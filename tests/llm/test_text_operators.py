@@ -166,9 +166,9 @@ def backoff_model(texts):
     return counts, total, after, probability
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.01, 2.0])  # all words, some or none have numbers
-def test_lm_scores_equal_a_plain_backoff_model(spark, monkeypatch, share):
-    monkeypatch.setattr(lm_scoring, "WORD_SHARE", share)
+@pytest.mark.parametrize("numbered", [1_000_000, 5, 0])  # all words, some or none have numbers
+def test_lm_scores_equal_a_plain_backoff_model(spark, monkeypatch, numbered):
+    monkeypatch.setattr(lm_scoring, "NUMBERED", numbered)
     texts = made_texts()
     got = lm_scoring.lm_scores(table(spark, texts), F.col("doc_id") % 3 != 0).collect()
     counts, total, after, probability = backoff_model([t for i, t in texts if i is not None and i % 3])

@@ -11,11 +11,24 @@ from pyspark.sql import functions as F
 
 from tillbook.session import new_run_dir
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows, kept as a table in the shared checkpoint folder: computed once, and whole after the loss of executors."""
-    path = new_run_dir(df.sparkSession, "saved")
-    df.write.parquet(path)
+    return stored(df, new_run_dir(df.sparkSession, "saved"))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows, written to ``path`` and read back; the shuffles behind them give back their disk at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.groups import by_cell
+from tillbook.llm.groups import by_cell, stored
 from tillbook.llm.textkeys import mix, words
 from tillbook.session import ensure_importable, new_run_dir
 
-#: Share of the tokens from which on a word has a short number, which every task knows: at most a million words.
-WORD_SHARE = 1e-6
+#: Most words with a short number, which every task knows: the most frequent ones.
+NUMBERED = 1_000_000
+#: Tokens whose n-grams are brought together before they are sent to other tasks.
+HELD_TOKENS = 1 << 19
 #: Fewest occurrences of an n-gram with an arc of its own.
 LEAST = 2
 #: What is taken off each count of an n-gram for the words not seen after its history.
@@ -51,6 +53,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_numbered(counts: DataFrame) -> int:
+    """The smallest count from which on there are no more than ``NUMBERED`` words."""
+    # Counts are put into classes, an eighth of a doubling each, so there are a few hundred rows at most.
+    classes = counts.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(F.min("n").alias("n"), F.count(F.lit(1)).alias("words"))
+    words, least = 0, 1 << 62
+    for row in classes.orderBy(F.desc("size")).collect():
+        words += row["words"]
+        if words > NUMBERED:
+            break
+        least = row["n"]
+    return least
+
+
 class Numbers:
     """Numbers from 1 on for frequent words, the most frequent first; others are named by their keys, below 0."""
 
@@ -96,6 +111,20 @@ def _triples(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, numbers[at], numbers[at + 1], after[at + 2]
 
 
+def _held(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The same columns in longer stretches, which repeat more and so take less room."""
+    held: list[list[np.ndarray]] = []
+    size = 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= HELD_TOKENS:
+            yield [np.concatenate(c) for c in zip(*held)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
 def _starts(*columns: np.ndarray) -> np.ndarray:
     """Where a new combination begins in sorted columns."""
     fresh = np.ones(len(columns[0]), bool)
@@ -119,15 +148,14 @@ def count_ngrams(texts: DataFrame, numbers, cells: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, keys, bounds in _tokens(batch["text"]):
-                _, *columns = _triples(numbers.value.of(keys), bounds)
-                found = []
-                for cell, own in _by_cell(cells, columns) if len(columns[0]) else ():
-                    first = _starts(*own)
-                    found.append((cell, _packed([*(c[first] for c in own), np.diff(np.append(first, len(own[0])))])))
-                yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()),
-                                                  pa.array([x for _, x in found], pa.binary())], names=["cell", "grams"])
+        for columns in _held(_triples(numbers.value.of(keys), bounds)[1:]
+                             for batch in batches for _, keys, bounds in _tokens(batch["text"])):
+            found = []
+            for cell, own in _by_cell(cells, columns):
+                first = _starts(*own)
+                found.append((cell, _packed([*(c[first] for c in own), np.diff(np.append(first, len(own[0])))])))
+            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.int64()),
+                                              pa.array([x for _, x in found], pa.binary())], names=["cell", "grams"])
 
     def count(cell: pa.Table) -> pa.Table:
         u, v, w, n = _unpacked(cell["grams"].to_pylist(), 4)
@@ -171,10 +199,10 @@ def weigh(grams: DataFrame, counts: DataFrame, total: int, folder: str) -> tuple
     probability = (F.col("n") + 1) / F.lit(float(total))
     first = counts.select("u", F.col("n").alias("n_u"))
     second = counts.select(F.col("u").alias("v"), probability.alias("shorter"))
-    pairs = _stored(grams.where("w = 0").withColumnRenamed("share", "left").join(first, "u").join(second, "v").select(
+    pairs = stored(grams.where("w = 0").withColumnRenamed("share", "left").join(first, "u").join(second, "v").select(
         "u", "v", "left", ((F.col("n") - DISCOUNT) / F.col("n_u")).alias("share"), "shorter"), f"{folder}/pairs")
     failures = pairs.groupBy("u").agg((log_left("share") - log_left("shorter")).alias("failure"))
-    single = _stored(counts.join(failures, "u", "left").select(
+    single = stored(counts.join(failures, "u", "left").select(
         "u", F.log10(probability).alias("base"), F.coalesce("failure", F.lit(0.0)).alias("failure")), f"{folder}/words")
     arcs = pairs.join(single, "u").select(
         "u", "v", F.lit(0).cast("long").alias("w"),
@@ -184,11 +212,6 @@ def weigh(grams: DataFrame, counts: DataFrame, total: int, folder: str) -> tuple
     return single, arcs.unionByName(longer)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _keys(*columns: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
@@ -255,10 +278,10 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
     ensure_importable(spark)
     folder, share = new_run_dir(spark, "ngrams"), spark.sparkContext.broadcast
     texts = documents.where(learn_from)
-    counts = _stored(word_counts(texts), f"{folder}/counts")
+    counts = stored(word_counts(texts), f"{folder}/counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, cells = tokens + distinct + 1, max(CELLS, tokens // CELL_TOKENS)
-    frequent = counts.where(F.col("n") >= max(1.0, tokens * WORD_SHARE)).toArrow()
+    frequent = counts.where(F.col("n") >= _least_numbered(counts)).toArrow()
     numbers = share(Numbers(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +289,7 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers.value.of(batch["word"].to_numpy().view(np.uint64))), batch["n"]], names=["u", "n"])
 
-    grams = _stored(count_ngrams(texts, numbers, cells), f"{folder}/grams")
+    grams = stored(count_ngrams(texts, numbers, cells), f"{folder}/grams")
     single, longer = weigh(grams, counts.mapInArrow(numbered, "u long, n long"), total, folder)
     known = single.where("u > 0").toArrow().sort_by("u")
     known = share(tuple(np.append(0.0, known[c].to_numpy()) for c in ("base", "failure")))
@@ -280,6 +303,15 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
             yield _sent(cells, [batch[c].to_numpy().view(np.int64) for c in "uvwxy"], _MODEL)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole: list[pa.RecordBatch] = []
+        for columns in _held(parts(batches, whole)):
+            yield _sent(cells, columns, _TEXT)
+            yield from whole
+            whole.clear()
+        yield from whole
+
+    def parts(batches: Iterator[pa.RecordBatch], whole: list[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """Words and row of each n-gram; what is known of whole rows is added to ``whole``."""
         bases, failures = known.value
         for batch in batches:
             rows, named = batch["row"].to_numpy(), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -291,14 +323,13 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                 here, row = slice(first, first + len(sizes)), np.repeat(rows[first:first + len(sizes)], sizes)
                 seldom = own < 0
                 none = np.zeros(seldom.sum(), np.int64)
-                yield _sent(cells, [np.append(u, own[seldom]), np.append(v, none), np.append(w, none),
-                                    np.append(row[at], row[seldom])], _TEXT)
                 places = np.where(seldom, 0, own)
                 base = np.where(seldom, unseen, bases[places])
                 add = lambda values: np.add.reduceat(values, bounds[:-1])
-                yield _messages([-1 - int(rows[first])], _WHOLE, [_packed(
+                whole.append(_messages([-1 - int(rows[first])], _WHOLE, [_packed(
                     [rows[here], ids[here], named[here], sizes, add((~seldom).astype(np.int64)),
-                     add(base).view(np.int64), add(base + failures[places]).view(np.int64)])])
+                     add(base).view(np.int64), add(base + failures[places]).view(np.int64)])]))
+                yield [np.append(u, own[seldom]), np.append(v, none), np.append(w, none), np.append(row[at], row[seldom])]
 
     schema = "cell long, kind long, grams binary"
     sent = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).mapInArrow(read, schema)
