@@ -142,10 +142,7 @@ def _by_cell(cells: int, columns: list[np.ndarray]) -> Iterator[tuple[int, list[
 
 
 def count_ngrams(texts: DataFrame, numbers, cells: int) -> DataFrame:
-    """(u, v, w, n, share) for each pair (w = 0) and triple of words that occurs ``LEAST`` times or more.
-
-    The share of a triple is its discounted part of what follows its pair, that of a pair what its triples leave.
-    """
+    """(u, v, w, n) for each pair (w = 0) and triple of words that occurs ``LEAST`` times or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _held(_triples(numbers.value.of(keys), bounds)[1:]
@@ -165,16 +162,13 @@ def count_ngrams(texts: DataFrame, numbers, cells: int) -> DataFrame:
         u, v, w, n = u[first], v[first], w[first], np.add.reduceat(n, first)
         first = _starts(u, v)
         pairs = np.add.reduceat(n, first)
-        kept = (n >= LEAST) & (w != 0)
-        share = np.where(kept, (n - DISCOUNT) / np.repeat(pairs, np.diff(np.append(first, len(u)))), 0.0)
-        left, often = 1 - np.add.reduceat(share, first), pairs >= LEAST
+        kept, often = (n >= LEAST) & (w != 0), pairs >= LEAST
         first = first[often]
         return pa.table({"u": np.append(u[first], u[kept]), "v": np.append(v[first], v[kept]),
-                         "w": np.append(np.zeros(len(first), np.int64), w[kept]), "n": np.append(pairs[often], n[kept]),
-                         "share": np.append(left[often], share[kept])})
+                         "w": np.append(np.zeros(len(first), np.int64), w[kept]), "n": np.append(pairs[often], n[kept])})
 
     return by_cell(texts.select("text").mapInArrow(run, "cell long, grams binary"), count,
-                   "u long, v long, w long, n long, share double")
+                   "u long, v long, w long, n long")
 
 
 def _sent(cells: int, columns: list[np.ndarray], kind: int) -> pa.RecordBatch:
@@ -187,29 +181,27 @@ def _messages(cells: list[int], kind: int, grams: list[bytes]) -> pa.RecordBatch
                                        pa.array(grams, pa.binary())], names=["cell", "kind", "grams"])
 
 
-def weigh(grams: DataFrame, counts: DataFrame, total: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Words (u, base, failure), and n-grams (u, v, w, x, y) with what the tasks need to weigh them.
+def with_shorter(grams: DataFrame, counts: DataFrame, total: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Words (u, n, base, failure), and n-grams (u, v, w, n, a, b, failure) with the counts needed to weigh them.
 
-    For a pair, x is the weight of its arc and y what its triples leave; for a triple, x is its share and y the
-    probability of its last word after the middle one.
+    For a pair, a and b count its two words, and the failure is that of its first word.  For a triple, a counts its last
+    two words and b the middle one.
     """
-    def log_left(column: str) -> Column:
-        return F.log10(F.greatest(1 - F.sum(column), F.lit(_LEAST_LEFT)))
-
-    probability = (F.col("n") + 1) / F.lit(float(total))
-    first = counts.select("u", F.col("n").alias("n_u"))
-    second = counts.select(F.col("u").alias("v"), probability.alias("shorter"))
-    pairs = stored(grams.where("w = 0").withColumnRenamed("share", "left").join(first, "u").join(second, "v").select(
-        "u", "v", "left", ((F.col("n") - DISCOUNT) / F.col("n_u")).alias("share"), "shorter"), f"{folder}/pairs")
-    failures = pairs.groupBy("u").agg((log_left("share") - log_left("shorter")).alias("failure"))
+    def log_left(share: Column) -> Column:
+        return F.log10(F.greatest(1 - F.sum(share), F.lit(_LEAST_LEFT)))
+
+    first, second = (counts.select(F.col("u").alias(word), F.col("n").alias(name)) for word, name in (("u", "a"), ("v", "b")))
+    pairs = stored(grams.where("w = 0").join(first, "u").join(second, "v").select("u", "v", "n", "a", "b"), f"{folder}/pairs")
+    failures = pairs.groupBy("u").agg((log_left((F.col("n") - DISCOUNT) / F.col("a"))
+                                       - log_left((F.col("b") + 1) / F.lit(float(total)))).alias("failure"))
     single = stored(counts.join(failures, "u", "left").select(
-        "u", F.log10(probability).alias("base"), F.coalesce("failure", F.lit(0.0)).alias("failure")), f"{folder}/words")
-    arcs = pairs.join(single, "u").select(
-        "u", "v", F.lit(0).cast("long").alias("w"),
-        (F.log10("share") - F.log10("shorter") - F.col("failure")).alias("x"), F.col("left").alias("y"))
-    longer = grams.where("w <> 0").select("u", "v", "w", F.col("share").alias("x")).join(
-        pairs.select(F.col("u").alias("v"), F.col("v").alias("w"), F.col("share").alias("y")), ["v", "w"])
-    return single, arcs.unionByName(longer)
+        "u", "n", F.log10((F.col("n") + 1) / F.lit(float(total))).alias("base"),
+        F.coalesce("failure", F.lit(0.0)).alias("failure")), f"{folder}/words")
+    none = F.lit(0).cast("long")
+    arcs = pairs.join(single.select("u", "failure"), "u").select("u", "v", none.alias("w"), "n", "a", "b", "failure")
+    longer = grams.where("w <> 0").join(
+        pairs.select(F.col("u").alias("v"), F.col("v").alias("w"), F.col("n").alias("a"), F.col("a").alias("b")), ["v", "w"])
+    return single, arcs.unionByName(longer.withColumn("failure", F.lit(0.0)))
 
 
 def _keys(*columns: np.ndarray) -> np.ndarray:
@@ -231,7 +223,7 @@ _MODEL, _TEXT, _WHOLE = range(3)
 _SUMS = "row long, doc_id long, n_tokens long, n_known long, base double, score double"
 
 
-def _add_up(cell: pa.Table) -> pa.Table | None:
+def _add_up(cell: pa.Table, total: int) -> pa.Table | None:
     """Sums by row of the weights of a cell's n-grams, or what is known of whole rows without a cell."""
     kinds, grams = cell["kind"].to_numpy(), cell["grams"].to_pylist()
     parts = [[g for g, k in zip(grams, kinds.tolist()) if k == kind] for kind in range(3)]
@@ -241,21 +233,23 @@ def _add_up(cell: pa.Table) -> pa.Table | None:
                          "base": base.view(np.float64), "score": score.view(np.float64)})
     if not parts[_MODEL] or not parts[_TEXT]:
         return None
-    u, v, w, x, y = _unpacked(parts[_MODEL], 5)
-    x, y = x.view(np.float64), y.view(np.float64)
+    u, v, w, n, a, b, failure = _unpacked(parts[_MODEL], 7)
     keys, longer = _keys(u, v), w != 0
     order = np.flatnonzero(~longer)
     order = order[np.argsort(keys[order])]
-    pairs, weights, single = keys[order], x[order], v[order] == 0
+    pairs, single = keys[order], v[order] == 0
     at = np.searchsorted(pairs, keys[longer])
-    taken = np.bincount(at, weights=y[longer], minlength=len(pairs))
-    failures = np.where(single, 0.0, np.log10(np.maximum(np.where(single, 1.0, y[order]), _LEAST_LEFT))
-                        - np.log10(np.maximum(1 - taken, _LEAST_LEFT)))
+    share, shorter = (n[longer] - DISCOUNT) / n[order][at], (a[longer] - DISCOUNT) / b[longer]
+    left, taken = (np.maximum(1 - np.bincount(at, weights=x, minlength=len(pairs)), _LEAST_LEFT) for x in (share, shorter))
+    failures = np.log10(left) - np.log10(taken)
     triples = _keys(u[longer], v[longer], w[longer])
-    arcs = np.log10(x[longer]) - np.log10(y[longer]) - failures[at]
+    arcs = np.log10(share) - np.log10(shorter) - failures[at]
     by_key = np.argsort(triples)
-    bases = np.where(single, y[order], 0.0)
-    del u, v, w, x, y, keys
+    n, a, b, failure = n[order], a[order], b[order], failure.view(np.float64)[order]
+    bases = np.where(single, np.log10(n + 1), 0.0)
+    weights = np.where(single, bases + failure,
+                       np.log10((n - DISCOUNT) / np.maximum(a, 1)) - np.log10((b + 1) / total) - failure)
+    del u, v, w, n, a, b, keys
 
     u, v, w, row = _unpacked(parts[_TEXT], 4)
     wanted = _keys(u, v)
@@ -290,17 +284,17 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
                 [pa.array(numbers.value.of(batch["word"].to_numpy().view(np.uint64))), batch["n"]], names=["u", "n"])
 
     grams = stored(count_ngrams(texts, numbers, cells), f"{folder}/grams")
-    single, longer = weigh(grams, counts.mapInArrow(numbered, "u long, n long"), total, folder)
+    single, longer = with_shorter(grams, counts.mapInArrow(numbered, "u long, n long"), total, folder)
     known = single.where("u > 0").toArrow().sort_by("u")
     known = share(tuple(np.append(0.0, known[c].to_numpy()) for c in ("base", "failure")))
     unseen = -float(np.log10(total))
-    rare = single.where("u < 0").select("u", *(F.lit(0).cast("long").alias(c) for c in "vw"),
-                                        (F.col("base") + F.col("failure") - unseen).alias("x"),
-                                        (F.col("base") - unseen).alias("y"))
+    none = F.lit(0).cast("long")
+    rare = single.where("u < 0").select("u", *(none.alias(c) for c in "vw"), "n", *(none.alias(c) for c in "ab"), "failure")
 
     def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _sent(cells, [batch[c].to_numpy().view(np.int64) for c in "uvwxy"], _MODEL)
+        names = ["u", "v", "w", "n", "a", "b", "failure"]
+        for columns in _held([batch[c].to_numpy().view(np.int64) for c in names] for batch in batches):
+            yield _sent(cells, columns, _MODEL)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole: list[pa.RecordBatch] = []
@@ -333,7 +327,8 @@ def lm_scores(documents: DataFrame, learn_from: Column) -> DataFrame:
 
     schema = "cell long, kind long, grams binary"
     sent = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()).mapInArrow(read, schema)
-    sums = by_cell(sent.unionByName(rare.unionByName(longer).mapInArrow(model, schema)), _add_up, _SUMS)
+    arcs = stored(rare.unionByName(longer).mapInArrow(model, schema), f"{folder}/model")
+    sums = by_cell(sent.unionByName(arcs), lambda cell: _add_up(cell, total), _SUMS)
     added = (F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score"))
     return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *added).select(
         "doc_id", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"),
