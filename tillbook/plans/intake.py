@@ -7,7 +7,8 @@ Each job keeps its state in a folder (``state_dir``; a fresh one below
 * ``appended/``   -- accepted rows in the target table's schema, with new ids;
 * ``quarantine/`` -- rejected requests with their reasons;
 * ``staged/``     -- each run's decisions before numbering, written once and read back;
-* ``completed/``  -- a mark for each run whose rows are all published.
+* ``completed/``  -- a mark for each run whose rows are all published;
+* ``highest_ids/`` -- the highest id of each file of the table, so that a later run reads the ids of new files only.
 
 The first three hold a folder ``run=<n>`` for each run.  Only the last run can
 have stopped before all its decisions were published, so a new run first
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from tillbook.operators import ingest
 from tillbook.schema import EXPENSES, INVENTORY, TAKINGS
 from tillbook.session import new_run_dir
-from tillbook.sources.tables import read_table
+from tillbook.sources.high_marks import highest_ids
+from tillbook.sources.tables import read_table, table_path
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -86,15 +88,15 @@ def appended_rows(spark: SparkSession, state_dir: str, name: str = "appended") -
     return None if rows is None else rows.where(F.col("run") <= completed_run(spark, state_dir)).drop("run")
 
 
-def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema, state_dir: str,
+def run_intake(spark: SparkSession, folder: str, intake_name: str, table_name: str, schema, state_dir: str,
                decide: Callable[[DataFrame, DataFrame], DataFrame], columns: list[str]) -> DataFrame:
-    """Decide the intake's undecided seqs against ``table`` (+ earlier appends) and log and publish them.
+    """Decide the intake's undecided seqs against the stored table (+ earlier appends) and log and publish them.
 
     ``decide(requests, current_table)`` returns decisions with ``seq``,
     ``status``, ``reason`` and the parsed columns.  Returns the whole decision
     log, read back from storage.
     """
-    requests, run = ingest.distinct_requests(intake), 1
+    requests, run = ingest.distinct_requests(read_table(spark, folder, intake_name)), 1
     logged = read_if_present(spark, f"{state_dir}/decisions")
     if logged is not None:
         requests = requests.join(logged.select("seq"), "seq", "left_anti")
@@ -102,13 +104,14 @@ def run_intake(spark: SparkSession, intake: DataFrame, table: DataFrame, schema,
         if last is not None:
             publish(spark, state_dir, schema, last)
             run = last + 1
-    appended = appended_rows(spark, state_dir)
+    appended, table = appended_rows(spark, state_dir), read_table(spark, folder, table_name)
     current = table if appended is None else table.unionByName(appended)
     # Decisions feed a numbering pass, a join and the log write: compute them once into a
     # staged table of this run in the state folder, then number the staged rows.
     staged = f"{state_dir}/staged/{uuid.uuid4().hex}"
     decide(requests, current).write.parquet(staged)
-    decided = ingest.with_new_ids(spark.read.parquet(staged), current.select("id"))
+    used = highest_ids(spark, [table_path(folder, table_name), f"{state_dir}/appended"], f"{state_dir}/highest_ids")
+    decided = ingest.with_new_ids(spark.read.parquet(staged), used)
     decided.select(*columns).write.mode("append").parquet(f"{state_dir}/decisions/run={run}")
     publish(spark, state_dir, schema, run)
     return spark.read.parquet(f"{state_dir}/decisions").select(*columns)
@@ -128,8 +131,7 @@ def ingest_movements(spark: SparkSession, folder: str, today: dt.date, state_dir
     def decide(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         return ingest.decide_movements(ingest.clean_movements(requests, products, today), inventory)
 
-    return run_intake(spark, read_table(spark, folder, "movement_requests"), read_table(spark, folder, "inventory"),
-                      INVENTORY, state_dir, decide, MOVEMENT_COLUMNS)
+    return run_intake(spark, folder, "movement_requests", "inventory", INVENTORY, state_dir, decide, MOVEMENT_COLUMNS)
 
 
 def ingest_sales(spark: SparkSession, folder: str, today: dt.date, state_dir: str | None = None) -> DataFrame:
@@ -142,8 +144,7 @@ def ingest_sales(spark: SparkSession, folder: str, today: dt.date, state_dir: st
         return cleaned.withColumn("status", F.when(F.col("reason").isNull(), F.lit(ingest.ACCEPTED))
                                   .otherwise(F.lit(ingest.REJECTED)))
 
-    return run_intake(spark, read_table(spark, folder, "sale_requests"), read_table(spark, folder, "takings"),
-                      TAKINGS, state_dir, decide, SALE_COLUMNS)
+    return run_intake(spark, folder, "sale_requests", "takings", TAKINGS, state_dir, decide, SALE_COLUMNS)
 
 
 def ingest_expenses(spark: SparkSession, folder: str, today: dt.date, state_dir: str | None = None) -> DataFrame:
@@ -155,5 +156,4 @@ def ingest_expenses(spark: SparkSession, folder: str, today: dt.date, state_dir:
         return cleaned.withColumn("status", F.when(F.col("reason").isNull(), F.lit(ingest.ACCEPTED))
                                   .otherwise(F.lit(ingest.REJECTED)))
 
-    return run_intake(spark, read_table(spark, folder, "expense_requests"), read_table(spark, folder, "expenses"),
-                      EXPENSES, state_dir, decide, EXPENSE_COLUMNS)
+    return run_intake(spark, folder, "expense_requests", "expenses", EXPENSES, state_dir, decide, EXPENSE_COLUMNS)
