@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import decimal_text, truncated_int_text
 from tillbook.operators import forecast, maintain, sequence
-from tillbook.operators.sequence import with_order_buckets, with_row_numbers
+from tillbook.operators.sequence import with_order_buckets, with_previous, with_row_numbers
 
 
 @pytest.mark.parametrize("text, amount, units", [
@@ -60,3 +60,10 @@ def test_ranges_too_large_for_one_sample_are_cut_again(spark, monkeypatch):
     assert numbered == {i: n for n, i in enumerate(sorted(ids), 1)}
     same = spark.createDataFrame([(7, i) for i in range(3000)], "day long, id long")
     assert with_order_buckets(same, "day", 100).select("_bucket").distinct().count() == 1
+
+
+def test_no_task_gets_many_ranges(spark):
+    df = spark.range(100_000)
+    for placed in (with_previous(df, "id", ["id"], rows_per_bucket=1000), with_row_numbers(df, "id", "n", rows_per_bucket=1000)):
+        sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 100_000 and max(sizes) < 10_000

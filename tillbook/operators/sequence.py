@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Target rows per bucket; a bucket is one window partition.
 ROWS_PER_BUCKET = 2_000_000
+#: The same where rows are only numbered or see the row before them: a task may get a few buckets and holds them at once.
+ROWS_PER_SORT = 250_000
 #: Keys that are sampled at a time to place borders, about, whatever the size of the table.
 SAMPLED_KEYS = 200_000
 #: Sampled keys a bucket needs for its size to be trusted.
@@ -73,15 +75,25 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROW
     return with_borders(df, order_col, order_borders(df, order_col, rows_per_bucket))
 
 
+def _dealt_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``_bucket``, as it is and dealt out by it.
+
+    There are as many partitions as buckets, so what a task sorts doesn't grow with the table.
+    """
+    borders = order_borders(df, order_col, rows_per_bucket)
+    cut = with_borders(df, order_col, borders)
+    return cut, cut.repartition(len(borders) + 1, _BUCKET)
+
+
 def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "prev",
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_SORT) -> DataFrame:
     """Add struct ``alias`` holding ``order_col`` and ``cols`` of the row just before, by ``order_col``.
 
     ``order_col`` must be unique.  The first row overall gets NULL.
     """
     packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in cols])
-    b = with_order_buckets(df, order_col, rows_per_bucket)
-    within = b.withColumn("_within", F.lag(packed).over(Window.partitionBy(_BUCKET).orderBy(order_col)))
+    b, dealt = _dealt_buckets(df, order_col, rows_per_bucket)
+    within = dealt.withColumn("_within", F.lag(packed).over(Window.partitionBy(_BUCKET).orderBy(order_col)))
     # The last row of each bucket: a hash aggregate of the largest key, then a
     # broadcast semi join (one row per bucket) picks those rows out of the scan.
     last_keys = b.groupBy(_BUCKET).agg(F.max(order_col).alias(order_col))
@@ -94,7 +106,7 @@ def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "
 
 
 def with_row_numbers(df: DataFrame, order_cols: str | list[str], alias: str = "row_number", start: int = 1,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_SORT) -> DataFrame:
     """Add ``alias``: consecutive numbers from ``start`` in the order of ``order_cols``.
 
     The order must be total (the columns together unique).  Buckets are cut on
@@ -102,8 +114,8 @@ def with_row_numbers(df: DataFrame, order_cols: str | list[str], alias: str = "r
     so ordering inside buckets by all columns gives the global order.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    b = with_order_buckets(df, cols[0], rows_per_bucket)
-    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols)))
+    b, dealt = _dealt_buckets(df, cols[0], rows_per_bucket)
+    numbered = dealt.withColumn("_rn", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*cols)))
     counts = b.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
