@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ import rows as R
 from ledger_tables import ODD, SMALL, duck, spark_rows, sql_rows
 from tillbook.functions.periods import in_period, resolve_period
 from tillbook.operators import history, ingest, stock, validate
+from tillbook.operators.sequence import with_previous
 from tillbook.plans import queries as q
 from tillbook.schema import PRODUCT_CHANGES
 
@@ -128,3 +130,13 @@ def test_price_history_equals_its_reference_sql(spark, folder):
     assert got.columns == columns
     assert spark_rows(got) == want
     assert got.where("version > 1").count() > 0
+
+
+def test_repeats_are_found_without_large_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "with_previous", partial(with_previous, rows_per_bucket=1000))
+    takings = spark.range(100_000).select(
+        "id", F.lit(1).alias("product_id"), F.lit(1).alias("quantity"), F.floor(F.col("id") / 2).alias("total_price"),
+        F.lit(None).cast("string").alias("payment_type"), F.lit("x").alias("sale_type"), F.lit("2026-01-01").cast("date").alias("date"))
+    tasks = history.mark_repeats(takings).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.count_if(F.col("repeated") == (F.col("id") % 2 == 1)).alias("right")).collect()
+    assert sum(r["right"] for r in tasks) == 100_000 and max(r["n"] for r in tasks) < 10_000
