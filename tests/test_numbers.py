@@ -67,3 +67,10 @@ def test_no_task_gets_many_ranges(spark):
     for placed in (with_previous(df, "id", ["id"], rows_per_bucket=1000), with_row_numbers(df, "id", "n", rows_per_bucket=1000)):
         sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 100_000 and max(sizes) < 10_000
+
+
+def test_many_ranges_are_dealt_evenly_to_few_tasks(spark):
+    df = spark.range(100_000)
+    for placed in (with_previous(df, "id", ["id"], rows_per_bucket=100), with_row_numbers(df, "id", "n", rows_per_bucket=100)):
+        sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 100_000 and len(sizes) == 200 and max(sizes) < 1000

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 #: Target rows per bucket; a bucket is one window partition.
 ROWS_PER_BUCKET = 2_000_000
-#: The same where rows are only numbered or see the row before them: a task may get a few buckets and holds them at once.
+#: The same where rows are only numbered or see the row before them: a task of a large table gets several buckets at once.
 ROWS_PER_SORT = 250_000
+#: Partitions that buckets are dealt to, at most.  With more than 200, Spark holds all rows that a task sends in memory, to sort them.
+MOST_PARTITIONS = 200
 #: Keys that are sampled at a time to place borders, about, whatever the size of the table.
 SAMPLED_KEYS = 200_000
 #: Sampled keys a bucket needs for its size to be trusted.
@@ -78,11 +80,11 @@ def with_order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROW
 def _dealt_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[DataFrame, DataFrame]:
     """``df`` with ``_bucket``, as it is and dealt out by it.
 
-    There are as many partitions as buckets, so what a task sorts doesn't grow with the table.
+    Each partition gets one bucket or, where there are more than ``MOST_PARTITIONS``, as many as the others, give or take one.
     """
     borders = order_borders(df, order_col, rows_per_bucket)
-    cut = with_borders(df, order_col, borders)
-    return cut, cut.repartition(len(borders) + 1, _BUCKET)
+    cut = with_borders(df, order_col, borders).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    return cut, cut.repartitionById(min(len(borders) + 1, MOST_PARTITIONS), F.col(_BUCKET))
 
 
 def with_previous(df: DataFrame, order_col: str, cols: list[str], alias: str = "prev",
