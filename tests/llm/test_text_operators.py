@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from ledger_tables import ODD, SMALL
 from pyspark.sql import functions as F
@@ -196,6 +197,38 @@ def test_lm_keeps_rare_ngrams_in_a_large_corpus(spark):
     assert got[1000] == got[1001] and got[1000] > got[1002] + 5
 
 
+def test_lm_weighs_a_very_frequent_pair_in_stretches(monkeypatch):
+    """However often a pair of words comes, only a stretch of its uses is held at a time."""
+    monkeypatch.setattr(lm_scoring, "HELD_TOKENS", 1000)
+    read = []
+
+    def message(kind, *columns):
+        return lm_scoring._messages([7], kind, [lm_scoring._packed([np.array(c, np.int64) for c in columns])])
+
+    def batches():
+        yield message(lm_scoring._MODEL, [1], [2], [0], [5], [10], [8], [0])
+        for i in range(50):
+            read.append(i)
+            yield message(lm_scoring._TEXT, [1] * 100, [2] * 100, [3] * 100, [i % 5] * 100)
+
+    sums, scores = lm_scoring.added_up(batches(), 100), Counter()
+    for one in sums:
+        assert scores or len(read) <= 11
+        for row in one.to_pylist():
+            scores[row["row"]] += row["score"]
+    weight = math.log10(4.5 / 10) - math.log10(9 / 100)
+    assert scores == pytest.approx({i: 1000 * weight for i in range(5)})
+
+
+def test_lm_keys_are_put_in_order_and_found():
+    keys = textkeys.mix(np.arange(1, 5001, dtype=np.uint64))
+    close = np.concatenate([keys, keys ^ np.uint64(1), keys])  # neighbours differ in the lowest bit only
+    assert (close[lm_scoring._order(close)] == np.sort(close)).all()
+    places = lm_scoring.Places(keys)
+    assert places.of(keys[::-1]).tolist() == list(range(4999, -1, -1))
+    assert set(places.of(keys ^ np.uint64(1)).tolist()) == {-1} and lm_scoring.Places(keys[:0]).of(keys[:2]).tolist() == [-1, -1]
+
+
 def language_words(text):
     return re.findall(r"(?:[a-z]|[^\x00-\x7f])+", text.lower())
 
